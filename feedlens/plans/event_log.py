@@ -95,6 +95,13 @@ CASE
 END
 """
 
+
+
+def feed_time_sql(column: str) -> str:
+    """The feed date parse of ``column``, in SQL."""
+    return PUBLISHED_TS_EXPR.replace("published_at", column)
+
+
 PUBLISHED_TIME_PARSE_SQL = PARSED_MESSAGES_CTE + f"""
 SELECT topic, "partition", "offset", published_at, {PUBLISHED_TS_EXPR} AS published_ts
 FROM parsed WHERE published_at IS NOT NULL
