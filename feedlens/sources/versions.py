@@ -51,3 +51,9 @@ def write_version(df: DataFrame, root: str, part: str, version: int) -> str:
     path = version_path(root, part, version)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (and parents) so a file stream can watch it before data lands."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
