@@ -121,7 +121,11 @@ def daily_source_volume(enriched: DataFrame) -> DataFrame:
 
 
 def english_sentiment_daily(enriched: DataFrame) -> DataFrame:
-    """Daily sentiment of scored rows, kept apart from unscored rows labelled neutral."""
+    """Daily sentiment of scored rows, kept apart from unscored rows labelled neutral.
+
+    The mean is summed in integer micro-units (scores carry four decimals), so it is the
+    same whatever order the rows are added in.
+    """
     scored = F.col("sentiment_score").isNotNull()
 
     def scored_with(label: str):
@@ -133,7 +137,11 @@ def english_sentiment_daily(enriched: DataFrame) -> DataFrame:
                  scored_with("positive").alias("positive"),
                  scored_with("negative").alias("negative"),
                  scored_with("neutral").alias("neutral"),
-                 F.avg("sentiment_score").alias("mean_score")))
+                 F.sum(F.round(F.col("sentiment_score") * F.lit(1_000_000)).cast("long"))
+                 .alias("_micro"))
+            .withColumn("mean_score", F.when(
+                F.col("scored") > 0, F.col("_micro") / (F.col("scored") * F.lit(1_000_000.0))))
+            .drop("_micro"))
 
 
 def unknown_language_rate_daily(enriched: DataFrame) -> DataFrame:

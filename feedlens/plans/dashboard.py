@@ -145,7 +145,8 @@ SELECT CAST(date_trunc('day', event_time AT TIME ZONE 'UTC') AS DATE) AS day,
        CAST(count_if(sentiment_score IS NOT NULL AND sentiment = 'positive') AS BIGINT) AS positive,
        CAST(count_if(sentiment_score IS NOT NULL AND sentiment = 'negative') AS BIGINT) AS negative,
        CAST(count_if(sentiment_score IS NOT NULL AND sentiment = 'neutral') AS BIGINT) AS neutral,
-       avg(sentiment_score) AS mean_score
+       CAST(sum(CAST(round(sentiment_score * 1000000) AS BIGINT)) AS DOUBLE)
+         / (nullif(count_if(sentiment_score IS NOT NULL), 0) * 1000000.0) AS mean_score
 FROM articles_enriched GROUP BY 1
 """
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.labels import sentiment_label
-from feedlens.operators import enrich, events, language, sentiment
+from feedlens.operators import enrich, events, language, reports, sentiment
 from feedlens.plans.event_log import PARSED_MESSAGES_CTE
 from feedlens.schemas import MESSAGE_KEY
 from feedlens.session import new_run_dir
@@ -156,5 +156,15 @@ def enriched_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     enriched = enriched_messages(spark, data_dir)
     store = new_run_dir(spark, "enriched_store")
     write_by_day(enriched, store)
-    write_by_day(enriched_messages(spark, data_dir), store)
+    # A rerun over the same log replaces the same days with the same rows.
+    write_by_day(enriched, store)
     return spark.read.parquet(store).select(*enrich.STORE_COLUMNS, "event_day")
+
+
+def enriched_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly sentiment trend of the event log, enriched in the same job.
+
+    End to end: decode and parse every message, identify its language, score English
+    sentiment, and count messages per UTC hour and label.
+    """
+    return reports.hourly_sentiment_trend(enriched_messages(spark, data_dir))
