@@ -7,15 +7,15 @@ and 3-character grams are exploded and counted per language.  With add-one smoot
     log P(text | lang) = sum over grams g of ln(c(lang, g) + 1)  -  n * ln(N_lang + V)
 
 where ``c`` is the gram count, ``n`` the number of grams in the text, ``N_lang`` the
-language's total gram count and ``V`` the vocabulary size.  So the model is two tables:
-``(gram, lang, weight = ln(c + 1))`` and ``(lang, norm = ln(N_lang + V))``.  Weights are
-stored as integers (micro-units), so per-text sums are exact in any order and the answer
-never depends on partitioning.
-
-Apply: explode each text's grams, join the gram table (broadcast when its size is
-proven small), sum per text and language, and take the best language; ties go to the
-lower code.  A language that matches none of a text's grams scores ``-n * norm``, so
-the language with the smallest ``norm`` is also a candidate for every text.  Texts
+language's total gram count and ``V`` the vocabulary size.  So the model is a gram
+table with one weight ``ln(c + 1)`` per language and a language table with
+``norm = ln(N_lang + V)``.  Weights are stored as integers (micro-units), so per-text
+sums are exact in any order and the answer never depends on partitioning.
+
+Apply: explode each text's grams, join the gram table once per gram (broadcast when
+its size is proven small), sum the weight columns per text, and take the best
+language; ties go to the lower code.  A text none of whose grams is known scores
+``-n * norm`` everywhere, so the language with the smallest ``norm`` wins.  Texts
 without a letter get ``unknown``.  The whole text is scored, however long.
 """
 
@@ -24,11 +24,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import has_letter
-from feedlens.sources.sizing import broadcast_if_small
+from feedlens.sources.sizing import BROADCAST_BYTES, broadcast_if_small
 
 UNKNOWN = "unknown"
 SCALE = 1_000_000
@@ -37,18 +38,34 @@ GRAM_SIZES = (1, 2, 3)
 
 @dataclass
 class LanguageModel:
-    """Fitted model: ``grams`` (gram, lang, weight) and ``languages`` (lang, norm)."""
+    """Fitted model.
+
+    ``grams``: one row per gram with one weight column per language, ``w0 .. w{L-1}``
+    (NULL where the language never saw the gram).  ``languages``: ``lang, idx, norm``,
+    where ``idx`` is the language's weight column.  A text's language scores are then
+    plain column sums, so applying the model joins each gram once and aggregates flat
+    long columns instead of fanning every gram out to every language.
+    """
     grams: DataFrame
     languages: DataFrame
+    cached: tuple = ()
 
     def save(self, path: str) -> None:
+        """Write both tables, then release what the fit kept in memory."""
         self.grams.write.mode("overwrite").parquet(f"{path}/grams")
         self.languages.write.mode("overwrite").parquet(f"{path}/languages")
+        for df in self.cached:
+            df.unpersist()
 
     @classmethod
     def load(cls, spark, path: str) -> "LanguageModel":
         return cls(spark.read.parquet(f"{path}/grams"), spark.read.parquet(f"{path}/languages"))
 
+    def language_list(self) -> list[tuple[str, int]]:
+        """``(lang, norm)`` in weight-column order (a short list: one entry per label)."""
+        rows = self.languages.orderBy("idx").collect()
+        return [(r["lang"], r["norm"]) for r in rows]
+
 
 def normalised_text(text: Column) -> Column:
     """Lower-case, non-letter runs to one space, trimmed, padded with one space each side."""
@@ -75,68 +92,110 @@ def with_grams(df: DataFrame, text_col: str, keep: Sequence[str], out: str = "_g
     """Project ``keep`` plus the gram array of ``text_col`` as ``out``.
 
     The normalised text is materialised in its own projection first, so the gram
-    lambdas read a column instead of repeating the normalisation per position.
+    regexes read a column instead of repeating the normalisation.
     """
     staged = df.select(*keep, normalised_text(F.col(text_col)).alias("_norm"))
     return staged.select(*keep, grams(F.col("_norm")).alias(out))
 
 
 def fit(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",
-        max_grams_per_lang: int | None = 50_000) -> LanguageModel:
+        max_grams_per_lang: int | None = 20_000) -> LanguageModel:
     """Fit the model on labelled texts.  Rows without a letter or a label are skipped.
 
     ``max_grams_per_lang`` keeps each language's most frequent grams (ties by gram), so
-    the gram table is bounded by (languages x limit) whatever the corpus size; the
+    the gram table is bounded by (languages x limit) rows whatever the corpus size; the
     smoothing still uses the full counts.
     """
     usable = samples.where(F.col(lang_col).isNotNull() & has_letter(F.col(text_col)))
     exploded = (with_grams(usable.withColumnRenamed(lang_col, "lang"), text_col, ["lang"])
                 .select("lang", F.explode("_g").alias("gram")))
-    counts = exploded.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
+    # The counts feed four results (vocabulary, totals, top grams, weights): keep them.
+    counts = (exploded.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     vocabulary = counts.select("gram").distinct().count()
     totals = counts.groupBy("lang").agg(F.sum("c").alias("n"))
     languages = totals.select(
-        "lang", F.round(F.log(F.col("n") + F.lit(vocabulary)) * SCALE).cast("long").alias("norm"))
+        "lang", (F.row_number().over(Window.orderBy("lang")) - 1).alias("idx"),
+        F.round(F.log(F.col("n") + F.lit(vocabulary)) * SCALE).cast("long").alias("norm"))
+    n_langs = languages.count()
+    if n_langs > MAX_LANGUAGES:
+        raise ValueError(f"{n_langs} languages; at most {MAX_LANGUAGES} are supported")
     kept = counts
     if max_grams_per_lang:
         by_freq = Window.partitionBy("lang").orderBy(F.col("c").desc(), F.col("gram"))
         kept = counts.withColumn("_r", F.row_number().over(by_freq)).where(
             F.col("_r") <= max_grams_per_lang)
-    model_grams = kept.select("gram", "lang",
-                              F.round(F.log(F.col("c") + 1) * SCALE).cast("long").alias("weight"))
-    return LanguageModel(model_grams, languages)
+    weighted = kept.join(F.broadcast(languages.select("lang", "idx")), "lang").select(
+        "gram", "idx", F.round(F.log(F.col("c") + 1) * SCALE).cast("long").alias("weight"))
+    wide = weighted.groupBy("gram").agg(
+        *[F.max(F.when(F.col("idx") == i, F.col("weight"))).alias(f"w{i}")
+          for i in range(n_langs)])
+    return LanguageModel(wide, languages, cached=(counts,))
 
 
-def identify(texts: DataFrame, model: LanguageModel, key: Sequence[str],
-             text_col: str = "text", out_col: str = "detected_lang") -> DataFrame:
-    """Add ``out_col`` to every row of ``texts`` (one row per ``key``).
+#: Languages are packed with the score into one long for the arg-max; this bounds
+#: their number (the packed value stays far inside 64 bits for texts of millions of
+#: characters).
+MAX_LANGUAGES = 1024
+
 
-    Scoring shuffles only per-text partial sums; the result is joined back on the key.
+def best_languages(texts: DataFrame, model: LanguageModel, key: Sequence[str],
+                   text_col: str = "text") -> DataFrame:
+    """``key, detected_lang`` for every row of ``texts`` whose grams hit the model.
+
+    Each gram is joined once (broadcast when the gram table is proven small) and the
+    per-language weights are summed per text; the arg-max packs
+    ``score * 1024 - language index`` into one long, so ``greatest`` prefers the higher
+    score and then the lower code.  When ``texts`` is hash-partitioned by ``key`` the
+    aggregation adds no shuffle; otherwise only one row of sums per text and task is.
     """
     key = list(key)
-    lookup = broadcast_if_small(model.grams)
-    languages = F.broadcast(model.languages)
-    smallest = model.languages.orderBy("norm", "lang").select("lang").first()
-    scored_rows = with_grams(texts.where(has_letter(F.col(text_col))), text_col, key)
-    with_n = scored_rows.select(*key, F.size("_g").alias("_n"), F.explode("_g").alias("gram"))
-    hits = (with_n.join(lookup, "gram")
-            .groupBy(*key, "lang").agg(F.sum("weight").alias("_s"), F.max("_n").alias("_n")))
-    candidates = hits
-    if smallest is not None:
-        fallback = scored_rows.select(*key, F.lit(smallest[0]).alias("lang"),
-                                      F.lit(0).cast("long").alias("_s"),
-                                      F.size("_g").alias("_n"))
-        candidates = hits.unionByName(fallback)
-    candidates = candidates.join(languages, "lang")
-    score = F.col("_s") - F.col("_n") * F.col("norm")
-    best = (candidates.groupBy(*key)
-            .agg(F.min(F.struct((-score).alias("s"), F.col("lang").alias("l"))).alias("_b"))
-            .select(*key, F.col("_b.l").alias("_lang")))
+    langs = model.language_list()
+    width = len(langs) + 2
+    lookup = broadcast_if_small(model.grams, max(BROADCAST_BYTES // (8 * width), 1))
+    exploded = with_grams(texts, text_col, key).select(
+        *key, F.size("_g").alias("_n"), F.explode("_g").alias("gram"))
+    sums = (exploded.join(lookup, "gram")
+            .groupBy(*key).agg(F.max("_n").alias("_n"),
+                               *[F.sum(f"w{i}").alias(f"_s{i}") for i in range(len(langs))]))
+    n = F.col("_n").cast("long")
+    packed = [(F.coalesce(F.col(f"_s{i}"), F.lit(0).cast("long")) - n * F.lit(norm).cast("long"))
+              * F.lit(MAX_LANGUAGES).cast("long") - F.lit(i).cast("long")
+              for i, (_, norm) in enumerate(langs)]
+    best = F.greatest(*packed) if len(packed) > 1 else packed[0]
+    codes = F.array(*[F.lit(code) for code, _ in langs])
+    return sums.select(*key, F.element_at(
+        codes, (F.pmod(-best, F.lit(MAX_LANGUAGES)) + 1).cast("int")).alias("detected_lang"))
+
+
+def no_hit_language(model: LanguageModel) -> str | None:
+    """The code chosen for a text whose grams the model has never seen: every language
+    then scores ``-n * norm``, so the smallest ``norm`` wins (ties by code)."""
+    langs = sorted(model.language_list(), key=lambda x: (x[1], x[0]))
+    return langs[0][0] if langs else None
+
+
+def language_column(best: Column, text: Column, model: LanguageModel) -> Column:
+    """Final code: the best hit language, else the no-hit language for text holding a
+    letter, else 'unknown'."""
+    fallback = no_hit_language(model)
+    with_letter = F.when(has_letter(text), F.lit(fallback)) if fallback else F.lit(None)
+    return F.coalesce(best, with_letter, F.lit(UNKNOWN))
+
+
+def identify(texts: DataFrame, model: LanguageModel, key: Sequence[str],
+             text_col: str = "text", out_col: str = "detected_lang") -> DataFrame:
+    """Add ``out_col`` to every row of ``texts`` (one row per ``key``); rows without a
+    letter get 'unknown'."""
+    key = list(key)
+    best = best_languages(texts, model, key, text_col).withColumnRenamed(
+        "detected_lang", "_lang")
     joined = texts.join(best, key, "left")
-    return joined.withColumn(out_col, F.coalesce(F.col("_lang"), F.lit(UNKNOWN))).drop("_lang")
+    return joined.withColumn(out_col, language_column(F.col("_lang"), F.col(text_col), model)
+                             ).drop("_lang")
 
 
-def held_out_accuracy(samples: DataFrame, max_grams_per_lang: int | None = 50_000
+def held_out_accuracy(samples: DataFrame, max_grams_per_lang: int | None = 20_000
                       ) -> DataFrame:
     """Fit on even ``sample_id`` rows, test on odd ones holding a letter; per label:
     ``lang, samples, correct, accuracy``."""

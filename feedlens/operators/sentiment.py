@@ -93,9 +93,10 @@ def _negated(negations: DataFrame, hits: DataFrame, key: Sequence[str]) -> DataF
     return out.withColumn("_neg", neg).drop("_n1", "_n2", "_n3")
 
 
-def lexicon_scores(texts: DataFrame, lexicon: DataFrame, key: Sequence[str],
-                   text_col: str = "text", max_lexicon_rows: int = 1_000_000) -> DataFrame:
-    """``key, score, hits`` for every row of ``texts``."""
+def lexicon_sums(texts: DataFrame, lexicon: DataFrame, key: Sequence[str],
+                 text_col: str = "text", max_lexicon_rows: int = 1_000_000) -> DataFrame:
+    """``key, _s, _h``: summed adjusted valence in micro-units and valence hits, for the
+    texts with at least one hit."""
     key = list(key)
     valence, boosters, negations = _lexicon_parts(lexicon, max_lexicon_rows)
     exploded = _exploded(texts, key, text_col)
@@ -106,10 +107,21 @@ def lexicon_scores(texts: DataFrame, lexicon: DataFrame, key: Sequence[str],
     adjusted = _negated(negations, boosted, key).select(
         *key, F.round(F.when(F.col("_neg"), v * F.lit(NEGATION_SCALAR)).otherwise(v)
                       * F.lit(SCALE)).cast("long").alias("_v"))
-    sums = adjusted.groupBy(*key).agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_h"))
+    return adjusted.groupBy(*key).agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_h"))
+
+
+def score_from_sums(sums: Column) -> Column:
+    """The rounded compound score from a micro-unit sum (NULL sum means no hit: 0.0)."""
+    return compound(F.coalesce(sums, F.lit(0)) / F.lit(float(SCALE)))
+
+
+def lexicon_scores(texts: DataFrame, lexicon: DataFrame, key: Sequence[str],
+                   text_col: str = "text", max_lexicon_rows: int = 1_000_000) -> DataFrame:
+    """``key, score, hits`` for every row of ``texts``."""
+    key = list(key)
+    sums = lexicon_sums(texts, lexicon, key, text_col, max_lexicon_rows)
     joined = texts.select(*key).join(sums, key, "left")
-    s = F.coalesce(F.col("_s"), F.lit(0)) / F.lit(float(SCALE))
-    return joined.select(*key, compound(s).alias("score"),
+    return joined.select(*key, score_from_sums(F.col("_s")).alias("score"),
                          F.coalesce(F.col("_h"), F.lit(0)).cast("int").alias("hits"))
 
 

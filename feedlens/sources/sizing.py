@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 #: Default row limit for broadcasting a lookup table such as a model or a lexicon.
 BROADCAST_ROW_LIMIT = 2_000_000
+#: Byte budget for a broadcast lookup table; callers turn it into a row limit from the
+#: table's row width.
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
