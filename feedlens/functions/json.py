@@ -29,12 +29,6 @@ def parse_payload(json_str: Column, fields: Sequence[str] = EVENT_FIELDS) -> Col
     return F.from_json(json_str, schema)
 
 
-def json_types(json_str: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
-    """Parse a payload into a struct of VARIANT fields, to inspect each value's JSON type."""
-    schema = T.StructType([T.StructField(n, T.VariantType()) for n in fields])
-    return F.from_json(json_str, schema)
-
-
 def encode_json_utf8(*cols: str) -> Column:
     """One JSON object of the named string columns, as UTF-8 bytes.
 

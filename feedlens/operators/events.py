@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import decode_utf8, json_types, parse_payload
+from feedlens.functions.json import decode_utf8, parse_payload
 from feedlens.functions.text import assemble_text, is_blank
 from feedlens.functions.time import parse_feed_time
 from feedlens.schemas import EVENT_FIELDS, MESSAGE_KEY
@@ -69,6 +69,8 @@ def kth_smallest_per_group(values: DataFrame, group: str, value: str, k: DataFra
     """
     bucketed = values.select(F.col(group).alias("_g"), F.col(value).alias("_v"),
                              F.floor(F.col(value) / F.lit(bucket_width)).alias("_b"))
+    # Within the chosen bucket only distinct values are ranked: equal values fold in
+    # the partial aggregate, so a hot group's bucket never lines up row by row.
     buckets = bucketed.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy("_g").orderBy("_b").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -79,11 +81,14 @@ def kth_smallest_per_group(values: DataFrame, group: str, value: str, k: DataFra
                       & (F.col("_k") <= F.col("_cum")))
                .select(F.col("_g").alias("_lg"), F.col("_b").alias("_lb"),
                        (F.col("_k") - F.col("_cum") + F.col("_n")).alias("_r")))
-    inside = bucketed.join(located, F.col("_g").eqNullSafe(F.col("_lg"))
-                           & (F.col("_b") == F.col("_lb")))
-    ranked = inside.withColumn(
-        "_i", F.row_number().over(Window.partitionBy("_g").orderBy("_v")))
-    return ranked.where(F.col("_i") == F.col("_r")).select(
+    inside = (bucketed.join(located, F.col("_g").eqNullSafe(F.col("_lg"))
+                            & (F.col("_b") == F.col("_lb")))
+              .groupBy("_g", "_v", "_r").agg(F.count(F.lit(1)).alias("_c")))
+    upto = Window.partitionBy("_g").orderBy("_v").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_cv", F.sum("_c").over(upto))
+    return ranked.where((F.col("_cv") - F.col("_c") < F.col("_r"))
+                        & (F.col("_r") <= F.col("_cv"))).select(
         F.col("_g").alias(group), F.col("_v").alias("kth"))
 
 
@@ -129,17 +134,21 @@ def validate_messages(messages: DataFrame) -> DataFrame:
                           F.col("value"), text.alias("json_str"),
                           F.col("value").cast("string").alias("_raw"))
     variant = F.try_parse_json(F.col("json_str"))
-    typed = raw.select("*", variant.alias("_v"),
-                       json_types(F.col("json_str")).alias("_f"))
+    typed = raw.select("*", variant.alias("_v"))
+
+    def field(name):
+        return F.try_variant_get(F.col("_v"), f"$.{name}", "variant")
+
     bad_field = F.lit(False)
     for name in EVENT_FIELDS:
-        kind = _json_kind(F.col(f"_f.{name}"))
+        kind = _json_kind(field(name))
         bad_field = bad_field | F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
 
     def non_empty_string(name):
-        kind = _json_kind(F.col(f"_f.{name}"))
+        kind = _json_kind(field(name))
         return F.coalesce((kind == F.lit("STRING"))
-                          & (F.col(f"_f.{name}").cast("string") != F.lit("")), F.lit(False))
+                          & (F.try_variant_get(F.col("_v"), f"$.{name}", "string")
+                             != F.lit("")), F.lit(False))
 
     reason = (F.when(F.col("value").isNull(), F.lit("null_value"))
               .when((F.length("value") == 0) | is_blank(F.col("json_str")), F.lit("empty"))

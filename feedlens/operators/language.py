@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import has_letter
-from feedlens.sources.sizing import BROADCAST_BYTES, broadcast_if_small
+from feedlens.sources.sizing import BROADCAST_BYTES, broadcast_if_small, spread
 
 UNKNOWN = "unknown"
 SCALE = 1_000_000
@@ -153,7 +153,8 @@ def best_languages(texts: DataFrame, model: LanguageModel, key: Sequence[str],
     langs = model.language_list()
     width = len(langs) + 2
     lookup = broadcast_if_small(model.grams, max(BROADCAST_BYTES // (8 * width), 1))
-    exploded = with_grams(texts, text_col, key).select(
+    source = spread(texts.select(*key, text_col), key)
+    exploded = with_grams(source, text_col, key).select(
         *key, F.size("_g").alias("_n"), F.explode("_g").alias("gram"))
     sums = (exploded.join(lookup, "gram")
             .groupBy(*key).agg(F.max("_n").alias("_n"),

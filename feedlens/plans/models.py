@@ -34,9 +34,14 @@ def fitted_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
 
 
 def language_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted model as ``lang, gram, weight, norm`` (integer micro-log units)."""
+    """The fitted model as ``lang, gram, weight, norm`` (integer micro-log units), one
+    row per language and gram it has seen."""
     model = fitted_model(spark, data_dir)
-    return model.grams.join(F.broadcast(model.languages), "lang").select(
+    weights = [c for c in model.grams.columns if c != "gram"]
+    long = (model.grams.unpivot(["gram"], weights, "_w", "weight")
+            .where(F.col("weight").isNotNull())
+            .withColumn("idx", F.expr("CAST(substring(_w, 2) AS INT)")))
+    return long.join(F.broadcast(model.languages), "idx").select(
         "lang", "gram", "weight", "norm")
 
 
