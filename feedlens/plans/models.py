@@ -16,21 +16,37 @@ from feedlens.plans.event_log import PARSED_MESSAGES_CTE
 from feedlens.schemas import MESSAGE_KEY
 from feedlens.session import new_run_dir
 from feedlens.sources.store import write_by_day
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_table, table_path
 
 KEY = list(MESSAGE_KEY)
 
 
+_SAVED_MODELS: dict[tuple, str] = {}
+
+
+def _table_version(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getFileStatus(hpath).getModificationTime())
+
+
 def fitted_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
     """Fit the language model on all labelled samples and save it under a run folder.
 
     Saving cuts the lineage: every job that applies the model reads two small Parquet
-    tables instead of re-running the fit.
+    tables instead of re-running the fit.  Within one application a model fitted on the
+    same sample table (same path, same modification time) is reused.
     """
-    model = language.fit(read_table(spark, data_dir, "lang_samples"))
-    path = new_run_dir(spark, "language_model")
-    model.save(path)
-    return language.LanguageModel.load(spark, path)
+    samples_path = table_path(data_dir, "lang_samples")
+    key = (spark.sparkContext.applicationId, samples_path,
+           _table_version(spark, samples_path))
+    if key not in _SAVED_MODELS:
+        model = language.fit(read_table(spark, data_dir, "lang_samples"))
+        path = new_run_dir(spark, "language_model")
+        model.save(path)
+        _SAVED_MODELS[key] = path
+    return language.LanguageModel.load(spark, _SAVED_MODELS[key])
 
 
 def language_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
