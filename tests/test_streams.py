@@ -166,3 +166,29 @@ def test_feed_publisher_publishes_each_url_once(spark):
     decoded = published.select(F.from_json(F.col("value").cast("string"),
                                            "article_id string, title string").alias("e"))
     assert decoded.where("e.article_id IS NULL").count() == 0
+
+
+def test_enrich_stream_into_jdbc_stores_each_message_once(spark):
+    url = "jdbc:derby:memory:feedlens_stream;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    run = tempfile.mkdtemp(prefix="feedlens-jdbc-")
+    model = models.fitted_model(spark, sf_dir("sf0.001"))
+    lexicon = spark.read.parquet(sf_dir("sf0.001") + "/sentiment_lexicon.parquet")
+    log = read_log_stream(spark, path=sf_dir("sf0.001") + "/article_messages.parquet")
+    q = jobs.start_enrich_store(log, model, lexicon, None, f"{run}/ckpt", available_now=True,
+                                jdbc_url=url, jdbc_table="ENRICHED_STREAM", jdbc_props=props)
+    q.awaitTermination()
+    stored = jdbc.read_table(spark, url, "ENRICHED_STREAM", props)
+    total = spark.read.parquet(sf_dir("sf0.001") + "/article_messages.parquet").count()
+    assert stored.count() == total
+    assert stored.select("topic", "partition", "offset").distinct().count() == total
+
+
+def test_console_sink_prints_live_counts(spark, capfd):
+    run = tempfile.mkdtemp(prefix="feedlens-console-")
+    stream = (spark.readStream.schema(streams.TABLE_SCHEMAS["articles_enriched"])
+              .parquet(streams.stream_path(sf_dir("sf0.001") + "/articles_enriched.parquet")))
+    q = jobs.start_complete(jobs.label_counts(stream, "sentiment"), f"{run}/result",
+                            f"{run}/ckpt", available_now=True, console=True)
+    q.awaitTermination()
+    assert q.exception() is None
