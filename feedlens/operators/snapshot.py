@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.sources.sizing import broadcast_if_small
 from feedlens.sources.versions import latest_version, version_path, write_version
 
 LATEST_FIELDS = ("title", "source", "source_country", "published_at")
@@ -62,13 +63,13 @@ def combine(old: DataFrame, new: DataFrame) -> DataFrame:
 def unmerged(parsed: DataFrame, ledger: DataFrame | None) -> DataFrame:
     """Messages above the ledger's offset for their log partition.
 
-    The ledger has one row per log partition, so it is broadcast: its size is bounded
-    by the topic's partition count, not by the data.
+    The ledger has one row per log partition, so its size follows the topic's partition
+    count, not the data; it is broadcast after a size check.
     """
     if ledger is None:
         return parsed
-    seen = F.broadcast(ledger.select(F.col("topic").alias("_lt"),
-                                     F.col("partition").alias("_lp"), "max_offset"))
+    seen = broadcast_if_small(ledger.select(F.col("topic").alias("_lt"),
+                                            F.col("partition").alias("_lp"), "max_offset"))
     joined = parsed.join(seen, (F.col("topic") == F.col("_lt"))
                          & (F.col("partition") == F.col("_lp")), "left")
     return (joined.where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))

@@ -8,9 +8,9 @@ publishes the rest once as UTF-8 JSON messages.
 The seen-url set is durable: batch N stores the urls it published as partition
 ``batch_id=N``.  Batch N checks its urls against partitions below N only, so a retried
 batch sees the same history, selects the same events and replaces its own output.  The
-check broadcasts the batch's urls, whose number is bounded by the trigger size (files
-per trigger x items per response), and streams the seen set past them without a
-shuffle.
+check broadcasts the batch's urls after a size check (their number follows the trigger
+size: files per trigger x items per response) and streams the seen set past them
+without a shuffle; a batch too large to broadcast falls back to a shuffle join.
 
 Messages go to an outbox table (partition ``batch_id=N``, envelope columns plus the
 article id), and also to Kafka when a bootstrap address is given.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import ingest
 from feedlens.schemas import DEFAULT_TOPIC_TERMS, EVENT_TOPIC, FEED_POLL
 from feedlens.sources.event_log import publish_kafka, stream_path
+from feedlens.sources.sizing import broadcast_if_small
 from feedlens.sources.store import write_batch
 from feedlens.sources.versions import _fs_and_path
 
@@ -44,7 +45,7 @@ def publish_writer(root: str, terms: Sequence[str] = DEFAULT_TOPIC_TERMS,
         fresh = ingest.feed_events(polls, terms, span_seconds, n)
         seen_path = f"{root}/seen"
         if _exists(spark, seen_path):
-            urls = F.broadcast(fresh.select(F.col("url").alias("_u")).distinct())
+            urls = broadcast_if_small(fresh.select(F.col("url").alias("_u")).distinct())
             earlier = (spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
                        .join(urls, F.col("url") == F.col("_u"), "left_semi"))
             fresh = fresh.join(earlier.select(F.col("url").alias("_seen")),
