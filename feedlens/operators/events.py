@@ -120,7 +120,14 @@ def _json_kind(value) -> F.Column:
     return F.schema_of_variant(value)
 
 
-def validate_messages(messages: DataFrame) -> DataFrame:
+def with_validation(messages: DataFrame) -> DataFrame:
+    """The full envelopes with a ``reason`` column added (see :func:`validate_messages`);
+    one pass, no join, so valid messages can be written onward as they arrived."""
+    reason = validate_messages(messages, keep_envelope=True)
+    return reason.drop("event_time", "json_str")
+
+
+def validate_messages(messages: DataFrame, keep_envelope: bool = False) -> DataFrame:
     """Judge every message and give the first failed check as ``reason``.
 
     Checks, in order: ``null_value`` (no payload), ``empty`` (zero bytes or white space
@@ -130,8 +137,9 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     reason.  Returns the envelope key, ``event_time``, ``json_str`` and ``reason``.
     """
     text = decode_utf8(F.col("value"))
-    raw = messages.select(*KEY, F.col("timestamp").alias("event_time"),
-                          F.col("value"), text.alias("json_str"),
+    envelope = [c for c in messages.columns if c not in KEY] if keep_envelope else ["value"]
+    raw = messages.select(*KEY, *envelope, F.col("timestamp").alias("event_time"),
+                          text.alias("json_str"),
                           F.col("value").cast("string").alias("_raw"))
     variant = F.try_parse_json(F.col("json_str"))
     typed = raw.select("*", variant.alias("_v"))
@@ -157,4 +165,5 @@ def validate_messages(messages: DataFrame) -> DataFrame:
               .when(bad_field, F.lit("bad_type"))
               .when(~(non_empty_string("article_id") | non_empty_string("tweet_id")),
                     F.lit("no_id")))
-    return typed.select(*KEY, "event_time", "json_str", reason.alias("reason"))
+    extra = [c for c in envelope] if keep_envelope else []
+    return typed.select(*KEY, *extra, "event_time", "json_str", reason.alias("reason"))

@@ -7,6 +7,7 @@ the results in DuckDB over a view named ``article_messages``; the tests compare
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.operators import events, log_audit, snapshot
 from feedlens.session import new_run_dir
@@ -193,22 +194,23 @@ FROM article_messages GROUP BY 1, 2
 
 
 def message_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with the first validation check it fails, or NULL when valid.
-
-    The full job writes the two outcomes apart with
-    :func:`feedlens.plans.event_log.write_validated`; this returns the judged rows.
-    """
-    validated = events.validate_messages(_messages(spark, data_dir))
-    return validated.select("topic", "partition", "offset", "reason")
+    """Validate every message, write valid messages onward and quarantined ones (with
+    their reason) to a separate table, and return every message's outcome read back
+    from the two tables (reason NULL for valid messages)."""
+    root = new_run_dir(spark, "validation")
+    write_validated(spark, data_dir, f"{root}/valid", f"{root}/quarantine")
+    valid = spark.read.parquet(f"{root}/valid").select(
+        "topic", "partition", "offset", F.lit(None).cast("string").alias("reason"))
+    held = spark.read.parquet(f"{root}/quarantine").select(
+        "topic", "partition", "offset", "reason")
+    return valid.unionByName(held)
 
 
 def write_validated(spark: SparkSession, data_dir: str, valid_path: str,
                     quarantine_path: str) -> None:
     """Validate the log and write valid messages and quarantined ones (with reason) apart."""
     messages = _messages(spark, data_dir)
-    validated = events.validate_messages(messages).select("topic", "partition", "offset",
-                                                          "reason")
-    judged = messages.join(validated, ["topic", "partition", "offset"])
+    judged = events.with_validation(messages)
     good, bad = log_audit.quarantine_split(judged)
     good.write.mode("overwrite").parquet(valid_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
