@@ -6,16 +6,17 @@ the results in DuckDB over a view named ``article_messages``; the tests compare
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import events, log_audit, snapshot
 from feedlens.session import new_run_dir
-from feedlens.sources.tables import read_table
+from feedlens.sources.tables import read_spread
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "article_messages")
+    return read_spread(spark, data_dir, "article_messages", ["topic", "partition", "offset"])
 
 
 def _parsed(spark: SparkSession, data_dir: str, fields=None) -> DataFrame:
@@ -210,10 +211,15 @@ def write_validated(spark: SparkSession, data_dir: str, valid_path: str,
                     quarantine_path: str) -> None:
     """Validate the log and write valid messages and quarantined ones (with reason) apart."""
     messages = _messages(spark, data_dir)
-    judged = events.with_validation(messages)
-    good, bad = log_audit.quarantine_split(judged)
-    good.write.mode("overwrite").parquet(valid_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    # Both outputs come from one validation pass: the judged rows are kept until both
+    # tables are written.
+    judged = events.with_validation(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = log_audit.quarantine_split(judged)
+        good.write.mode("overwrite").parquet(valid_path)
+        bad.write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        judged.unpersist()
 
 
 _FIELD_NAMES = ("article_id", "tweet_id", "theme", "source_country", "keyword", "title",

@@ -16,7 +16,7 @@ from feedlens.plans.event_log import PARSED_MESSAGES_CTE
 from feedlens.schemas import MESSAGE_KEY
 from feedlens.session import new_run_dir
 from feedlens.sources.store import write_by_day
-from feedlens.sources.tables import read_table, table_path
+from feedlens.sources.tables import read_spread, read_table, table_path
 
 KEY = list(MESSAGE_KEY)
 
@@ -61,8 +61,12 @@ def language_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
         "lang", "gram", "weight", "norm")
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_spread(spark, data_dir, "article_messages", KEY)
+
+
 def _texts(spark: SparkSession, data_dir: str, fields=("title", "text")) -> DataFrame:
-    parsed = events.parsed_messages(read_table(spark, data_dir, "article_messages"), fields)
+    parsed = events.parsed_messages(_messages(spark, data_dir), fields)
     return events.with_text(parsed, "assembled")
 
 

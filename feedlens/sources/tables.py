@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.schemas import TABLE_SCHEMAS
+from feedlens.sources.sizing import spread
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +28,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str,
+                key: list[str]) -> DataFrame:
+    """:func:`read_table`, hash-spread by ``key`` when the table arrives in fewer splits
+    than the cluster has cores (see :func:`feedlens.sources.sizing.spread`).
+
+    Used for tables whose rows carry heavy per-row work (JSON payloads, response
+    bodies); a table stored in many files is returned as read.
+    """
+    return spread(read_table(spark, data_dir, name), key)
+
+
 def read_table_stream(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a Parquet table folder (or file) with its declared schema.
