@@ -128,7 +128,7 @@ def with_validation(messages: DataFrame) -> DataFrame:
 
 
 def validate_messages(messages: DataFrame, keep_envelope: bool = False) -> DataFrame:
-    """Judge every message and give the first failed check as ``reason``.
+    """Check every message and give the first failed check as ``reason``.
 
     Checks, in order: ``null_value`` (no payload), ``empty`` (zero bytes or white space
     only), ``not_json`` (not valid UTF-8 JSON), ``not_object`` (JSON but not an object),

@@ -211,15 +211,15 @@ def write_validated(spark: SparkSession, data_dir: str, valid_path: str,
                     quarantine_path: str) -> None:
     """Validate the log and write valid messages and quarantined ones (with reason) apart."""
     messages = _messages(spark, data_dir)
-    # Both outputs come from one validation pass: the judged rows are kept until both
+    # Both outputs come from one validation pass: the checked rows are kept until both
     # tables are written.
-    judged = events.with_validation(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = events.with_validation(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        good, bad = log_audit.quarantine_split(judged)
+        good, bad = log_audit.quarantine_split(checked)
         good.write.mode("overwrite").parquet(valid_path)
         bad.write.mode("overwrite").parquet(quarantine_path)
     finally:
-        judged.unpersist()
+        checked.unpersist()
 
 
 _FIELD_NAMES = ("article_id", "tweet_id", "theme", "source_country", "keyword", "title",
@@ -232,7 +232,7 @@ VALIDATION_CTE = rf"""
 WITH decoded AS (
   SELECT topic, "partition", "offset", "timestamp", value, decode(value) AS json_str
   FROM article_messages
-), judged AS (
+), checked AS (
   SELECT topic, "partition", "offset", "timestamp",
     CASE
       WHEN value IS NULL THEN 'null_value'
@@ -253,7 +253,7 @@ WITH decoded AS (
 """
 
 MESSAGE_VALIDATION_QUARANTINE_SQL = VALIDATION_CTE + """
-SELECT topic, "partition", "offset", reason FROM judged
+SELECT topic, "partition", "offset", reason FROM checked
 """
 
 
@@ -265,7 +265,7 @@ def message_quality_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGE_QUALITY_HOURLY_SQL = VALIDATION_CTE + """
 SELECT date_trunc('hour', "timestamp") AS hour_start, coalesce(reason, 'valid') AS reason,
        count(*) AS messages
-FROM judged GROUP BY 1, 2
+FROM checked GROUP BY 1, 2
 """
 
 
