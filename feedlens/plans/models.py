@@ -70,11 +70,23 @@ def _texts(spark: SparkSession, data_dir: str, fields=("title", "text")) -> Data
     return events.with_text(parsed, "assembled")
 
 
+def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with its assembled text and detected language.
+
+    The messages are parsed once into a persisted copy (see ``enrich.prepare``) that
+    both the gram branch and the join back read.
+    """
+    model = fitted_model(spark, data_dir)
+    keyed = enrich.prepare(events.parsed_messages(_messages(spark, data_dir)))
+    best = language.best_languages(keyed, model, KEY, text_col=enrich.TEXT)
+    tagged = keyed.join(best, KEY, "left")
+    return tagged.withColumn("detected_lang", language.language_column(
+        F.col("detected_lang"), F.col(enrich.TEXT), model))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detected language of every message's title + text, or 'unknown'."""
-    texts = _texts(spark, data_dir)
-    tagged = language.identify(texts, fitted_model(spark, data_dir), KEY, text_col="assembled")
-    return tagged.select(*KEY, "detected_lang")
+    return _tagged(spark, data_dir).select(*KEY, "detected_lang")
 
 
 def language_id_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,11 +168,9 @@ FROM scores
 
 def vader_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valence-aware compound score of every message detected as English."""
-    texts = _texts(spark, data_dir)
-    tagged = language.identify(texts, fitted_model(spark, data_dir), KEY, text_col="assembled")
-    english = tagged.where(F.col("detected_lang") == F.lit("en"))
+    english = _tagged(spark, data_dir).where(F.col("detected_lang") == F.lit("en"))
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
-    scored = sentiment.vader_scores(english, lexicon, KEY, text_col="assembled")
+    scored = sentiment.vader_scores(english, lexicon, KEY, text_col=enrich.TEXT)
     return scored.select(*KEY, F.col("score").alias("sentiment_score"), "hits",
                          sentiment_label(F.col("score")).alias("sentiment"))
 
