@@ -192,3 +192,52 @@ def test_console_sink_prints_live_counts(spark, capfd):
                             f"{run}/ckpt", available_now=True, console=True)
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_live_counts_continue_after_restart(spark):
+    enriched = spark.read.parquet(sf_dir("odd") + "/articles_enriched.parquet")
+    landing = tempfile.mkdtemp(prefix="feedlens-store-")
+    run = tempfile.mkdtemp(prefix="feedlens-live-")
+    parts = enriched.randomSplit([1.0, 1.0, 1.0], seed=7)
+
+    def run_once():
+        stream = (spark.readStream.schema(streams.TABLE_SCHEMAS["articles_enriched"])
+                  .option("maxFilesPerTrigger", "1").parquet(landing))
+        q = jobs.start_complete(jobs.label_counts(stream, "detected_lang"), f"{run}/result",
+                                f"{run}/ckpt", available_now=True)
+        q.awaitTermination()
+
+    def land(part, name):
+        staging = tempfile.mkdtemp(prefix="feedlens-part-")
+        part.coalesce(1).write.mode("overwrite").parquet(staging)
+        for i, f in enumerate(_piece_files(staging)):
+            os.link(f, os.path.join(landing, f"{name}-{i}.parquet"))
+
+    land(parts[0], "a")
+    run_once()
+    land(parts[1], "b")
+    land(parts[2], "c")
+    run_once()
+    got = {r["detected_lang"]: r["count"] for r in
+           jobs.latest_result(spark, f"{run}/result",
+                              streams.COUNT_SCHEMA["detected_lang"]).collect()}
+    expected = {r["detected_lang"]: r["count"] for r in
+                enriched.groupBy("detected_lang").count().collect()}
+    assert got == expected
+
+
+def test_sentiment_matrix_runs_as_a_stream(spark):
+    from feedlens.operators import reports
+    run = tempfile.mkdtemp(prefix="feedlens-matrix-")
+    stream = (spark.readStream.schema(streams.TABLE_SCHEMAS["articles_enriched"])
+              .parquet(streams.stream_path(sf_dir("sf0.001") + "/articles_enriched.parquet")))
+    q = jobs.start_complete(reports.sentiment_matrix(stream), f"{run}/result", f"{run}/ckpt",
+                            available_now=True)
+    q.awaitTermination()
+    live = spark.read.parquet(f"{run}/result")
+    batch = reports.sentiment_matrix(spark.read.parquet(sf_dir("sf0.001") +
+                                                        "/articles_enriched.parquet"))
+    latest = spark.read.parquet(
+        f"{run}/result/result/" + sorted(os.listdir(f"{run}/result/result"))[-1])
+    assert latest.exceptAll(batch).count() == 0 and batch.exceptAll(latest).count() == 0
+    assert live.count() >= batch.count()
