@@ -60,9 +60,31 @@ def parse_feed_time(text: Column) -> Column:
 
 
 def format_utc_seconds(ts: Column) -> Column:
-    """Render a timestamp as ``YYYY-MM-DDThh:mm:ssZ`` in UTC, seconds truncated."""
-    wall = F.to_utc_timestamp(ts, F.current_timezone())
-    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    """Render a timestamp as ``YYYY-MM-DDThh:mm:ssZ`` in UTC, seconds truncated.
+
+    Built from epoch arithmetic, so neither the session zone nor its daylight-saving
+    changes can shift the text.
+    """
+    secs = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_SECOND))
+    day = F.date_from_unix_date(F.floor(secs / F.lit(DAY)).cast("int")).cast("string")
+    of_day = F.pmod(secs, F.lit(DAY))
+
+    def two(v):
+        return F.lpad(v.cast("string"), 2, "0")
+
+    return F.concat(day, F.lit("T"), two(F.floor(of_day / F.lit(HOUR))), F.lit(":"),
+                    two(F.floor(F.pmod(of_day, F.lit(HOUR)) / F.lit(MINUTE))), F.lit(":"),
+                    two(F.pmod(of_day, F.lit(MINUTE))), F.lit("Z"))
+
+
+def within_before(t: Column, ref: Column, seconds: int) -> Column:
+    """``ref - seconds <= t <= ref`` on the time line (epoch microseconds).
+
+    Interval arithmetic on timestamps counts days in the session zone, so a span that
+    crosses a daylight-saving change would lose or gain an hour; this does not.
+    """
+    t_us, ref_us = F.unix_micros(t), F.unix_micros(ref)
+    return (t_us >= ref_us - F.lit(seconds * MICROS_PER_SECOND)) & (t_us <= ref_us)
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
