@@ -81,7 +81,9 @@ def merge(spark: SparkSession, root: str, parsed: DataFrame,
     """Upsert parsed messages into the snapshot under ``root``; return the version written.
 
     ``version`` defaults to one above the newest complete version; a streaming caller
-    passes its micro-batch id so that a retried batch rewrites the same version.
+    passes its micro-batch id so that a retried batch rewrites the same version.  When
+    every message is already in the ledger, nothing is written and the current version
+    is returned.
     """
     current = latest_version(spark, root, "ledger", below=version)
     new_rows = parsed
@@ -90,6 +92,8 @@ def merge(spark: SparkSession, root: str, parsed: DataFrame,
         old_rows = spark.read.parquet(version_path(root, "rows", current))
         ledger = spark.read.parquet(version_path(root, "ledger", current))
         new_rows = unmerged(parsed, ledger)
+        if version is None and new_rows.isEmpty():
+            return current
     target = version if version is not None else (current or 0) + 1
     folded = fold_messages(new_rows)
     rows = folded if old_rows is None else combine(old_rows, folded)

@@ -185,14 +185,12 @@ def enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-enrich the whole log in batch and rewrite the store by event day.
 
-    Only the days present in the input are overwritten; a rerun rewrites the same rows.
-    Returns the store as read back.
+    Only the days present in the input are overwritten; a rerun over the same log
+    replaces the same days with the same rows.  Returns the store as read back.
     """
     enriched = enriched_messages(spark, data_dir)
     store = new_run_dir(spark, "enriched_store")
     write_by_day(enriched, store)
-    # A rerun over the same log replaces the same days with the same rows.
-    write_by_day(enriched, store)
     return spark.read.parquet(store).select(*enrich.STORE_COLUMNS, "event_day")
 
 

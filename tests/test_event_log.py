@@ -116,3 +116,18 @@ def test_gaps_and_duplicates(spark):
     assert gaps == [T0 + dt.timedelta(hours=1), T0 + dt.timedelta(hours=2)]
     dups = [tuple(r) for r in log_audit.duplicate_deliveries(df).collect()]
     assert dups == [("articles", 0, 0, 2, T0, T0 + dt.timedelta(hours=3))]
+
+
+def test_snapshot_merge_in_steps_equals_one_merge(spark, tmp_path):
+    from feedlens.operators import snapshot
+    parsed = events.parsed_messages(spark.read.parquet(sf_dir("odd") +
+                                                       "/article_messages.parquet"))
+    halfway = F.col("offset") < 900
+    root = str(tmp_path / "snap")
+    first = snapshot.merge(spark, root, parsed.where(halfway))
+    second = snapshot.merge(spark, root, parsed)
+    assert second == first + 1
+    assert snapshot.merge(spark, root, parsed) == second
+    stepped = snapshot.read_snapshot(spark, root)
+    whole = snapshot.fold_messages(parsed).select(*snapshot.SNAPSHOT_COLUMNS)
+    assert stepped.exceptAll(whole).count() == 0 and whole.exceptAll(stepped).count() == 0

@@ -96,3 +96,26 @@ def test_enrichment_laws_and_determinism(spark):
         | ((F.col("sentiment_score") <= -0.05) & (F.col("sentiment") != "negative"))
         | ((F.col("detected_lang") == "en") & F.col("sentiment_score").isNull()))
     assert violations.count() == 0
+
+
+def test_backfill_overwrites_only_days_present_and_reruns_cleanly(spark, tmp_path):
+    from feedlens.sources.store import write_by_day
+    enriched = models.enriched_messages(spark, sf_dir("sf0.001"))
+    store = str(tmp_path / "store")
+    write_by_day(enriched, store)
+    stored = spark.read.parquet(store)
+    first = spark.createDataFrame(stored.collect(), stored.schema)
+    write_by_day(enriched, store)
+    stored = spark.read.parquet(store)
+    again = spark.createDataFrame(stored.collect(), stored.schema)
+    assert first.count() == enriched.count()
+    assert again.exceptAll(first).count() == 0 and first.exceptAll(again).count() == 0
+    day = again.select("event_day").orderBy("event_day").first()[0]
+    one_day = (again.where(F.col("event_day") == day).drop("event_day")
+               .withColumn("sentiment", F.lit("neutral")).limit(3))
+    one_day = spark.createDataFrame(one_day.collect(), one_day.schema)
+    write_by_day(one_day, store)
+    after = spark.read.parquet(store)
+    assert after.where(F.col("event_day") == day).count() == 3
+    assert after.where(F.col("event_day") != day).exceptAll(
+        first.where(F.col("event_day") != day)).count() == 0
