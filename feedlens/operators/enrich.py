@@ -29,6 +29,7 @@ from feedlens.functions.text import assemble_text
 from feedlens.operators.language import LanguageModel, best_languages, language_column
 from feedlens.operators.sentiment import lexicon_sums, score_from_sums
 from feedlens.schemas import MESSAGE_KEY
+from feedlens.sources.sizing import spread
 
 STORE_COLUMNS = ("topic", "partition", "offset", "title", "source", "source_country",
                  "detected_lang", "sentiment", "sentiment_score", "event_time")
@@ -47,11 +48,7 @@ def prepare(parsed: DataFrame, key: Sequence[str] = MESSAGE_KEY,
     key = list(key)
     keyed = parsed.select(*key, "title", "source", "source_country", "event_time",
                           assemble_text(F.col("title"), F.col("text")).alias(TEXT))
-    cores = parsed.sparkSession.sparkContext.defaultParallelism
-    if partitions:
-        keyed = keyed.repartition(partitions, *key)
-    elif keyed.rdd.getNumPartitions() < cores:
-        keyed = keyed.repartition(cores * 2, *key)
+    keyed = keyed.repartition(partitions, *key) if partitions else spread(keyed, key)
     return keyed.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -27,7 +27,11 @@ def spread(df: DataFrame, key: list[str], factor: int = 2) -> DataFrame:
     """Hash-spread ``df`` by ``key`` when it has fewer partitions than the cluster has
     cores (a small file or micro-batch), so per-row work uses every core; inputs that
     already arrive in many splits are returned unchanged, with no shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if parts < cores:
         return df.repartition(cores * factor, *key)
     return df

@@ -241,3 +241,32 @@ def test_sentiment_matrix_runs_as_a_stream(spark):
         f"{run}/result/result/" + sorted(os.listdir(f"{run}/result/result"))[-1])
     assert latest.exceptAll(batch).count() == 0 and batch.exceptAll(latest).count() == 0
     assert live.count() >= batch.count()
+
+
+def test_snapshot_stream_matches_batch_fold_after_restart(spark):
+    from feedlens.operators import snapshot
+    # Each log partition is delivered in offset order, as a Kafka consumer reads it.
+    log = spark.read.parquet(sf_dir("odd") + "/article_messages.parquet")
+    source = tempfile.mkdtemp(prefix="feedlens-log-")
+    piece = F.ntile(3).over(Window.partitionBy("topic", "partition").orderBy("offset"))
+    ranked = log.withColumn("_piece", piece)
+    for i in range(1, 4):
+        ranked.where(F.col("_piece") == i).drop("_piece").coalesce(1).write.parquet(
+            os.path.join(source, f"piece={i:03d}"))
+    landing = tempfile.mkdtemp(prefix="feedlens-landing-")
+    run = tempfile.mkdtemp(prefix="feedlens-snapshot-")
+    files = _piece_files(source)
+
+    def run_once():
+        q = jobs.start_snapshot_stream(read_log_stream(spark, path=landing, max_per_trigger=1),
+                                       f"{run}/snapshot", f"{run}/ckpt", available_now=True)
+        q.awaitTermination()
+
+    os.link(files[0], os.path.join(landing, "a.parquet"))
+    run_once()
+    for i, f in enumerate(files[1:], start=1):
+        os.link(f, os.path.join(landing, f"{chr(97 + i)}.parquet"))
+    run_once()
+    got = snapshot.read_snapshot(spark, f"{run}/snapshot")
+    whole = snapshot.fold_messages(events.parsed_messages(log)).select(*snapshot.SNAPSHOT_COLUMNS)
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
