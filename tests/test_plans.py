@@ -59,3 +59,14 @@ def test_first_seen_is_idempotent(spark):
     again = ingest.first_seen(once.drop("occurrences")).drop("occurrences")
     assert once.drop("occurrences").exceptAll(again.select(*once.drop("occurrences").columns)
                                               ).count() == 0
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys, tmp_path):
+    from feedlens.__main__ import jobs, main
+    names = jobs()
+    assert {"top_sources", "feed_to_event_log", "language_id", "stream_fanout"} <= set(names)
+    assert main(["--list"]) == 0
+    assert "volume_per_minute" in capsys.readouterr().out
+    out = str(tmp_path / "top_sources")
+    assert main(["top_sources", sf_dir("sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 20
