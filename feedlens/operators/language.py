@@ -196,14 +196,27 @@ def identify(texts: DataFrame, model: LanguageModel, key: Sequence[str],
                              ).drop("_lang")
 
 
+def held_out_predictions(samples: DataFrame, max_grams_per_lang: int | None = 20_000
+                         ) -> DataFrame:
+    """Fit on even ``sample_id`` rows and predict the odd ones holding a letter:
+    ``sample_id, lang, predicted``."""
+    train = samples.where(F.col("sample_id") % 2 == 0)
+    test = samples.where((F.col("sample_id") % 2 == 1) & has_letter(F.col("text")))
+    model = fit(train, max_grams_per_lang=max_grams_per_lang)
+    return identify(test, model, ["sample_id"], out_col="predicted").select(
+        "sample_id", "lang", "predicted")
+
+
+def confusion(predictions: DataFrame) -> DataFrame:
+    """``lang, predicted, samples``: how often each label was predicted as each code."""
+    return predictions.groupBy("lang", "predicted").agg(F.count(F.lit(1)).alias("samples"))
+
+
 def held_out_accuracy(samples: DataFrame, max_grams_per_lang: int | None = 20_000
                       ) -> DataFrame:
     """Fit on even ``sample_id`` rows, test on odd ones holding a letter; per label:
     ``lang, samples, correct, accuracy``."""
-    train = samples.where(F.col("sample_id") % 2 == 0)
-    test = samples.where((F.col("sample_id") % 2 == 1) & has_letter(F.col("text")))
-    model = fit(train, max_grams_per_lang=max_grams_per_lang)
-    predicted = identify(test, model, ["sample_id"], out_col="predicted")
+    predicted = held_out_predictions(samples, max_grams_per_lang)
     per_lang = predicted.groupBy("lang").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(F.col("predicted") == F.col("lang")).alias("correct"))

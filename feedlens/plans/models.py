@@ -94,6 +94,13 @@ def language_id_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.held_out_accuracy(read_table(spark, data_dir, "lang_samples"))
 
 
+def language_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out labelled samples counted per (label, predicted code), to show which
+    languages the model mixes up."""
+    predictions = language.held_out_predictions(read_table(spark, data_dir, "lang_samples"))
+    return language.confusion(predictions)
+
+
 def lexicon_sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon compound score and number of valence hits of every message's text."""
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")

@@ -119,3 +119,15 @@ def test_backfill_overwrites_only_days_present_and_reruns_cleanly(spark, tmp_pat
     assert after.where(F.col("event_day") == day).count() == 3
     assert after.where(F.col("event_day") != day).exceptAll(
         first.where(F.col("event_day") != day)).count() == 0
+
+
+def test_confusion_agrees_with_accuracy(spark):
+    conf = models.language_confusion(spark, sf_dir("sf0.01"))
+    acc = {r["lang"]: (r["samples"], r["correct"]) for r in
+           models.language_id_accuracy(spark, sf_dir("sf0.01")).collect()}
+    per_lang = {}
+    for r in conf.collect():
+        total, right = per_lang.get(r["lang"], (0, 0))
+        per_lang[r["lang"]] = (total + r["samples"],
+                               right + (r["samples"] if r["predicted"] == r["lang"] else 0))
+    assert per_lang == acc
