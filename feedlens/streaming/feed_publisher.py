@@ -12,15 +12,16 @@ check broadcasts the batch's urls after a size check (their number follows the t
 size: files per trigger x items per response) and streams the seen set past them
 without a shuffle; a batch too large to broadcast falls back to a shuffle join.
 
-Messages go to an outbox table (partition ``batch_id=N``, envelope columns plus the
-article id), and also to Kafka when a bootstrap address is given.
+Messages go to an outbox table (partition ``batch_id=N``) with the event log's
+envelope columns, so every event-log job can read it as a log, and also to Kafka when
+a bootstrap address is given.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.operators import ingest
@@ -36,9 +37,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+#: Offsets of batch N start at N * OFFSET_STRIDE, so each log partition's offsets grow
+#: from batch to batch without coordination between tasks.
+OFFSET_STRIDE = 1 << 32
+
+
+def as_envelopes(encoded: DataFrame, batch_id: int, topic: str = EVENT_TOPIC,
+                 partitions: int = 4) -> DataFrame:
+    """Give encoded events the event log's envelope columns.
+
+    Messages are unkeyed; the log partition is a hash of the article id, offsets grow
+    per partition (``batch_id * OFFSET_STRIDE`` plus the position in the batch), and the
+    record time is the publishing time.  ``article_id`` and ``poll_id`` stay alongside.
+    """
+    part = F.pmod(F.xxhash64("article_id"), F.lit(partitions)).cast("int")
+    placed = encoded.withColumn("partition", part)
+    order = Window.partitionBy("partition").orderBy("poll_id", "article_id")
+    return placed.select(
+        F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
+        "partition",
+        (F.lit(batch_id * OFFSET_STRIDE) + F.row_number().over(order) - 1).cast("long")
+        .alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+        "article_id", "poll_id")
+
+
 def publish_writer(root: str, terms: Sequence[str] = DEFAULT_TOPIC_TERMS,
                    span_seconds: int = ingest.DAY_SECONDS, n: int = 200,
-                   kafka_servers: str | None = None, topic: str = EVENT_TOPIC):
+                   kafka_servers: str | None = None, topic: str = EVENT_TOPIC,
+                   partitions: int = 4):
     """The ``foreachBatch`` body of the publisher."""
     def write(polls: DataFrame, batch_id: int) -> None:
         spark = polls.sparkSession
@@ -50,10 +77,9 @@ def publish_writer(root: str, terms: Sequence[str] = DEFAULT_TOPIC_TERMS,
                        .join(urls, F.col("url") == F.col("_u"), "left_semi"))
             fresh = fresh.join(earlier.select(F.col("url").alias("_seen")),
                                F.col("url") == F.col("_seen"), "left_anti")
-        messages = ingest.encode_events(fresh).join(
-            fresh.select("article_id", "poll_id"), "article_id").select(
-            F.lit(None).cast("binary").alias("key"), "value", F.lit(topic).alias("topic"),
-            "article_id", "poll_id")
+        encoded = ingest.encode_events(fresh).join(
+            fresh.select("article_id", "poll_id"), "article_id")
+        messages = as_envelopes(encoded, batch_id, topic, partitions)
         write_batch(messages, f"{root}/published", batch_id)
         published = spark.read.parquet(f"{root}/published").where(
             F.col("batch_id") == batch_id)
@@ -88,3 +114,8 @@ def run(spark: SparkSession, polls_path: str, root: str, available_now: bool = F
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """Every message the publisher has written to its outbox."""
     return spark.read.parquet(f"{root}/published")
+
+
+def outbox_path(root: str) -> str:
+    """The outbox folder, readable as an event log (see ``read_log_stream``)."""
+    return f"{root}/published"

@@ -270,3 +270,20 @@ def test_snapshot_stream_matches_batch_fold_after_restart(spark):
     got = snapshot.read_snapshot(spark, f"{run}/snapshot")
     whole = snapshot.fold_messages(events.parsed_messages(log)).select(*snapshot.SNAPSHOT_COLUMNS)
     assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+def test_published_events_round_trip_through_the_log(spark):
+    from feedlens.schemas import ENVELOPE
+    polls = spark.read.parquet(sf_dir("sf0.01") + "/feed_polls.parquet")
+    landing = tempfile.mkdtemp(prefix="feedlens-polls-")
+    run = tempfile.mkdtemp(prefix="feedlens-publish-")
+    polls.write.parquet(f"{landing}/all")
+    feed_publisher.run(spark, landing, run, available_now=True)
+    log = spark.read.schema(ENVELOPE).parquet(feed_publisher.outbox_path(run))
+    parsed = events.parsed_messages(log)
+    fields = ["article_id", "theme", "source", "source_country", "title", "url",
+              "published_at", "provider"]
+    back = parsed.select(*fields)
+    expected = ingest.feed_events(polls).select(*fields)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+    assert log.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
