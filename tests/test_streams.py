@@ -287,3 +287,33 @@ def test_published_events_round_trip_through_the_log(spark):
     expected = ingest.feed_events(polls).select(*fields)
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
     assert log.groupBy("topic", "partition", "offset").count().where("count > 1").count() == 0
+
+
+def test_hourly_windows_accept_late_rows_across_batches(spark):
+    import datetime as dt
+    from feedlens.schemas import ENVELOPE
+    base = dt.datetime(2026, 3, 2, 12, 0, 0)
+    landing = tempfile.mkdtemp(prefix="feedlens-late-")
+    run = tempfile.mkdtemp(prefix="feedlens-window-")
+
+    def land(name, times, first_offset):
+        rows = [(None, b"{}", "articles", 0, first_offset + i, t, 0) for i, t in enumerate(times)]
+        staging = tempfile.mkdtemp(prefix="feedlens-part-")
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("overwrite").parquet(staging)
+        for i, f in enumerate(_piece_files(staging)):
+            os.link(f, os.path.join(landing, f"{name}-{i}.parquet"))
+
+    def run_once():
+        counts = jobs.hourly_window_counts(read_log_stream(spark, path=landing), "timestamp")
+        q = jobs.start_complete(counts, f"{run}/result", f"{run}/ckpt", available_now=True)
+        q.awaitTermination()
+        return {r["window_start"]: r["count"] for r in
+                jobs.latest_result(spark, f"{run}/result", streams.WINDOW_SCHEMA).collect()}
+
+    land("a", [base, base + dt.timedelta(minutes=59, seconds=59), base + dt.timedelta(hours=1),
+               base + dt.timedelta(days=3)], 0)
+    first = run_once()
+    assert first[base] == 2 and first[base + dt.timedelta(hours=1)] == 1
+    land("b", [base + dt.timedelta(minutes=30)], 4)
+    second = run_once()
+    assert second[base] == 3 and second[base + dt.timedelta(days=3)] == 1
