@@ -18,6 +18,7 @@ token pass, that is, a second pass over the texts; the token join is cheap next
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -31,6 +32,11 @@ from feedlens.operators.sentiment import lexicon_sums, score_from_sums
 from feedlens.schemas import MESSAGE_KEY
 from feedlens.sources.sizing import spread
 
+#: Prepared copies kept cached at once in a long-running application; older ones are
+#: released.
+KEEP_PREPARED = 2
+_KEPT: deque = deque()
+
 STORE_COLUMNS = ("topic", "partition", "offset", "title", "source", "source_country",
                  "detected_lang", "sentiment", "sentiment_score", "event_time")
 TEXT = "_text"
@@ -49,7 +55,12 @@ def prepare(parsed: DataFrame, key: Sequence[str] = MESSAGE_KEY,
     keyed = parsed.select(*key, "title", "source", "source_country", "event_time",
                           assemble_text(F.col("title"), F.col("text")).alias(TEXT))
     keyed = keyed.repartition(partitions, *key) if partitions else spread(keyed, key)
-    return keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
+    _KEPT.append(keyed)
+    while len(_KEPT) > KEEP_PREPARED:
+        # Releasing only drops cached blocks: a DataFrame still in use recomputes them.
+        _KEPT.popleft().unpersist()
+    return keyed
 
 
 def enrich_prepared(keyed: DataFrame, model: LanguageModel, lexicon: DataFrame,
