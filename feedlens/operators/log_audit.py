@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import mentions
+from feedlens.functions.text import topic_pattern
 from feedlens.functions.time import HOUR, hour_utc, seconds_between
 from feedlens.schemas import DEFAULT_TOPIC_TERMS, MESSAGE_KEY
 
@@ -115,11 +115,21 @@ def keyword_volume_hourly(parsed: DataFrame) -> DataFrame:
 
 def topic_term_hourly(parsed: DataFrame, terms: Sequence[str] = DEFAULT_TOPIC_TERMS
                       ) -> DataFrame:
-    """Messages per UTC hour mentioning each topic term in their title or text."""
-    hits = [F.when(mentions(F.col("title"), [t]) | mentions(F.col("text"), [t]), F.lit(t))
-            for t in terms]
-    matched = parsed.select(hour_utc(F.col("event_time")).alias("hour_start"),
-                            F.filter(F.array(*hits), lambda x: x.isNotNull()).alias("_terms"))
+    """Messages per UTC hour mentioning each topic term in their title or text.
+
+    Title and text are lower-cased once in their own projection; each term is then a
+    regex test on those columns, and the matched terms are exploded and counted.
+    """
+    lowered = parsed.select(hour_utc(F.col("event_time")).alias("hour_start"),
+                            F.lower("title").alias("_t"), F.lower("text").alias("_x"))
+    hits = []
+    for term in terms:
+        pattern = topic_pattern([term])
+        found = (F.coalesce(F.col("_t").rlike(pattern), F.lit(False))
+                 | F.coalesce(F.col("_x").rlike(pattern), F.lit(False)))
+        hits.append(F.when(found, F.lit(term)))
+    matched = lowered.select("hour_start",
+                             F.filter(F.array(*hits), lambda x: x.isNotNull()).alias("_terms"))
     return (matched.where(F.size("_terms") > 0)
             .select("hour_start", F.explode("_terms").alias("term"))
             .groupBy("hour_start", "term").agg(F.count(F.lit(1)).alias("messages")))
