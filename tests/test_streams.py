@@ -317,3 +317,16 @@ def test_hourly_windows_accept_late_rows_across_batches(spark):
     land("b", [base + dt.timedelta(minutes=30)], 4)
     second = run_once()
     assert second[base] == 3 and second[base + dt.timedelta(days=3)] == 1
+
+
+def test_retried_publisher_batch_changes_nothing(spark):
+    polls = spark.read.parquet(sf_dir("sf0.001") + "/feed_polls.parquet")
+    run = tempfile.mkdtemp(prefix="feedlens-retry-")
+    write = feed_publisher.publish_writer(run)
+    write(polls, 0)
+    first = feed_publisher.read_published(spark, run).select("article_id", "offset").collect()
+    write(polls, 0)
+    again = feed_publisher.read_published(spark, run).select("article_id", "offset").collect()
+    assert sorted(first) == sorted(again) and len(first) == ingest.feed_events(polls).count()
+    write(polls, 1)
+    assert feed_publisher.read_published(spark, run).where("batch_id = 1").count() == 0
