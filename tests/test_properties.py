@@ -141,3 +141,19 @@ def test_lexicon_score_agrees_with_python(spark, texts):
         exp_score, exp_hits = _python_score(t, lexicon)
         assert got[i][1] == exp_hits, t
         assert abs(got[i][0] - exp_score) <= 1e-4 + 1e-12, (t, got[i], exp_score)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-50, 50)),
+                min_size=1, max_size=120),
+       st.integers(1, 7))
+def test_kth_smallest_agrees_with_sorting(spark, rows, width):
+    from feedlens.operators.events import kth_smallest_per_group
+    df = spark.createDataFrame(rows, "g string, v long")
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    wanted = {g: (len(vs) + 1) // 2 for g, vs in groups.items()}
+    k = spark.createDataFrame(list(wanted.items()), "g string, k long")
+    got = {r["g"]: r["kth"] for r in kth_smallest_per_group(df, "g", "v", k, width).collect()}
+    assert got == {g: sorted(vs)[wanted[g] - 1] for g, vs in groups.items()}
