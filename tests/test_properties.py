@@ -157,3 +157,31 @@ def test_kth_smallest_agrees_with_sorting(spark, rows, width):
     k = spark.createDataFrame(list(wanted.items()), "g string, k long")
     got = {r["g"]: r["kth"] for r in kth_smallest_per_group(df, "g", "v", k, width).collect()}
     assert got == {g: sorted(vs)[wanted[g] - 1] for g, vs in groups.items()}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 10_000)), min_size=1,
+                max_size=80, unique_by=lambda x: x),
+       st.integers(1, 9))
+def test_late_messages_agree_with_running_maximum(spark, cells, chunk):
+    from feedlens.operators.log_audit import late_messages
+    from feedlens.schemas import ENVELOPE
+    base = dt.datetime(2026, 3, 2)
+    by_part: dict[int, list] = {}
+    rows = []
+    for part, minutes in cells:
+        offset = len(by_part.setdefault(part, []))
+        t = base + dt.timedelta(minutes=minutes)
+        by_part[part].append(t)
+        rows.append((None, b"{}", "articles", part, offset, t, 0))
+    expected = set()
+    for part, times in by_part.items():
+        high = None
+        for offset, t in enumerate(times):
+            if high is not None and (high - t).total_seconds() > 3600:
+                expected.add((part, offset))
+            high = t if high is None else max(high, t)
+    df = spark.createDataFrame(rows, ENVELOPE)
+    got = {(r["partition"], r["offset"]) for r in
+           late_messages(df, chunk_offsets=chunk).collect()}
+    assert got == expected
