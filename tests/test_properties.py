@@ -185,3 +185,28 @@ def test_late_messages_agree_with_running_maximum(spark, cells, chunk):
     got = {(r["partition"], r["offset"]) for r in
            late_messages(df, chunk_offsets=chunk).collect()}
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([None, b"k1", b"k2"]),
+                          st.sampled_from([b"{}", b"x", b'{"a": 1}']),
+                          st.integers(0, 2), st.integers(0, 30)),
+                min_size=1, max_size=60))
+def test_duplicate_deliveries_agree_with_grouping(spark, cells):
+    from feedlens.operators.log_audit import duplicate_deliveries
+    from feedlens.schemas import ENVELOPE
+    base = dt.datetime(2026, 3, 2)
+    rows = [(key, value, "articles", part, i, base + dt.timedelta(minutes=m), 0)
+            for i, (key, value, part, m) in enumerate(cells)]
+    groups: dict = {}
+    for row in rows:
+        groups.setdefault((row[0], row[1]), []).append(row)
+    expected = set()
+    for members in groups.values():
+        if len(members) >= 2:
+            first = min(members, key=lambda r: (r[5], r[3], r[4]))
+            expected.add((first[3], first[4], len(members), first[5],
+                          max(r[5] for r in members)))
+    got = {(r["partition"], r["offset"], r["copies"], r["first_time"], r["last_time"])
+           for r in duplicate_deliveries(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    assert got == expected
