@@ -210,3 +210,19 @@ def test_duplicate_deliveries_agree_with_grouping(spark, cells):
     got = {(r["partition"], r["offset"], r["copies"], r["first_time"], r["last_time"])
            for r in duplicate_deliveries(spark.createDataFrame(rows, ENVELOPE)).collect()}
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 72 * 60), min_size=1, max_size=50))
+def test_hour_gaps_agree_with_scanning_hours(spark, minutes):
+    from feedlens.operators.log_audit import hourly_volume_gaps
+    from feedlens.schemas import ENVELOPE
+    base = dt.datetime(2026, 3, 2)
+    rows = [(None, b"{}", "articles", 0, i, base + dt.timedelta(minutes=m), 0)
+            for i, m in enumerate(minutes)]
+    hours = {m // 60 for m in minutes}
+    expected = {base + dt.timedelta(hours=h)
+                for h in range(min(hours), max(hours) + 1) if h not in hours}
+    got = {r["hour_start"] for r in
+           hourly_volume_gaps(spark.createDataFrame(rows, ENVELOPE)).collect()}
+    assert got == expected
