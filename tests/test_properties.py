@@ -226,3 +226,21 @@ def test_hour_gaps_agree_with_scanning_hours(spark, minutes):
     got = {r["hour_start"] for r in
            hourly_volume_gaps(spark.createDataFrame(rows, ENVELOPE)).collect()}
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.datetimes(min_value=dt.datetime(1900, 1, 1),
+                             max_value=dt.datetime(2100, 1, 1)), min_size=1, max_size=60))
+def test_utc_formatting_agrees_with_python_in_any_session_zone(spark, moments):
+    from feedlens.functions.time import format_utc_seconds
+    utc = dt.timezone.utc
+    df = spark.createDataFrame([(i, m.replace(tzinfo=utc)) for i, m in enumerate(moments)],
+                               "id long, ts timestamp")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Lord_Howe")
+    try:
+        got = {r["id"]: r["s"] for r in
+               df.select("id", format_utc_seconds(F.col("ts")).alias("s")).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for i, m in enumerate(moments):
+        assert got[i] == m.strftime("%Y-%m-%dT%H:%M:%SZ"), m
