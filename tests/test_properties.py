@@ -244,3 +244,31 @@ def test_utc_formatting_agrees_with_python_in_any_session_zone(spark, moments):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     for i, m in enumerate(moments):
         assert got[i] == m.strftime("%Y-%m-%dT%H:%M:%SZ"), m
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3), st.sampled_from(["/a", "/A", "/a#top", "/b"]),
+                          st.text(text_chars, max_size=5)),
+                min_size=1, max_size=60))
+def test_first_seen_agrees_with_brute_force(spark, cells):
+    base = dt.datetime(2026, 3, 2)
+    rows, seen_pos = [], {}
+    for poll, minute, url, title in cells:
+        pos = seen_pos.get(poll, 0)
+        seen_pos[poll] = pos + 1
+        rows.append((poll, base + dt.timedelta(minutes=minute * 10 + poll % 2), pos, url, title,
+                     None, None, None, None, None))
+    items = spark.createDataFrame(rows, "poll_id long, fetched_at timestamp, pos int, url string, "
+                                        "title string, description string, sourceCommonName string, "
+                                        "domain string, sourceCountry string, seendate string")
+    expected = {}
+    for r in rows:
+        best = expected.get(r[3])
+        if best is None or (r[1], r[0], r[2]) < (best[1], best[0], best[2]):
+            expected[r[3]] = r
+    counts = {}
+    for r in rows:
+        counts[r[3]] = counts.get(r[3], 0) + 1
+    got = {r["url"]: (r["poll_id"], r["pos"], r["title"], r["occurrences"])
+           for r in ingest.first_seen(items).collect()}
+    assert got == {u: (r[0], r[2], r[4], counts[u]) for u, r in expected.items()}
