@@ -131,3 +131,12 @@ def test_snapshot_merge_in_steps_equals_one_merge(spark, tmp_path):
     stepped = snapshot.read_snapshot(spark, root)
     whole = snapshot.fold_messages(parsed).select(*snapshot.SNAPSHOT_COLUMNS)
     assert stepped.exceptAll(whole).count() == 0 and whole.exceptAll(stepped).count() == 0
+
+
+def test_feed_time_rejects_near_misses(spark):
+    from feedlens.functions.time import parse_feed_time
+    near = ["2026-03-01T20:53:00+0200", "2026-03-01T20:53:00z", "2026-03-01T20:53:00.1234567Z",
+            "2026-03-01 20:53:00Z", "2026-02-30T20:53:00Z", "20260301T2053Z", "20260301t205300Z",
+            "2026-3-01T20:53:00Z"]
+    df = spark.createDataFrame([(s,) for s in near], "s string")
+    assert [r[0] for r in df.select(parse_feed_time(F.col("s"))).collect()] == [None] * len(near)
