@@ -140,3 +140,11 @@ def test_feed_time_rejects_near_misses(spark):
             "2026-3-01T20:53:00Z"]
     df = spark.createDataFrame([(s,) for s in near], "s string")
     assert [r[0] for r in df.select(parse_feed_time(F.col("s"))).collect()] == [None] * len(near)
+
+
+def test_invalid_utf8_is_not_json_and_decodes_with_replacement(spark):
+    # Deliberately corrupted bytes, made up for the test.
+    rows = [(None, b'{"article_id": "\xff\xfe"}', "articles", 0, 0, T0, 0)]
+    df = spark.createDataFrame(rows, ENVELOPE)
+    assert events.validate_messages(df).first()["reason"] == "not_json"
+    assert events.decode_envelope(df).first()["json_str"] == '{"article_id": "��"}'
