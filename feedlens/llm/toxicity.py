@@ -29,6 +29,8 @@ FEATURES = 1 << 20
 LEAST_DEVIATION = 3.0
 PREFIXES = (4, 5, 6)
 ROUNDS = 150
+#: Log-odds of a sentence before training: most sentences are harmless.
+START_BIAS = -5.0
 
 #: Bytes that end a word, and those that end a sentence.
 BREAKS = WHITE.copy()
@@ -92,7 +94,7 @@ def fit(found: Sentences, toxic: np.ndarray) -> Model:
     size, rows = int(kept.sum()), found.rows
     # The last weight is the bias of a sentence.
     weights = np.zeros(size + 1)
-    weights[-1] = -5.0
+    weights[-1] = START_BIAS
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for k in range(1, ROUNDS + 1):
         z = np.bincount(owner, weights[feature], len(rows)) + weights[-1]
@@ -132,7 +134,7 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
 
     ``labels`` has ``doc_id`` and ``toxic``; rows whose label is not 0 or 1 are left
     out, and so are those for which ``usable``, a condition on ``doc_id``, fails.
-    Documents beyond ``TRAINING_CHARS`` characters are not trained on (all are scored).
+    Without such labels nothing is toxic.  Documents beyond ``TRAINING_CHARS`` characters are not trained on (all are scored).
     """
     chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(
         F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -144,6 +146,8 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
     row = (texts.join(broadcast_if_small(chosen, limit), "doc_id").select("doc_id", "text", "toxic")
            .dropDuplicates(["doc_id"]).repartition(1).sortWithinPartitions("doc_id")
            .mapInArrow(_fit_rows, "weights binary, bias double").first())
+    if row is None:
+        return Model(np.zeros(FEATURES, np.float32), START_BIAS)
     return Model(np.frombuffer(row["weights"], np.float32), row["bias"])
 
 
