@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,9 @@ import pyarrow as pa
 WORD_PIECES = r"[^ \n]+"
 SPACED_PIECES = r" ?\S+|\s+(?!\S)|\s+"
 
-#: Pieces that a worker remembers.
-REMEMBERED = 500_000
+#: Pieces that a worker remembers, and those that are encoded as one text.
+REMEMBERED = 1_000_000
+JOINED = 1_000
 
 
 class Encoder:
@@ -34,10 +37,26 @@ class Encoder:
         self.pieces = re.compile(pieces)
         self.end = np.uint32(end).tobytes()
         self.known: dict[str, bytes] = {}
+        # Byte-level tokens have one character for each byte they stand for.
+        self.sizes = pieces == SPACED_PIECES and np.array(
+            [len(self.tokenizer.id_to_token(k) or "") for k in range(self.tokenizer.get_vocab_size())])
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, np.uint32).tobytes()
-                for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        for x in self.tokenizer.encode_batch(texts, add_special_tokens=False):
+            yield array("I", x.ids).tobytes()
+
+    def _encode_joined(self, pieces: list[str]) -> Iterator[bytes]:
+        """Encode pieces that begin with their only space.  A tokenizer never joins them, so
+        many go in as one text, and the sizes of the tokens tell where each piece ends."""
+        for low in range(0, len(pieces), JOINED):
+            some = pieces[low:low + JOINED]
+            ids, = self._encode(["".join(some)])
+            ends = np.cumsum(self.sizes[np.frombuffer(ids, np.uint32)])
+            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(x.encode()) for x in some])) + 1)
+            start = 0
+            for end in cuts.tolist():
+                yield ids[start:end]
+                start = end
 
     def encode(self, column: pa.Array) -> list[bytes]:
         """Ids of every text of a column without NULLs, each with its end id."""
@@ -49,6 +68,11 @@ class Encoder:
             odd = re.search("[\x1c-\x1f]", text)
             cut.append([text] if odd else self.pieces.findall(text))
         new = list({piece for pieces in cut for piece in pieces}.difference(self.known))
+        if self.sizes is not False:
+            spaced = [piece for piece in new if piece[0] == " " and len(piece) > 1 and not piece.isspace()
+                      and " " not in piece[1:]]
+            self.known.update(zip(spaced, self._encode_joined(spaced)))
+            new = [piece for piece in new if piece not in self.known]
         self.known.update(zip(new, self._encode(new)))
         known = self.known.__getitem__
         return [b"".join(map(known, pieces)) + self.end for pieces in cut]
