@@ -1,90 +1,49 @@
 """Enrichment of parsed event-log messages: language, then English-only sentiment.
 
-One pass adds ``detected_lang``, ``sentiment_score`` and ``sentiment`` to every
-message.  The plan:
-
-1. the parsed messages are kept once (memory, spilling to disk; a lost executor
-   recomputes its part from the source), so the payloads are decoded and parsed once;
-2. the gram branch (language) and the token branch (lexicon sums) read that copy; a
-   message's grams and tokens sit in one task, so the partial aggregation folds them
-   into one row of sums per message before the shuffle;
-3. both results join back to the copy: one shuffle of the message rows and of the
-   per-message sums.
-
-The lexicon sums are computed for every text and kept only where the language is
-English.  Finding the English rows first would need the language result before the
-token pass, that is, a second pass over the texts; the token join is cheap next to it.
+Adds ``detected_lang``, ``sentiment_score`` and ``sentiment`` to every message.  The
+language model works on one row at a time.  The words of the texts are
+looked up in the lexicon, each message's hits are summed within its task, and the sums
+join back to the messages in one shuffle; they count where the language is English.  Nothing is kept in memory between jobs, so
+every run sees the messages that the log holds at that time.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.labels import sentiment_label
 from feedlens.functions.text import assemble_text
-from feedlens.operators.language import LanguageModel, best_languages, language_column
+from feedlens.operators.language import LanguageModel, identify
 from feedlens.operators.sentiment import lexicon_sums, score_from_sums
 from feedlens.schemas import MESSAGE_KEY
-from feedlens.sources.sizing import spread
-
-#: Prepared copies kept cached at once in a long-running application; older ones are
-#: released.
-KEEP_PREPARED = 2
-_KEPT: deque = deque()
 
 STORE_COLUMNS = ("topic", "partition", "offset", "title", "source", "source_country",
                  "detected_lang", "sentiment", "sentiment_score", "event_time")
 TEXT = "_text"
 
 
-def prepare(parsed: DataFrame, key: Sequence[str] = MESSAGE_KEY,
-            partitions: int | None = None) -> DataFrame:
-    """The messages with their assembled text, persisted for the scoring branches.
-
-    Input that arrives in fewer partitions than the cluster has cores (a small file, a
-    small micro-batch) is spread by key first, so the gram explode uses every core;
-    large inputs keep their splits and pay no extra shuffle.  ``partitions`` forces a
-    count.  Call ``unpersist()`` on the result once the enriched rows are written.
-    """
-    key = list(key)
-    keyed = parsed.select(*key, "title", "source", "source_country", "event_time",
+def tag_language(parsed: DataFrame, model: LanguageModel, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
+    """The stored fields of every message, its assembled text and ``detected_lang``."""
+    texts = parsed.select(*key, "title", "source", "source_country", "event_time",
                           assemble_text(F.col("title"), F.col("text")).alias(TEXT))
-    keyed = keyed.repartition(partitions, *key) if partitions else spread(keyed, key)
-    keyed = keyed.persist(StorageLevel.MEMORY_AND_DISK)
-    _KEPT.append(keyed)
-    while len(_KEPT) > KEEP_PREPARED:
-        # Releasing only drops cached blocks: a DataFrame still in use recomputes them.
-        _KEPT.popleft().unpersist()
-    return keyed
-
-
-def enrich_prepared(keyed: DataFrame, model: LanguageModel, lexicon: DataFrame,
-                    key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
-    """Enriched rows in the stored layout from the output of :func:`prepare`."""
-    key = list(key)
-    langs = best_languages(keyed, model, key, text_col=TEXT)
-    sums = lexicon_sums(keyed, lexicon, key, text_col=TEXT)
-    out = keyed.join(langs, key, "left").join(sums, key, "left")
-    lang = language_column(F.col("detected_lang"), F.col(TEXT), model)
-    score = F.when(lang == F.lit("en"), score_from_sums(F.col("_s")))
-    return out.select(*key, "title", "source", "source_country", lang.alias("detected_lang"),
-                      sentiment_label(score).alias("sentiment"),
-                      score.alias("sentiment_score"), "event_time").select(*STORE_COLUMNS)
+    return identify(texts, model, text_col=TEXT)
 
 
 def enrich(parsed: DataFrame, model: LanguageModel, lexicon: DataFrame,
-           key: Sequence[str] = MESSAGE_KEY, partitions: int | None = None) -> DataFrame:
+           key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """Enriched rows in the stored layout (``STORE_COLUMNS``), one per input message.
 
     ``detected_lang`` is the model's code for title + ' ' + text, or 'unknown' without
     a letter; ``sentiment_score`` is the rounded lexicon score for English texts and
     NULL otherwise; ``sentiment`` follows the inclusive 0.05 thresholds, neutral for NULL.
-    The key-partitioned copy stays cached for the session; streaming callers use
-    :func:`prepare` and :func:`enrich_prepared` and release it per batch.
     """
-    return enrich_prepared(prepare(parsed, key, partitions), model, lexicon, key)
+    key = list(key)
+    tagged = tag_language(parsed, model, key)
+    texts = parsed.select(*key, assemble_text(F.col("title"), F.col("text")).alias(TEXT))
+    out = tagged.join(lexicon_sums(texts, lexicon, key, text_col=TEXT), key, "left")
+    score = F.when(F.col("detected_lang") == F.lit("en"), score_from_sums(F.col("_s")))
+    return out.withColumn("sentiment_score", score).withColumn(
+        "sentiment", sentiment_label(F.col("sentiment_score"))).select(*STORE_COLUMNS)

@@ -1,22 +1,14 @@
-"""Language identification: a character n-gram Naive Bayes model fitted and applied in Spark.
+"""Language identification: a character n-gram Naive Bayes model, fitted and applied in Spark.
 
-Fit (Dunning 1994; Cavnar and Trenkle 1994): each labelled text is lower-cased, every
-run of non-letters becomes one space and the result is padded with spaces; its 1-, 2-
-and 3-character grams are exploded and counted per language.  With add-one smoothing,
+Each text is lower-cased, every run of non-letters becomes one space, and the 1-, 2- and
+3-character grams of the result are counted in a hashed feature vector (Dunning 1994;
+Cavnar and Trenkle 1994).  Spark's multinomial Naive Bayes with additive smoothing learns
+one weight per language and feature.
 
-    log P(text | lang) = sum over grams g of ln(c(lang, g) + 1)  -  n * ln(N_lang + V)
-
-where ``c`` is the gram count, ``n`` the number of grams in the text, ``N_lang`` the
-language's total gram count and ``V`` the vocabulary size.  So the model is a gram
-table with one weight ``ln(c + 1)`` per language and a language table with
-``norm = ln(N_lang + V)``.  Weights are stored as integers (micro-units), so per-text
-sums are exact in any order and the answer never depends on partitioning.
-
-Apply: explode each text's grams, join the gram table once per gram (broadcast when
-its size is proven small), sum the weight columns per text, and take the best
-language; ties go to the lower code.  A text none of whose grams is known scores
-``-n * norm`` everywhere, so the language with the smallest ``norm`` wins.  Texts
-without a letter get ``unknown``.  The whole text is scored, however long.
+Applying the model looks at one row at a time: no explode, no join and no shuffle, so a
+message is tagged in the task that reads it, and new messages are seen as soon as the
+table has them.  The whole text is scored, however long, and the answer does not depend
+on partitioning.  Texts without a letter get ``unknown``.
 """
 
 from __future__ import annotations
@@ -24,47 +16,37 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import has_letter
-from feedlens.sources.sizing import BROADCAST_BYTES, broadcast_if_small, spread
 
 UNKNOWN = "unknown"
-SCALE = 1_000_000
 GRAM_SIZES = (1, 2, 3)
+FEATURES = 1 << 16
+#: Count added to every feature; small, because most hashed features stay unused.
+SMOOTHING = 0.02
 
 
 @dataclass
 class LanguageModel:
-    """Fitted model.
-
-    ``grams``: one row per gram with one weight column per language, ``w0 .. w{L-1}``
-    (NULL where the language never saw the gram).  ``languages``: ``lang, idx, norm``,
-    where ``idx`` is the language's weight column.  A text's language scores are then
-    plain column sums, so applying the model joins each gram once and aggregates flat
-    long columns instead of fanning every gram out to every language.
-    """
-    grams: DataFrame
-    languages: DataFrame
-    cached: tuple = ()
+    """Fitted model: the classifier, and the language code of each of its classes."""
+    bayes: NaiveBayesModel
+    languages: list[str]
 
     def save(self, path: str) -> None:
-        """Write both tables, then release what the fit kept in memory."""
-        self.grams.write.mode("overwrite").parquet(f"{path}/grams")
-        self.languages.write.mode("overwrite").parquet(f"{path}/languages")
-        for df in self.cached:
-            df.unpersist()
+        """Write the classifier and its codes under ``path``."""
+        self.bayes.write().overwrite().save(f"{path}/bayes")
+        SparkSession.active().createDataFrame(list(enumerate(self.languages)), "idx int, lang string"
+                              ).coalesce(1).write.mode("overwrite").parquet(f"{path}/languages")
 
     @classmethod
     def load(cls, spark, path: str) -> "LanguageModel":
-        return cls(spark.read.parquet(f"{path}/grams"), spark.read.parquet(f"{path}/languages"))
-
-    def language_list(self) -> list[tuple[str, int]]:
-        """``(lang, norm)`` in weight-column order (a short list: one entry per label)."""
-        rows = self.languages.orderBy("idx").collect()
-        return [(r["lang"], r["norm"]) for r in rows]
+        rows = spark.read.parquet(f"{path}/languages").orderBy("idx").collect()
+        return cls(NaiveBayesModel.load(f"{path}/bayes"), [r["lang"] for r in rows])
 
 
 def normalised_text(text: Column) -> Column:
@@ -81,130 +63,72 @@ def _grams_of_size(t: Column, n: int) -> Column:
 
 def grams(normalised: Column, sizes: Sequence[int] = GRAM_SIZES) -> Column:
     """Array of all character n-grams, for each size in ``sizes``, of an already
-    normalised text column (see :func:`with_grams`).  The single-space unigram is
+    normalised text column (see :func:`normalised_text`).  The single-space unigram is
     dropped: it only marks word boundaries, which the longer grams already carry.
     """
     parts = [_grams_of_size(normalised, n) for n in sizes]
     return F.filter(F.concat(*parts), lambda g: g != F.lit(" "))
 
 
-def with_grams(df: DataFrame, text_col: str, keep: Sequence[str], out: str = "_g") -> DataFrame:
-    """Project ``keep`` plus the gram array of ``text_col`` as ``out``.
+def _hashed(df: DataFrame) -> DataFrame:
+    """Add ``_features``, the hashed counts of the array ``_grams``."""
+    return HashingTF(numFeatures=FEATURES, inputCol="_grams", outputCol="_features").transform(df)
+
+
+def _with_features(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_features``, the hashed gram counts of ``text_col``.
 
     The normalised text is materialised in its own projection first, so the gram
     regexes read a column instead of repeating the normalisation.
     """
-    staged = df.select(*keep, normalised_text(F.col(text_col)).alias("_norm"))
-    return staged.select(*keep, grams(F.col("_norm")).alias(out))
-
+    staged = df.withColumn("_norm", F.coalesce(normalised_text(F.col(text_col)), F.lit(" ")))
+    return _hashed(staged.withColumn("_grams", grams(F.col("_norm")))).drop("_norm", "_grams")
 
-def fit(samples: DataFrame, text_col: str = "text", lang_col: str = "lang",
-        max_grams_per_lang: int | None = 20_000) -> LanguageModel:
-    """Fit the model on labelled texts.  Rows without a letter or a label are skipped.
 
-    ``max_grams_per_lang`` keeps each language's most frequent grams (ties by gram), so
-    the gram table is bounded by (languages x limit) rows whatever the corpus size; the
-    smoothing still uses the full counts.
-    """
+def fit(samples: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+    """Fit the model on labelled texts.  Rows without a letter or a label are skipped."""
     usable = samples.where(F.col(lang_col).isNotNull() & has_letter(F.col(text_col)))
-    exploded = (with_grams(usable.withColumnRenamed(lang_col, "lang"), text_col, ["lang"])
-                .select("lang", F.explode("_g").alias("gram")))
-    # The counts feed four results (vocabulary, totals, top grams, weights): keep them.
-    counts = (exploded.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    vocabulary = counts.select("gram").distinct().count()
-    totals = counts.groupBy("lang").agg(F.sum("c").alias("n"))
-    languages = totals.select(
-        "lang", (F.row_number().over(Window.orderBy("lang")) - 1).alias("idx"),
-        F.round(F.log(F.col("n") + F.lit(vocabulary)) * SCALE).cast("long").alias("norm"))
-    n_langs = languages.count()
-    if n_langs > MAX_LANGUAGES:
-        raise ValueError(f"{n_langs} languages; at most {MAX_LANGUAGES} are supported")
-    kept = counts
-    if max_grams_per_lang:
-        by_freq = Window.partitionBy("lang").orderBy(F.col("c").desc(), F.col("gram"))
-        kept = counts.withColumn("_r", F.row_number().over(by_freq)).where(
-            F.col("_r") <= max_grams_per_lang)
-    weighted = kept.join(F.broadcast(languages.select("lang", "idx")), "lang").select(
-        "gram", "idx", F.round(F.log(F.col("c") + 1) * SCALE).cast("long").alias("weight"))
-    wide = weighted.groupBy("gram").agg(
-        *[F.max(F.when(F.col("idx") == i, F.col("weight"))).alias(f"w{i}")
-          for i in range(n_langs)])
-    return LanguageModel(wide, languages, cached=(counts,))
-
-
-#: Languages are packed with the score into one long for the arg-max; this bounds
-#: their number (the packed value stays far inside 64 bits for texts of millions of
-#: characters).
-MAX_LANGUAGES = 1024
-
-
-def best_languages(texts: DataFrame, model: LanguageModel, key: Sequence[str],
-                   text_col: str = "text") -> DataFrame:
-    """``key, detected_lang`` for every row of ``texts`` whose grams hit the model.
-
-    Each gram is joined once (broadcast when the gram table is proven small) and the
-    per-language weights are summed per text; the arg-max packs
-    ``score * 1024 - language index`` into one long, so ``greatest`` prefers the higher
-    score and then the lower code.  When ``texts`` is hash-partitioned by ``key`` the
-    aggregation adds no shuffle; otherwise only one row of sums per text and task is.
-    """
-    key = list(key)
-    langs = model.language_list()
-    width = len(langs) + 2
-    lookup = broadcast_if_small(model.grams, max(BROADCAST_BYTES // (8 * width), 1))
-    source = spread(texts.select(*key, text_col), key)
-    exploded = with_grams(source, text_col, key).select(
-        *key, F.size("_g").alias("_n"), F.explode("_g").alias("gram"))
-    sums = (exploded.join(lookup, "gram")
-            .groupBy(*key).agg(F.max("_n").alias("_n"),
-                               *[F.sum(f"w{i}").alias(f"_s{i}") for i in range(len(langs))]))
-    n = F.col("_n").cast("long")
-    packed = [(F.coalesce(F.col(f"_s{i}"), F.lit(0).cast("long")) - n * F.lit(norm).cast("long"))
-              * F.lit(MAX_LANGUAGES).cast("long") - F.lit(i).cast("long")
-              for i, (_, norm) in enumerate(langs)]
-    best = F.greatest(*packed) if len(packed) > 1 else packed[0]
-    codes = F.array(*[F.lit(code) for code, _ in langs])
-    return sums.select(*key, F.element_at(
-        codes, (F.pmod(-best, F.lit(MAX_LANGUAGES)) + 1).cast("int")).alias("detected_lang"))
-
-
-def no_hit_language(model: LanguageModel) -> str | None:
-    """The code chosen for a text whose grams the model has never seen: every language
-    then scores ``-n * norm``, so the smallest ``norm`` wins (ties by code)."""
-    langs = sorted(model.language_list(), key=lambda x: (x[1], x[0]))
-    return langs[0][0] if langs else None
-
-
-def language_column(best: Column, text: Column, model: LanguageModel) -> Column:
-    """Final code: the best hit language, else the no-hit language for text holding a
-    letter, else 'unknown'."""
-    fallback = no_hit_language(model)
-    with_letter = F.when(has_letter(text), F.lit(fallback)) if fallback else F.lit(None)
-    return F.coalesce(best, with_letter, F.lit(UNKNOWN))
-
-
-def identify(texts: DataFrame, model: LanguageModel, key: Sequence[str],
-             text_col: str = "text", out_col: str = "detected_lang") -> DataFrame:
-    """Add ``out_col`` to every row of ``texts`` (one row per ``key``); rows without a
-    letter get 'unknown'."""
-    key = list(key)
-    best = best_languages(texts, model, key, text_col).withColumnRenamed(
-        "detected_lang", "_lang")
-    joined = texts.join(best, key, "left")
-    return joined.withColumn(out_col, language_column(F.col("_lang"), F.col(text_col), model)
-                             ).drop("_lang")
-
-
-def held_out_predictions(samples: DataFrame, max_grams_per_lang: int | None = 20_000
-                         ) -> DataFrame:
+    languages = [r[0] for r in usable.select(lang_col).distinct().orderBy(lang_col).collect()]
+    if not languages:
+        raise ValueError("no labelled text to learn from")
+    codes = F.array(*[F.lit(code) for code in languages])
+    labelled = _with_features(usable, text_col).select(
+        (F.array_position(codes, F.col(lang_col)) - 1).cast("double").alias("label"), "_features")
+    return LanguageModel(NaiveBayes(featuresCol="_features", smoothing=SMOOTHING).fit(labelled), languages)
+
+
+def identify(texts: DataFrame, model: LanguageModel, text_col: str = "text",
+             out_col: str = "detected_lang") -> DataFrame:
+    """Add ``out_col`` to every row of ``texts``; rows without a letter get 'unknown'."""
+    codes = F.array(*[F.lit(code) for code in model.languages])
+    bayes = model.bayes.copy({model.bayes.featuresCol: "_features", model.bayes.predictionCol: "_class",
+                              model.bayes.rawPredictionCol: "", model.bayes.probabilityCol: ""})
+    best = F.element_at(codes, F.col("_class").cast("int") + 1)
+    return (bayes.transform(_with_features(texts, text_col))
+            .withColumn(out_col, F.when(has_letter(F.col(text_col)), best).otherwise(F.lit(UNKNOWN)))
+            .drop("_features", "_class"))
+
+
+def gram_weights(samples: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``lang, gram, weight``: the log-likelihood of every gram of ``samples`` in each
+    language of the model."""
+    grams_seen = samples.where(has_letter(F.col(text_col))).select(
+        F.explode(grams(normalised_text(F.col(text_col)))).alias("gram")).distinct()
+    bayes = model.bayes.copy({model.bayes.featuresCol: "_features", model.bayes.rawPredictionCol: "_raw"})
+    scored = bayes.transform(_hashed(grams_seen.withColumn("_grams", F.array("gram"))))
+    prior = F.array(*[F.lit(float(x)) for x in model.bayes.pi.toArray()])
+    codes = F.array(*[F.lit(code) for code in model.languages])
+    return scored.select("gram", F.explode(F.arrays_zip(
+        codes.alias("lang"), vector_to_array("_raw").alias("raw"), prior.alias("prior"))).alias("_w")).select(
+        "_w.lang", "gram", (F.col("_w.raw") - F.col("_w.prior")).alias("weight"))
+
+
+def held_out_predictions(samples: DataFrame) -> DataFrame:
     """Fit on even ``sample_id`` rows and predict the odd ones holding a letter:
     ``sample_id, lang, predicted``."""
-    train = samples.where(F.col("sample_id") % 2 == 0)
+    model = fit(samples.where(F.col("sample_id") % 2 == 0))
     test = samples.where((F.col("sample_id") % 2 == 1) & has_letter(F.col("text")))
-    model = fit(train, max_grams_per_lang=max_grams_per_lang)
-    return identify(test, model, ["sample_id"], out_col="predicted").select(
-        "sample_id", "lang", "predicted")
+    return identify(test, model, out_col="predicted").select("sample_id", "lang", "predicted")
 
 
 def confusion(predictions: DataFrame) -> DataFrame:
@@ -212,12 +136,10 @@ def confusion(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("lang", "predicted").agg(F.count(F.lit(1)).alias("samples"))
 
 
-def held_out_accuracy(samples: DataFrame, max_grams_per_lang: int | None = 20_000
-                      ) -> DataFrame:
+def held_out_accuracy(samples: DataFrame) -> DataFrame:
     """Fit on even ``sample_id`` rows, test on odd ones holding a letter; per label:
     ``lang, samples, correct, accuracy``."""
-    predicted = held_out_predictions(samples, max_grams_per_lang)
-    per_lang = predicted.groupBy("lang").agg(
+    per_lang = held_out_predictions(samples).groupBy("lang").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count_if(F.col("predicted") == F.col("lang")).alias("correct"))
     return per_lang.withColumn("accuracy", F.col("correct") / F.col("samples"))

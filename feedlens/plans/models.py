@@ -34,8 +34,8 @@ def _table_version(spark: SparkSession, path: str) -> int:
 def fitted_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
     """Fit the language model on all labelled samples and save it under a run folder.
 
-    Saving cuts the lineage: every job that applies the model reads two small Parquet
-    tables instead of re-running the fit.  Within one application a model fitted on the
+    Saving cuts the lineage: every job that applies the model reads a small file
+    instead of re-running the fit.  Within one application a model fitted on the
     same sample table (same path, same modification time) is reused.
     """
     samples_path = table_path(data_dir, "lang_samples")
@@ -50,15 +50,9 @@ def fitted_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
 
 
 def language_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fitted model as ``lang, gram, weight, norm`` (integer micro-log units), one
-    row per language and gram it has seen."""
-    model = fitted_model(spark, data_dir)
-    weights = [c for c in model.grams.columns if c != "gram"]
-    long = (model.grams.unpivot(["gram"], weights, "_w", "weight")
-            .where(F.col("weight").isNotNull())
-            .withColumn("idx", F.expr("CAST(substring(_w, 2) AS INT)")))
-    return long.join(F.broadcast(model.languages), "idx").select(
-        "lang", "gram", "weight", "norm")
+    """The fitted model as ``lang, gram, weight``: the log-likelihood of every gram of
+    the samples in each language."""
+    return language.gram_weights(read_table(spark, data_dir, "lang_samples"), fitted_model(spark, data_dir))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,17 +65,9 @@ def _texts(spark: SparkSession, data_dir: str, fields=("title", "text")) -> Data
 
 
 def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with its assembled text and detected language.
-
-    The messages are parsed once into a persisted copy (see ``enrich.prepare``) that
-    both the gram branch and the join back read.
-    """
-    model = fitted_model(spark, data_dir)
-    keyed = enrich.prepare(events.parsed_messages(_messages(spark, data_dir)))
-    best = language.best_languages(keyed, model, KEY, text_col=enrich.TEXT)
-    tagged = keyed.join(best, KEY, "left")
-    return tagged.withColumn("detected_lang", language.language_column(
-        F.col("detected_lang"), F.col(enrich.TEXT), model))
+    """Every message with its assembled text and detected language."""
+    parsed = events.parsed_messages(read_table(spark, data_dir, "article_messages"))
+    return enrich.tag_language(parsed, fitted_model(spark, data_dir))
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ and the laws every enriched row obeys."""
 from __future__ import annotations
 
 import math
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,7 +74,7 @@ def test_language_unknown_only_without_letters(spark):
              "the grid operator", "réseau énergie"]
     df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
     got = [r["detected_lang"] for r in
-           language.identify(df, model, ["id"]).orderBy("id").collect()]
+           language.identify(df, model).orderBy("id").collect()]
     assert got[:4] == ["unknown"] * 4
     assert got[5] == got[6] == "en"
     codes = {r["lang"] for r in samples.select("lang").distinct().collect()}
@@ -85,8 +86,8 @@ def test_enrichment_laws_and_determinism(spark):
         spark.read.parquet(sf_dir("odd") + "/article_messages.parquet"))
     model = models.fitted_model(spark, sf_dir("odd"))
     lexicon = spark.read.parquet(sf_dir("odd") + "/sentiment_lexicon.parquet")
-    first = enrich.enrich(parsed, model, lexicon, partitions=3)
-    second = enrich.enrich(parsed.repartition(7), model, lexicon, partitions=11)
+    first = enrich.enrich(parsed, model, lexicon)
+    second = enrich.enrich(parsed.repartition(7), model, lexicon)
     assert first.count() == parsed.count()
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     violations = first.where(
@@ -131,3 +132,16 @@ def test_confusion_agrees_with_accuracy(spark):
         per_lang[r["lang"]] = (total + r["samples"],
                                right + (r["samples"] if r["predicted"] == r["lang"] else 0))
     assert per_lang == acc
+
+
+def test_language_id_sees_messages_added_between_runs(spark, tmp_path):
+    source, tables = sf_dir("sf0.001"), str(tmp_path)
+    spark.read.parquet(f"{source}/lang_samples.parquet").write.parquet(f"{tables}/lang_samples.parquet")
+    log = spark.read.parquet(f"{source}/article_messages.parquet")
+    log.where("partition = 0").write.parquet(f"{tables}/article_messages.parquet")
+    before = models.language_id(spark, tables).count()
+    # Another program adds files: this session is not told about them.
+    log.where("partition > 0").write.parquet(f"{tables}/more")
+    for file in (tmp_path / "more").glob("part-*.parquet"):
+        shutil.copy(file, tmp_path / "article_messages.parquet")
+    assert before < models.language_id(spark, tables).count() == log.count()
