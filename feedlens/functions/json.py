@@ -16,17 +16,28 @@ def decode_utf8(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def parse_strict(text: Column) -> Column:
+    """The one JSON value that ``text`` holds, as a variant; NULL if it isn't exactly one.
+
+    Spark's parsers stop behind the first value and ignore what follows.  As the first of
+    two array elements a value has to end where the text does: more text, a second value,
+    single quotes and NaN all fail.
+    """
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]"))), "$", "array<variant>")
+    return F.when(F.size(both) == 2, F.get(both, F.lit(0)))
+
+
 def parse_payload(json_str: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
     """Parse a payload against string fields read by exact, case-sensitive key.
 
     A missing key or JSON null gives NULL, a string is kept as is, any other JSON value
-    gives its JSON text.  NULL, empty, unparseable and non-object payloads give a struct
-    whose fields are all NULL; the row itself is always kept.  Declaring only the
+    gives its JSON text.  NULL, empty, unparseable and non-object payloads give fields that
+    are all NULL; the row itself is always kept.  Declaring only the
     ``fields`` a job needs keeps the parser from materialising the others.
     """
     schema = (EVENT_PAYLOAD if tuple(fields) == EVENT_FIELDS
               else T.StructType([T.StructField(n, T.StringType()) for n in fields]))
-    return F.from_json(json_str, schema)
+    return F.when(parse_strict(json_str).isNotNull(), F.from_json(json_str, schema))
 
 
 def encode_json_utf8(*cols: str) -> Column:

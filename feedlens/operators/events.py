@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import decode_utf8, parse_payload
+from feedlens.functions.json import decode_utf8, parse_payload, parse_strict
 from feedlens.functions.text import assemble_text, is_blank
 from feedlens.functions.time import parse_feed_time
 from feedlens.schemas import EVENT_FIELDS, MESSAGE_KEY
@@ -141,7 +141,7 @@ def validate_messages(messages: DataFrame, keep_envelope: bool = False) -> DataF
     raw = messages.select(*KEY, *envelope, F.col("timestamp").alias("event_time"),
                           text.alias("json_str"),
                           F.col("value").cast("string").alias("_raw"))
-    variant = F.try_parse_json(F.col("json_str"))
+    variant = parse_strict(F.col("json_str"))
     typed = raw.select("*", variant.alias("_v"))
 
     def field(name):

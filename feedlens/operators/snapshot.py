@@ -3,10 +3,10 @@
 The table lives under one root folder as numbered versions (``v=00000001`` ...).  A
 merge reads the newest complete version, folds in the new messages and writes the next
 version; readers always see a complete version.  Beside the rows, each version stores
-an offset ledger: the highest offset merged per log partition.  Messages at or below
-the ledger are skipped, so merging the same messages again leaves the table unchanged,
-and a retried merge that wrote the same version number rewrites identical content.
-The log delivers each partition in offset order, which is what the ledger relies on.
+an offset ledger: the ranges of offsets merged per log partition.  Messages inside them
+are skipped, so merging the same messages again leaves the table unchanged, and messages
+may arrive in any order and in overlapping pieces: backfills and replays lose nothing.
+A retried merge that wrote the same version number rewrites identical content.
 The ledger is written after the rows, so a version counts only once both are complete.
 
 Rows: ``article_id, title, source, source_country, published_at, first_time,
@@ -16,13 +16,15 @@ last_time, versions`` plus the position of the latest message
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.sources.sizing import broadcast_if_small
 from feedlens.sources.versions import latest_version, version_path, write_version
 
 LATEST_FIELDS = ("title", "source", "source_country", "published_at")
+#: Offsets of a log partition that the ledger looks at together.
+CHUNK_OFFSETS = 1_000_000
 SNAPSHOT_COLUMNS = ("article_id", *LATEST_FIELDS, "first_time", "last_time", "versions")
 
 
@@ -60,20 +62,38 @@ def combine(old: DataFrame, new: DataFrame) -> DataFrame:
     return _flatten(folded)
 
 
-def unmerged(parsed: DataFrame, ledger: DataFrame | None) -> DataFrame:
-    """Messages above the ledger's offset for their log partition.
+def merged_ranges(rows: DataFrame) -> DataFrame:
+    """``topic, partition, chunk, low, high``: the unbroken runs of offsets in ``rows``.
 
-    The ledger has one row per log partition, so its size follows the topic's partition
-    count, not the data; it is broadcast after a size check.
+    Offsets are looked at in chunks, so a long log partition is no single group.
     """
-    if ledger is None:
-        return parsed
-    seen = broadcast_if_small(ledger.select(F.col("topic").alias("_lt"),
-                                            F.col("partition").alias("_lp"), "max_offset"))
-    joined = parsed.join(seen, (F.col("topic") == F.col("_lt"))
-                         & (F.col("partition") == F.col("_lp")), "left")
-    return (joined.where(F.col("max_offset").isNull() | (F.col("offset") > F.col("max_offset")))
-            .drop("_lt", "_lp", "max_offset"))
+    offsets = rows.select("topic", "partition", F.expr(f"offset div {CHUNK_OFFSETS}").alias("chunk"),
+                          "offset").distinct()
+    order = Window.partitionBy("topic", "partition", "chunk").orderBy("offset")
+    return (offsets.withColumn("run", F.col("offset") - F.row_number().over(order))
+            .groupBy("topic", "partition", "chunk", "run")
+            .agg(F.min("offset").alias("low"), F.max("offset").alias("high")).drop("run"))
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Put ranges of a chunk that follow each other without a gap together."""
+    order = Window.partitionBy("topic", "partition", "chunk").orderBy("low")
+    starts = F.coalesce((F.col("low") > F.lag("high").over(order) + 1).cast("int"), F.lit(0))
+    return (ranges.withColumn("new", starts).withColumn("run", F.sum("new").over(order))
+            .groupBy("topic", "partition", "chunk", "run")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("run"))
+
+
+def unmerged(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Messages whose offset lies in none of the ledger's ranges.
+
+    A log read in order has one range per chunk, so the ledger is usually small enough
+    to be broadcast; its size is checked.
+    """
+    seen = broadcast_if_small(ledger.withColumnsRenamed({"topic": "_lt", "partition": "_lp"}))
+    return parsed.join(seen, (F.col("topic") == F.col("_lt")) & (F.col("partition") == F.col("_lp"))
+                       & (F.expr(f"offset div {CHUNK_OFFSETS}") == F.col("chunk"))
+                       & F.col("offset").between(F.col("low"), F.col("high")), "left_anti")
 
 
 def merge(spark: SparkSession, root: str, parsed: DataFrame,
@@ -97,11 +117,9 @@ def merge(spark: SparkSession, root: str, parsed: DataFrame,
     target = version if version is not None else (current or 0) + 1
     folded = fold_messages(new_rows)
     rows = folded if old_rows is None else combine(old_rows, folded)
-    batch_ledger = new_rows.groupBy("topic", "partition").agg(
-        F.max("offset").alias("max_offset"))
+    batch_ledger = merged_ranges(new_rows)
     if ledger is not None:
-        batch_ledger = (ledger.unionByName(batch_ledger).groupBy("topic", "partition")
-                        .agg(F.max("max_offset").alias("max_offset")))
+        batch_ledger = joined_ranges(ledger.unionByName(batch_ledger))
     write_version(rows, root, "rows", target)
     write_version(batch_ledger, root, "ledger", target)
     return target

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from feedlens.operators import events, log_audit
+from feedlens.operators import events, ingest, log_audit
 from feedlens.plans import event_log
 from feedlens.schemas import ENVELOPE
 
@@ -148,3 +148,32 @@ def test_invalid_utf8_is_not_json_and_decodes_with_replacement(spark):
     df = spark.createDataFrame(rows, ENVELOPE)
     assert events.validate_messages(df).first()["reason"] == "not_json"
     assert events.decode_envelope(df).first()["json_str"] == '{"article_id": "��"}'
+
+
+def test_snapshot_takes_messages_in_any_order_and_in_overlapping_pieces(spark, tmp_path):
+    from feedlens.operators import snapshot
+    parsed = events.parsed_messages(spark.read.parquet(sf_dir("sf0.001") + "/article_messages.parquet"))
+    root = str(tmp_path / "snapshot")
+    for piece in ("offset >= 40", "offset BETWEEN 10 AND 50", "offset % 2 = 0", "true", "offset < 5"):
+        snapshot.merge(spark, root, parsed.where(piece))
+    got = snapshot.read_snapshot(spark, root)
+    whole = snapshot.fold_messages(parsed).select(*snapshot.SNAPSHOT_COLUMNS)
+    assert got.exceptAll(whole).count() == 0 and whole.exceptAll(got).count() == 0
+
+
+def test_broken_payloads_are_rejected_alike_everywhere(spark):
+    # Made-up payloads: all but the last two are not exactly one JSON object.
+    bad = ['{"article_id":"u"} trailing', '{"article_id":"u"}{"article_id":"v"}', "{'article_id':'u'}",
+           '{"article_id":NaN}', '{"article_id":"u"', '],{"article_id":"u"}', '{"article_id":"u"},1', "[1]"]
+    rows = [("articles", 0, k, text.encode()) for k, text in enumerate([*bad, '{"article_id":"u"}', ' {"article_id":"u"} '])]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary").withColumn(
+        "timestamp", F.lit("2026-03-02").cast("timestamp"))
+    parsed = {r["offset"]: r["article_id"] for r in events.parsed_messages(log).collect()}
+    valid = {r["offset"]: r["reason"] for r in events.validate_messages(log).collect()}
+    assert [parsed[k] for k in range(10)] == [None] * 8 + ["u"] * 2
+    assert [valid[k] for k in range(10)] == ["not_json"] * 7 + ["not_object"] + [None] * 2
+    polls = spark.createDataFrame(
+        [(k, 200, '{"articles":[]}' + rest) for k, rest in enumerate(["", " ", "x", "{}", ",1"])],
+        "poll_id long, status int, body string").withColumn("fetched_at", F.current_timestamp())
+    classes = {r["poll_id"]: r["response_class"] for r in ingest.classify_responses(polls).collect()}
+    assert [classes[k] for k in range(5)] == ["empty"] * 2 + ["malformed"] * 3
