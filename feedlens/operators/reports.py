@@ -124,9 +124,10 @@ def english_sentiment_daily(enriched: DataFrame) -> DataFrame:
     """Daily sentiment of scored rows, kept apart from unscored rows labelled neutral.
 
     The mean is summed in integer micro-units (scores carry four decimals), so it is the
-    same whatever order the rows are added in.
+    same whatever order the rows are added in.  NaN is no score.
     """
-    scored = F.col("sentiment_score").isNotNull()
+    score = F.when(~F.isnan("sentiment_score"), F.col("sentiment_score"))
+    scored = score.isNotNull()
 
     def scored_with(label: str):
         return F.count_if(scored & (F.col("sentiment") == F.lit(label)))
@@ -137,7 +138,7 @@ def english_sentiment_daily(enriched: DataFrame) -> DataFrame:
                  scored_with("positive").alias("positive"),
                  scored_with("negative").alias("negative"),
                  scored_with("neutral").alias("neutral"),
-                 F.sum(F.round(F.col("sentiment_score") * F.lit(1_000_000)).cast("long"))
+                 F.sum(F.round(score * F.lit(1_000_000)).cast("long"))
                  .alias("_micro"))
             .withColumn("mean_score", F.when(
                 F.col("scored") > 0, F.col("_micro") / (F.col("scored") * F.lit(1_000_000.0))))

@@ -30,6 +30,13 @@ def _execute(spark: SparkSession, url: str, sql: str, params=(), props=None) ->
         conn.close()
 
 
+def name_forms(table: str) -> list[tuple[str | None, str]]:
+    """Schema (None if not given) and name of ``table`` as a database may have stored
+    them: as written, in upper case and in lower case."""
+    *_, schema, name = [None, *table.replace('"', "").split(".")]
+    return [(schema, name), (schema and schema.upper(), name.upper()), (schema and schema.lower(), name.lower())]
+
+
 def table_exists(spark: SparkSession, url: str, table: str, props=None) -> bool:
     jvm = spark.sparkContext._jvm
     jprops = jvm.java.util.Properties()
@@ -38,8 +45,8 @@ def table_exists(spark: SparkSession, url: str, table: str, props=None) -> bool:
     conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
     try:
         meta = conn.getMetaData()
-        for name in (table, table.upper(), table.lower()):
-            rs = meta.getTables(None, None, name, None)
+        for schema, name in name_forms(table):
+            rs = meta.getTables(None, schema, name, None)
             found = rs.next()
             rs.close()
             if found:
@@ -50,15 +57,17 @@ def table_exists(spark: SparkSession, url: str, table: str, props=None) -> bool:
 
 
 def append_batch(batch: DataFrame, batch_id: int, url: str, table: str,
-                 props: dict[str, str] | None = None, partitions: int | None = None) -> None:
-    """Store one micro-batch in ``table``, replacing rows of an earlier attempt."""
+                 props: dict[str, str] | None = None, connections: int = 8) -> None:
+    """Store one micro-batch in ``table``, replacing rows of an earlier attempt.
+
+    At most ``connections`` tasks write at once.
+    """
     spark = batch.sparkSession
     rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if partitions:
-        rows = rows.coalesce(partitions)
     if table_exists(spark, url, table, props):
         _execute(spark, url, f"DELETE FROM {table} WHERE {{q}}batch_id{{q}} = ?", [batch_id], props)
-    writer = rows.write.format("jdbc").option("url", url).option("dbtable", table)
+    writer = rows.write.format("jdbc").option("url", url).option("dbtable", table).option(
+        "numPartitions", str(connections))
     for k, v in (props or {}).items():
         writer = writer.option(k, v)
     writer.mode("append").save()
