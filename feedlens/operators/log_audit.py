@@ -118,7 +118,7 @@ def topic_term_hourly(parsed: DataFrame, terms: Sequence[str] = DEFAULT_TOPIC_TE
     """Messages per UTC hour mentioning each topic term in their title or text.
 
     Title and text are lower-cased once in their own projection; each term is then a
-    regex test on those columns, and the matched terms are exploded and counted.
+    regex test on those columns, and the terms found are counted.
     """
     lowered = parsed.select(hour_utc(F.col("event_time")).alias("hour_start"),
                             F.lower("title").alias("_t"), F.lower("text").alias("_x"))
@@ -128,10 +128,10 @@ def topic_term_hourly(parsed: DataFrame, terms: Sequence[str] = DEFAULT_TOPIC_TE
         found = (F.coalesce(F.col("_t").rlike(pattern), F.lit(False))
                  | F.coalesce(F.col("_x").rlike(pattern), F.lit(False)))
         hits.append(F.when(found, F.lit(term)))
-    matched = lowered.select("hour_start",
-                             F.filter(F.array(*hits), lambda x: x.isNotNull()).alias("_terms"))
-    return (matched.where(F.size("_terms") > 0)
-            .select("hour_start", F.explode("_terms").alias("term"))
+    # The filter stays behind the explode: on the array it would move below the parse and
+    # read every payload again for each term.
+    return (lowered.select("hour_start", F.explode(F.array(*hits)).alias("term"))
+            .where(F.col("term").isNotNull())
             .groupBy("hour_start", "term").agg(F.count(F.lit(1)).alias("messages")))
 
 
@@ -153,13 +153,14 @@ def heavy_hitter_sources(parsed: DataFrame, support: float = 0.01) -> DataFrame:
 
     Counts come from a two-step hash aggregate: each task folds its rows into one
     counter per source before the shuffle, so the cost is that of a sketch while the
-    counts stay exact.  The total is summed on the small per-source table.
+    counts stay exact.  Their total is one row, which every task receives.
     """
-    counts = (parsed.where(F.col("source").isNotNull())
-              .groupBy("source").agg(F.count(F.lit(1)).alias("count_est")))
-    total = F.sum("count_est").over(Window.partitionBy())
-    return (counts.withColumn("_n", total)
-            .where(F.col("count_est") >= F.lit(support) * F.col("_n"))
+    # Messages without a source count as 0 and go here: a filter on the source itself
+    # would move below the parse and read every payload again.
+    counts = (parsed.groupBy("source").agg(F.count("source").alias("count_est"))
+              .where(F.col("count_est") > 0))
+    total = counts.agg(F.sum("count_est").alias("_n"))
+    return (counts.join(F.broadcast(total), F.col("count_est") >= F.lit(support) * F.col("_n"))
             .select("source", "count_est"))
 
 

@@ -7,7 +7,7 @@ import contextlib
 import io
 
 from feedlens.operators import enrich, events, ingest, reports
-from feedlens.plans import models
+from feedlens.plans import event_log, models
 
 from conftest import sf_dir
 
@@ -36,6 +36,13 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<source:string>" in plan
 
 
+def test_message_reports_do_not_parse_payloads_again_in_filters(spark):
+    for job in (event_log.topic_term_hourly, event_log.approx_top_sources):
+        filters = [line for line in _plan(job(spark, sf_dir("sf0.01"))).splitlines()
+                   if line.startswith("Condition")]
+        assert filters and not any("json" in line.lower() for line in filters)
+
+
 def test_reports_do_not_depend_on_partitioning(spark):
     enriched = spark.read.parquet(sf_dir("odd") + "/articles_enriched.parquet")
     shuffled = enriched.repartition(13, "title")
