@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.labels import sentiment_label
 from feedlens.functions.text import normalise_title
-from feedlens.functions.time import day_utc, hour_utc, minute_utc
+from feedlens.functions.time import day_utc, hour_utc, minute_utc, seconds_between
 from feedlens.schemas import SENTIMENT_LABELS
 
 
@@ -178,6 +178,25 @@ def syndicated_titles(enriched: DataFrame, min_sources: int = 2) -> DataFrame:
             .where(F.col("sources") >= min_sources))
 
 
+def syndication_first_source(enriched: DataFrame) -> DataFrame:
+    """For every headline of several named sources, who carried it first, and by how many
+    seconds each other source followed.
+
+    A source's time is its earliest one; at equal times the lower name is first.  Rows
+    without a time or a named source are left out.
+    """
+    carried = (enriched.where((F.col("source") != F.lit("unknown")) & F.col("event_time").isNotNull())
+               .select(normalise_title(F.col("title")).alias("title_norm"), "source", "event_time")
+               .where(~F.col("title_norm").isin("", "untitled"))
+               .groupBy("title_norm", "source").agg(F.min("event_time").alias("source_time")))
+    first = (carried.groupBy("title_norm").agg(F.min(F.struct("source_time", "source")).alias("_first"))
+             .select("title_norm", F.col("_first.source").alias("first_source"),
+                     F.col("_first.source_time").alias("first_time")))
+    return (carried.join(first, "title_norm").where(F.col("source") != F.col("first_source"))
+            .select("title_norm", "source", "first_source", "first_time", "source_time",
+                    seconds_between(F.col("source_time"), F.col("first_time")).alias("lag_s")))
+
+
 def approx_distinct_sources_daily(enriched: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: exact row count and a HyperLogLog++ estimate of distinct sources.
 

@@ -199,6 +199,31 @@ GROUP BY 1 HAVING count(DISTINCT CASE WHEN source <> 'unknown' THEN source END)
 """
 
 
+def syndication_first_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source carried each shared headline first, and the lag of the others."""
+    return reports.syndication_first_source(_enriched(spark, data_dir))
+
+
+SYNDICATION_FIRST_SOURCE_SQL = r"""
+WITH t AS (
+  SELECT lower(trim(regexp_replace(title,
+           '[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+           ' ', 'g'))) AS title_norm, source, event_time
+  FROM articles_enriched WHERE title IS NOT NULL
+), carried AS (
+  SELECT title_norm, source, min(event_time) AS source_time
+  FROM t WHERE title_norm NOT IN ('', 'untitled') AND source <> 'unknown' AND event_time IS NOT NULL
+  GROUP BY 1, 2
+), ranked AS (
+  SELECT *, first_value(source) OVER w AS first_source, first_value(source_time) OVER w AS first_time
+  FROM carried WINDOW w AS (PARTITION BY title_norm ORDER BY source_time, source)
+)
+SELECT title_norm, source, first_source, first_time, source_time,
+       (epoch_us(source_time) - epoch_us(first_time)) / 1e6 AS lag_s
+FROM ranked WHERE source <> first_source
+"""
+
+
 def approx_distinct_sources_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the row count and an estimate of distinct publishing sources."""
     return reports.approx_distinct_sources_daily(_enriched(spark, data_dir))

@@ -28,6 +28,7 @@ CASES = [
     (dashboard.unknown_language_rate_daily, dashboard.UNKNOWN_LANGUAGE_RATE_DAILY_SQL),
     (dashboard.enriched_duplicate_rows, dashboard.ENRICHED_DUPLICATE_ROWS_SQL),
     (dashboard.syndicated_titles, dashboard.SYNDICATED_TITLES_SQL),
+    (dashboard.syndication_first_source, dashboard.SYNDICATION_FIRST_SOURCE_SQL),
     (dashboard.sentiment_label, dashboard.SENTIMENT_LABEL_SQL),
 ]
 
