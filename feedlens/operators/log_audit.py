@@ -135,6 +135,24 @@ def topic_term_hourly(parsed: DataFrame, terms: Sequence[str] = DEFAULT_TOPIC_TE
             .groupBy("hour_start", "term").agg(F.count(F.lit(1)).alias("messages")))
 
 
+def trending_terms_hourly(parsed: DataFrame, span: int = 24, factor: float = 2.0,
+                          terms: Sequence[str] = DEFAULT_TOPIC_TERMS) -> DataFrame:
+    """Hours that mention a topic term more than ``factor`` times its trailing mean.
+
+    The mean covers the ``span`` hours before, silent ones included.  Hours with less than
+    that behind them in the log are not judged.  Only the hourly counts, one row per hour
+    and term, are ordered by time.
+    """
+    seconds = F.unix_seconds("hour_start")
+    before = Window.partitionBy("term").orderBy(seconds).rangeBetween(-span * HOUR, -1)
+    hourly = topic_term_hourly(parsed, terms).withColumn(
+        "trailing_mean", F.coalesce(F.sum("messages").over(before), F.lit(0)) / F.lit(float(span)))
+    start = parsed.agg(F.unix_seconds(hour_utc(F.min("event_time"))).alias("_start"))
+    return (hourly.join(F.broadcast(start), seconds >= F.col("_start") + span * HOUR)
+            .where(F.col("messages") > F.lit(float(factor)) * F.col("trailing_mean"))
+            .select("hour_start", "term", "messages", "trailing_mean"))
+
+
 def approx_distinct_articles_hourly(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC hour: exact message count and a HyperLogLog++ estimate of distinct articles.
 

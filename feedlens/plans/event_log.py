@@ -308,6 +308,24 @@ SELECT hour_start, term, count(*) AS messages FROM terms GROUP BY 1, 2
 """
 
 
+def trending_terms_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a topic term is mentioned far more often than in the day before."""
+    return log_audit.trending_terms_hourly(_parsed(spark, data_dir, ("title", "text")))
+
+
+TRENDING_TERMS_HOURLY_SQL = f"""
+WITH hourly AS ({TOPIC_TERM_HOURLY_SQL}), judged AS (
+  SELECT h.hour_start, h.term, h.messages, (
+           SELECT coalesce(sum(b.messages), 0) / 24.0 FROM hourly b
+           WHERE b.term = h.term AND b.hour_start < h.hour_start
+             AND b.hour_start >= h.hour_start - INTERVAL 24 HOUR)::DOUBLE AS trailing_mean
+  FROM hourly h
+  WHERE h.hour_start >= (SELECT date_trunc('hour', min("timestamp")) FROM article_messages) + INTERVAL 24 HOUR
+)
+SELECT * FROM judged WHERE messages > 2 * trailing_mean
+"""
+
+
 def approx_distinct_articles_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per hour and an estimate of distinct articles among them."""
     return log_audit.approx_distinct_articles_hourly(_parsed(spark, data_dir, ("article_id",)))

@@ -27,6 +27,7 @@ CASES = [
     (event_log.message_quality_hourly, event_log.MESSAGE_QUALITY_HOURLY_SQL),
     (event_log.keyword_volume_hourly, event_log.KEYWORD_VOLUME_HOURLY_SQL),
     (event_log.topic_term_hourly, event_log.TOPIC_TERM_HOURLY_SQL),
+    (event_log.trending_terms_hourly, event_log.TRENDING_TERMS_HOURLY_SQL),
     (event_log.approx_top_sources, event_log.APPROX_TOP_SOURCES_SQL),
     (event_log.article_snapshot_merge, event_log.ARTICLE_SNAPSHOT_MERGE_SQL),
 ]
