@@ -7,9 +7,11 @@ template ("posted by <*> on <*>").  Templates that recur across many documents a
 boilerplate, and all their lines are dropped.
 
 Copies of a document repeat its lines without making them boilerplate.  Recurrence is
-therefore counted in families of documents, not in documents: a family shares the least
-hash of its long words, which copies and near copies have in common.  Removing copies is
-left to the near-duplicate join, so that no text is lost here.
+therefore counted in families of documents, not in documents: a family shares the long
+word of least hash, which copies and near copies have in common.  Where that word stands
+in the counted line itself, the word of the next hash takes its place, or else the line
+would make a family of all documents that hold it.  Removing copies is left to the
+near-duplicate join, so that no text is lost here.
 
 Everything runs as DataFrame expressions and aggregations.
 """
@@ -49,13 +51,17 @@ def recurring_lines(texts: DataFrame, least_families: int = LEAST_FAMILIES) -> D
 
     ``texts`` has ``id``, ``print`` (a hash of the text) and ``text``.
     """
-    # The family is computed in a step of its own: beside the explode it would be
-    # evaluated, and the text copied, for every line.
-    lines = texts.select("id", "print", "text", F.expr(
-        "coalesce(array_min(transform(filter(split(text, '[ \\\\n]'), "
-        f"w -> length(w) >= {LONG_WORD}), w -> xxhash64(w))), print)").alias("family")).select(
-        "id", "print", "family", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
-        r"line rlike '[^ \\t\\r]'")
+    # The words are hashed in a step of its own: beside the explode they would be hashed,
+    # and the text copied, for every line.
+    hashed = texts.select("id", "print", "text", F.expr(
+        "transform(filter(split(replace(text, '\n', ' '), ' '), "
+        f"w -> length(w) >= {LONG_WORD}), w -> struct(xxhash64(w) AS hash, w AS word))").alias("long"))
+    marked = hashed.select("id", "print", "text", "long", F.array_min("long").alias("first")).select(
+        "id", "print", "text", "first", F.expr("array_min(filter(long, w -> w.hash > first.hash))").alias("second"))
+    lines = marked.select("id", "print", "first", "second",
+                          F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
+        r"line rlike '[^ \\t\\r]'").select("id", "print", "line_no", "line", F.expr(
+            "coalesce(if(contains(line, first.word), second.hash, NULL), first.hash, print)").alias("family"))
     parsed = lines.select("id", "print", "family", "line_no", F.expr(_MASKED).alias("tokens"))
     leaf = F.expr(f"xxhash64(size(tokens), slice(tokens, 1, {DEPTH}))")
     leaves = _families(parsed.select("family", leaf.alias("leaf")), ["leaf"], str(least_families))
