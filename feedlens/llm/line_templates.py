@@ -9,7 +9,7 @@ boilerplate, and all their lines are dropped.
 Copies of a document repeat its lines without making them boilerplate.  Recurrence is
 therefore counted in families of documents, not in documents: a family shares the long
 word of least hash, which copies and near copies have in common.  Where that word stands
-in the counted line itself, the word of the next hash takes its place, or else the line
+in the counted line itself, the next word outside it takes its place, or else the line
 would make a family of all documents that hold it.  Removing copies is left to the
 near-duplicate join, so that no text is lost here.
 
@@ -32,6 +32,8 @@ LEAST_FAMILIES = 5
 LEAST_CONSTANT = 0.7
 #: Length from which a word counts for the family of its document.
 LONG_WORD = 9
+#: Long words, those of least hash, that a document keeps to name its family.
+MARKS = 3
 
 _TOKENS = r"split(lower(trim(BOTH ' \t\r' FROM line)), '[ \\t\\r]+')"
 _MASKED = f"transform({_TOKENS}, t -> if(t rlike '[0-9]', '<*>', t))"
@@ -56,12 +58,15 @@ def recurring_lines(texts: DataFrame, least_families: int = LEAST_FAMILIES) -> D
     hashed = texts.select("id", "print", "text", F.expr(
         "transform(filter(split(replace(text, '\n', ' '), ' '), "
         f"w -> length(w) >= {LONG_WORD}), w -> struct(xxhash64(w) AS hash, w AS word))").alias("long"))
-    marked = hashed.select("id", "print", "text", "long", F.array_min("long").alias("first")).select(
-        "id", "print", "text", "first", F.expr("array_min(filter(long, w -> w.hash > first.hash))").alias("second"))
-    lines = marked.select("id", "print", "first", "second",
+    marked = hashed.withColumn("mark0", F.array_min("long"))
+    for k in range(1, MARKS):
+        marked = marked.withColumn(f"mark{k}", F.expr(f"array_min(filter(long, w -> w.hash > mark{k - 1}.hash))"))
+    marks = F.array(*(f"mark{k}" for k in range(MARKS)))
+    outside = "get(filter(marks, w -> NOT contains(line, w.word)), 0).hash"
+    lines = marked.select("id", "print", marks.alias("marks"),
                           F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
         r"line rlike '[^ \\t\\r]'").select("id", "print", "line_no", "line", F.expr(
-            "coalesce(if(contains(line, first.word), second.hash, NULL), first.hash, print)").alias("family"))
+            f"coalesce({outside}, marks[0].hash, print)").alias("family"))
     parsed = lines.select("id", "print", "family", "line_no", F.expr(_MASKED).alias("tokens"))
     leaf = F.expr(f"xxhash64(size(tokens), slice(tokens, 1, {DEPTH}))")
     leaves = _families(parsed.select("family", leaf.alias("leaf")), ["leaf"], str(least_families))
