@@ -36,7 +36,7 @@ LONG_WORD = 9
 MARKS = 3
 
 _TOKENS = r"split(lower(trim(BOTH ' \t\r' FROM line)), '[ \\t\\r]+')"
-_MASKED = f"transform({_TOKENS}, t -> if(t rlike '[0-9]', '<*>', t))"
+_MASKED = "transform({tokens}, t -> if(t rlike '[0-9]', '<*>', t))"
 #: Enough families, and not just a large group of near copies with its few strays.
 _RECURS = "families >= {least} AND 3 * (families - 1) > largest"
 
@@ -67,11 +67,13 @@ def recurring_lines(texts: DataFrame, least_families: int = LEAST_FAMILIES) -> D
                           F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
         r"line rlike '[^ \\t\\r]'").select("id", "print", "line_no", "line", F.expr(
             f"coalesce({outside}, marks[0].hash, print)").alias("family"))
-    parsed = lines.select("id", "print", "family", "line_no", F.expr(_MASKED).alias("tokens"))
-    leaf = F.expr(f"xxhash64(size(tokens), slice(tokens, 1, {DEPTH}))")
-    leaves = _families(parsed.select("family", leaf.alias("leaf")), ["leaf"], str(least_families))
-    likely = stored(parsed.withColumn("leaf", leaf)
-                    .join(broadcast_if_small(stored(leaves, "leaves")), "leaf")
+    # The leaf needs the leading tokens only; the others are looked at in likely lines.
+    leading = _MASKED.format(tokens=f"slice(tokens, 1, {DEPTH})")
+    parsed = lines.withColumn("tokens", F.expr(_TOKENS)).withColumn(
+        "leaf", F.expr(f"xxhash64(size(tokens), {leading})")).drop("tokens")
+    leaves = _families(parsed.select("family", "leaf"), ["leaf"], str(least_families))
+    likely = stored(parsed.join(broadcast_if_small(stored(leaves, "leaves")), "leaf")
+                    .withColumn("tokens", F.expr(_MASKED.format(tokens=_TOKENS)))
                     .withColumn("line", F.xxhash64("tokens")), "likely-lines")
 
     # Positions of a leaf where a token recurs are constant, the others variable fields.
