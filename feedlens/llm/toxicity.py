@@ -5,6 +5,10 @@ sentence gets a probability from a logistic model of its words and word beginnin
 a document is toxic with the noisy-or of its sentences: ``1 - prod(1 - p)``.  Training
 follows the gradient of the document labels through the noisy-or, so the model learns
 which sentences were to blame and can point at them.
+
+A long document is no more likely to be toxic than a short one, so a sentence starts from
+lower odds the more sentences its document has.  However many harmless sentences a text
+holds, together they add no more than a single one would.
 """
 
 from __future__ import annotations
@@ -20,16 +24,18 @@ from pyspark.sql import functions as F
 from feedlens.llm.words import WHITE, hash_words, steps, text_bytes
 from feedlens.sources.sizing import broadcast_if_small
 
-#: Bound of the training sample: labelled documents, and characters of one of them.
+#: Labelled documents in the training sample.  Those beyond so many characters are taken
+#: in, shortest first, while the sample has no more than ``SAMPLE_CHARS``.
 TRAINING_DOCUMENTS = 8_000
-TRAINING_CHARS = 50_000
+LONG_CHARS = 50_000
+SAMPLE_CHARS = 64_000_000
 #: Hashed features, and standard deviations by which the share of toxic documents among
 #: those with a feature has to depart from the overall share for the feature to count.
 FEATURES = 1 << 20
 LEAST_DEVIATION = 3.0
 PREFIXES = (4, 5, 6)
 ROUNDS = 150
-#: Log-odds of a sentence before training: most sentences are harmless.
+#: Log-odds, before training, of the only sentence of a document: most are harmless.
 START_BIAS = -5.0
 
 #: Bytes that end a word, and those that end a sentence.
@@ -40,7 +46,7 @@ SENTENCE_ENDS[np.frombuffer(b".!?\n", np.uint8)] = True
 
 
 class Model(NamedTuple):
-    """Weight of each hashed feature and the bias of a sentence."""
+    """Weight of each hashed feature and the bias of a document's only sentence."""
 
     weights: np.ndarray
     bias: float
@@ -74,6 +80,11 @@ def sentences(text: pa.Array) -> Sentences:
                      np.concatenate(owners), words.rows[first], words.starts[first])
 
 
+def _length_odds(rows: np.ndarray) -> np.ndarray:
+    """Logarithm of the number of sentences in the document of each sentence."""
+    return np.log(np.bincount(rows))[rows] if len(rows) else np.zeros(0)
+
+
 def fit(found: Sentences, toxic: np.ndarray) -> Model:
     """Train on sentences of documents with labels 0 or 1 (``toxic[row]``).
 
@@ -92,12 +103,13 @@ def fit(found: Sentences, toxic: np.ndarray) -> Model:
     order = np.argsort(owner, kind="stable")
     feature, owner = feature[order], owner[order]
     size, rows = int(kept.sum()), found.rows
-    # The last weight is the bias of a sentence.
+    length = _length_odds(rows)
+    # The last weight is the bias.
     weights = np.zeros(size + 1)
     weights[-1] = START_BIAS
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
     for k in range(1, ROUNDS + 1):
-        z = np.bincount(owner, weights[feature], len(rows)) + weights[-1]
+        z = np.bincount(owner, weights[feature], len(rows)) + weights[-1] - length
         p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
         clean = np.exp(-np.bincount(rows, np.logaddexp(0, z), n))
         blame = np.where(toxic > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0)[rows] * p
@@ -112,10 +124,13 @@ def fit(found: Sentences, toxic: np.ndarray) -> Model:
 
 
 def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Train on all rows of the one bounded partition and return the model."""
-    parts, labels, sentences_before, rows_before = [], [], 0, 0
+    """Train on the one bounded partition, shortest texts first, and return the model."""
+    parts, labels, sentences_before, rows_before, chars = [], [], 0, 0, 0
     for batch in batches:
-        for part in steps(batch):
+        sizes = batch.column("chars").to_numpy()
+        within = (sizes <= LONG_CHARS) | (chars + np.cumsum(sizes) <= SAMPLE_CHARS)
+        chars += int(sizes.sum())
+        for part in steps(batch.filter(pa.array(within))):
             found = sentences(part.column("text"))
             parts.append(found._replace(owner=found.owner + sentences_before,
                                         rows=found.rows + rows_before))
@@ -134,17 +149,18 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
 
     ``labels`` has ``doc_id`` and ``toxic``; rows whose label is not 0 or 1 are left
     out, and so are those for which ``usable``, a condition on ``doc_id``, fails.
-    Without such labels nothing is toxic.  Documents beyond ``TRAINING_CHARS`` characters are not trained on (all are scored).
+    Without such labels nothing is toxic.  Long documents are trained on as far as the
+    sample has room for them; all are scored.
     """
     chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter(
         F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
     if usable is not None:
         chosen = chosen.filter(usable)
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "toxic").limit(limit)
-    texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text")).filter(
-        F.length("text") <= TRAINING_CHARS)
-    row = (texts.join(broadcast_if_small(chosen, limit), "doc_id").select("doc_id", "text", "toxic")
-           .dropDuplicates(["doc_id"]).repartition(1).sortWithinPartitions("doc_id")
+    texts = documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text")).withColumn(
+        "chars", F.length("text").cast("bigint")).filter(F.col("chars") <= SAMPLE_CHARS)
+    row = (texts.join(broadcast_if_small(chosen, limit), "doc_id").select("doc_id", "text", "chars", "toxic")
+           .dropDuplicates(["doc_id"]).repartition(1).sortWithinPartitions("chars", "doc_id")
            .mapInArrow(_fit_rows, "weights binary, bias double").first())
     if row is None:
         return Model(np.zeros(FEATURES, np.float32), START_BIAS)
@@ -153,7 +169,8 @@ def train(documents: DataFrame, labels: DataFrame, usable: Column | None = None,
 
 def _scores(found: Sentences, model: Model, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Log-odds of each sentence and probability of each row."""
-    z = np.bincount(found.owner, model.weights[found.features], len(found.rows)) + model.bias
+    z = (np.bincount(found.owner, model.weights[found.features], len(found.rows)) + model.bias
+         - _length_odds(found.rows))
     return z, -np.expm1(-np.bincount(found.rows, np.logaddexp(0, z), size))
 
 
