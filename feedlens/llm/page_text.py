@@ -4,7 +4,9 @@ Pages of one site share their frame: menus, banners, footers.  Every page is cut
 element subtrees, each known by a hash of its element path (names, ids and classes, with
 numbers left out).  Spark counts on how many pages of a host a subtree occurs and how
 much running text it carries there.  Subtrees that recur across the host's pages but
-carry little text next to the host's main one are its template and are deleted.
+carry little text next to the host's main one are its template and are deleted.  Inside
+the article that holds for equal text only: its tables, quotes and summaries have the same
+place on every page, but only what articles share word for word belongs to the site.
 
 Elements that say themselves that they are not part of the article (menus, forms,
 scripts, adverts, reader comments) are left out while parsing, so a host of which only a
@@ -52,6 +54,12 @@ _TAG = re.compile(
     re.I | re.S)
 _NAMES = re.compile(r"""\b(?:id|class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _BLANK = re.compile(r"\s+")
+#: The article around the main subtree: its outermost article element, else its main
+#: element, else what its sections and tables are part of, unless that is the whole page.
+_ARTICLE = (r"coalesce(nullif(regexp_extract(main.path, '^(.*?>article(?![a-z])[^>]*)', 1), ''), "
+            r"nullif(regexp_extract(main.path, '^(.*?>main(?![a-z])[^>]*)', 1), ''), "
+            r"nullif(regexp_extract(main.path, '^(.*>(?!body|section|table)[^>]*)(?:>(?:section|table)[^>]*)+$', 1), ''), "
+            "main.path)")
 
 
 def subtrees(html: str) -> list[tuple[str, str, int]]:
@@ -137,14 +145,39 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     # One row for each subtree of a page, however often its path occurs there.
     sizes = parsed.select("host", F.explode(F.expr(
-        "transform(array_distinct(transform(parts, p -> p.path)), path -> struct(xxhash64(path) AS path, "
+        "transform(array_distinct(transform(parts, p -> p.path)), path -> struct(path, "
         "aggregate(filter(parts, p -> p.path = path), 0L, (n, p) -> n + length(p.text) - p.links) AS text))"
     )).alias("part")).groupBy("host", "part.path").agg(F.count("*").alias("pages"), F.avg("part.text").alias("text"),
                                                         F.sum("part.text").alias("total"))
-    main = sizes.groupBy("host").agg(F.max_by("text", F.struct("total", "path")).alias("main"))
-    template = sizes.filter(f"pages >= {LEAST_PAGES}").join(main, "host").filter(
-        f"text < {MOST_TEXT} * main").groupBy("host").agg(F.collect_list("path").alias("template"))
-    text = F.expr("array_join(transform(filter(parts, p -> template IS NULL OR "
-                  "NOT array_contains(template, xxhash64(p.path))), p -> p.text), '\\n')")
-    return parsed.join(broadcast_if_small(stored(template, "templates")), "host", "left").select(
-        "page_id", "url", text.alias("text"))
+    main = sizes.groupBy("host").agg(F.max(F.struct("total", "path", "text")).alias("main")).select(
+        "host", F.col("main.text").alias("main"), F.expr(_ARTICLE).alias("article"))
+    inside = F.expr("path = article OR startswith(path, article || '>')")
+    template = stored(sizes.filter(f"pages >= {LEAST_PAGES}").join(main, "host").filter(
+        f"text < {MOST_TEXT} * main").withColumn("inside", inside).groupBy("host").agg(
+        F.collect_list(F.when(~F.col("inside"), F.xxhash64("path"))).alias("template"),
+        F.collect_list(F.when(F.col("inside"), F.xxhash64("path"))).alias("inner")), "templates")
+    pages = parsed.join(broadcast_if_small(template), "host", "left").withColumn("page", F.xxhash64("parts"))
+    if template.filter("size(inner) > 0").isEmpty():
+        pages = pages.withColumn("shared", F.lit(None).cast("array<bigint>"))
+    else:
+        pages = pages.join(broadcast_if_small(_shared_text(pages)), ["host", "page"], "left")
+    text = F.expr("array_join(transform(filter(parts, p -> NOT (coalesce(array_contains(template, xxhash64(p.path)), "
+                  "false) OR coalesce(array_contains(shared, xxhash64(p.path, p.text)), false))), p -> p.text), '\\n')")
+    return pages.select("page_id", "url", text.alias("text"))
+
+
+def _shared_text(pages: DataFrame) -> DataFrame:
+    """``host, page, shared``: the text inside the article of a page, in subtrees ``inner``,
+    that other articles of the host hold too.
+
+    Pages with the same longest text are copies of one article and count once.
+    """
+    parts = stored(pages.filter("size(inner) > 0").select(
+        "host", "page", F.expr("array_max(transform(parts, p -> struct(length(p.text), xxhash64(p.text) AS print))).print")
+        .alias("print"), F.explode(F.expr(
+            "array_distinct(transform(filter(parts, p -> array_contains(inner, xxhash64(p.path))), "
+            "p -> xxhash64(p.path, p.text)))")).alias("part")).distinct(), "article-parts")
+    shared = parts.select("host", "part", "print").distinct().groupBy("host", "part").count().filter(
+        F.col("count") >= LEAST_PAGES).select("host", "part")
+    return stored(parts.join(broadcast_if_small(stored(shared, "shared-parts")), ["host", "part"]).groupBy(
+        "host", "page").agg(F.collect_list("part").alias("shared")), "shared-text")

@@ -133,6 +133,24 @@ def test_page_text_is_the_article(spark):
     assert texts[6:] == [(7, ""), (8, ""), (9, "<"), (9, "a < b c")]
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_page_text_keeps_what_differs_inside_the_article(spark, around):
+    # The pages are made up.
+    def page(k):
+        story = f"Story {k} tells at length what happened on that day. " * 8
+        return (f'<body><div class="top">Hot offer {k}</div><{around} class="post"><h1>Title {k}</h1>'
+                f'<table><tr><td>Height<td>{k} m</table><section><p>{story}</section><div class="note">Summary {k}</div>'
+                f'<div class="fund">Support our work</div></{around}></body>')
+
+    rows = [(k, f"https://a.example/{k}", page(k)) for k in range(6)]
+    rows += [(k, f"https://a.example/{k}", page(7)) for k in range(10, 15)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    for row in got:
+        k = min(row.page_id, 7)
+        story = ("Story %d tells at length what happened on that day. " % k * 8).strip()
+        assert row.text == f"Title {k}\nHeight\n{k} m\n{story}\nSummary {k}"
+
+
 def test_nearest_matches_a_full_search(spark, monkeypatch):
     monkeypatch.setattr(nearest, "UNIT_ROWS", 40)
     monkeypatch.setattr(nearest, "PIVOTS", 8)
