@@ -1,10 +1,10 @@
 """Benchmark decontamination with spaced seeds.
 
-Windows of twelve words are hashed under three masks, each of which ignores another
-third of the positions, so a substituted word leaves at least one hash intact.  The
-masked hashes of the benchmark meet those of the documents, and around every hit the
-two texts are laid side by side: a document is contaminated when some stretch of twenty
-words (or the whole item, if shorter) agrees in four words out of five.
+A document is contaminated when some stretch of twenty words of a benchmark item (or the
+whole item, if shorter) stands in it with four words out of five equal.  Substituted words
+cut such a stretch into runs of equal words.  Four equal words in a row always remain, or
+in items of a few lengths three words, a gap and another one.  So both texts are hashed in
+these two patterns at every word, and wherever hashes meet they are laid side by side.
 
 Everything runs as DataFrame expressions, joins and aggregations.
 """
@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from feedlens.llm.tables import stored
 from feedlens.sources.sizing import broadcast_if_small
 
-#: Words in a window; mask ``m`` ignores the positions with ``position % 3 == m``.
-SPAN = 12
-MASKS = 3
-#: Documents are hashed at every fourth word and items at every word, which still finds
-#: every shared passage of ``SPAN + STRIDE - 1`` words.
-STRIDE = 4
-LEAST_WORDS = SPAN + STRIDE - 1
+#: Words in a row that a seed covers, and the places of the seed with a gap.
+SPAN = 4
+GAPPED = (0, 1, 2, 4)
+#: Lengths of items that substitutions can cut into runs of three words at most.
+GAPPED_SIZES = (10, 11, 15)
+#: Items of fewer words have to agree in all of them.
+LEAST_CHANGED = 8
 #: Stretch that is compared around a hit, and the share of its words that has to agree.
 STRETCH = 20
 LEAST_SHARE = 0.8
@@ -33,14 +33,18 @@ def _words(column: str) -> Column:
     return F.expr(rf"filter(split(lower({column}), '[^\\p{{L}}\\p{{N}}]+'), w -> w != '')")
 
 
-def _seeds(stride: int) -> Column:
-    """Masked hashes of ``words``: entry ``k`` belongs to window ``k / 3``, mask ``k % 3``."""
-    hashes = []
-    for mask in range(MASKS):
-        seen = ", ".join(f"words[i + {k}]" for k in range(SPAN) if k % MASKS != mask)
-        hashes.append(f"xxhash64({mask}, {seen})")
-    return F.expr(f"if(size(words) < {SPAN}, array(), flatten(transform("
-                  f"sequence(0, size(words) - {SPAN}, {stride}), i -> array({', '.join(hashes)}))))")
+def _seeds(patterns: list[tuple[int, ...]]) -> Column:
+    """Hashes of ``words``: with ``n`` patterns, entry ``k`` begins at word ``k div n``.
+
+    Texts shorter than a seed have one hash of all their words, which only equal texts share.
+    """
+    hashes = ", ".join(f"xxhash64({k}, {', '.join(f'get(words, i + {place})' for place in places)})"
+                       for k, places in enumerate(patterns))
+    starts = f"sequence(0, size(words) - {SPAN})"
+    every = (f"transform({starts}, i -> {hashes})" if len(patterns) == 1
+             else f"flatten(transform({starts}, i -> array({hashes})))")
+    return F.expr(f"CASE WHEN size(words) >= {SPAN} THEN {every} "
+                  "WHEN size(words) > 0 THEN array(xxhash64(-1, words)) ELSE array() END")
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -48,19 +52,23 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``words`` is the length of the compared stretch, ``agreeing`` how many of its words
     are equal, ``word_no`` where the item would begin in the document (negative if its
-    beginning is missing).  Items of fewer than 15 words are too short to be evidence
-    and match nothing, and neither do NULL or empty texts.  Repeated rows give one row.
+    beginning is missing).  Items of fewer than 8 words match word for word, those of fewer
+    than 4 only a document that says nothing else.  NULL and empty texts match nothing.
+    Repeated rows give one row.
     """
-    items = benchmark.select("item_id", _words("text").alias("words")).filter(
-        F.size("words") >= LEAST_WORDS)
-    item_seeds = stored(items.select("item_id", F.posexplode(_seeds(1)).alias("k", "seed")).select(
-        "item_id", "seed", F.expr(f"k div {MASKS}").alias("item_word")), "benchmark-seeds")
+    items = benchmark.select("item_id", _words("text").alias("words")).filter(F.size("words") > 0)
+    patterns = [tuple(range(SPAN))]
+    if not items.filter(F.size("words").isin(*GAPPED_SIZES)).isEmpty():
+        patterns.append(GAPPED)
+    n = len(patterns)
+    item_seeds = stored(items.select("item_id", F.size("words").alias("size"), F.posexplode(_seeds(patterns)).alias(
+        "k", "seed")).filter((F.col("k") % n == 0) | F.col("size").isin(*GAPPED_SIZES)).select(
+        "item_id", "seed", F.expr(f"k div {n}").alias("item_word")), "benchmark-seeds")
     texts = documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"),
                              _words("text").alias("words"))
-    seeds = texts.select("id", "print", F.posexplode(_seeds(STRIDE)).alias("k", "seed"))
+    seeds = texts.select("id", "print", F.posexplode(_seeds(patterns)).alias("k", "seed"))
     hits = stored(seeds.join(broadcast_if_small(item_seeds), "seed").select(
-        "id", "print", "item_id", F.expr(f"k div {MASKS} * {STRIDE} - item_word").alias("shift")
-    ).distinct(), "seed-hits")
+        "id", "print", "item_id", F.expr(f"k div {n} - item_word").alias("shift")).distinct(), "seed-hits")
 
     beside = (texts.withColumnRenamed("words", "text_words")
               .join(broadcast_if_small(hits), ["id", "print"])
@@ -70,9 +78,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     stretch = F.expr(f"least(size(words), {STRETCH})")
     best = F.expr("array_max(transform(sequence(1, size(agree) - stretch + 1), "
                   "s -> aggregate(slice(agree, s, stretch), 0, (n, x) -> n + x)))")
+    least = F.expr(f"if(stretch < {LEAST_CHANGED}, stretch, {LEAST_SHARE} * stretch)")
     return (beside.select("id", "item_id", "shift", agree.alias("agree"), stretch.alias("stretch"))
             .select("id", "item_id", "shift", "stretch", best.alias("agreeing"))
-            .filter(F.col("agreeing") >= LEAST_SHARE * F.col("stretch"))
+            .filter(F.col("agreeing") >= least)
             .groupBy("id", "item_id").agg(F.max(F.struct("agreeing", "stretch", "shift")).alias("best"))
             .select(F.col("id").alias("doc_id"), "item_id", F.col("best.shift").cast("bigint").alias("word_no"),
                     F.col("best.stretch").alias("words"), F.col("best.agreeing").alias("agreeing")))
