@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm import (decontamination, interpolated_lm, line_templates, nearest, ngram_join, packing,
-                          page_text, separator_scan, token_files, toxicity)
+from feedlens.llm import (decontamination, interpolated_lm, language_spans, line_templates, nearest, ngram_join,
+                          packing, page_text, separator_scan, token_alignment, token_files, toxicity)
 from feedlens.llm.tables import read, stored
 from feedlens.session import new_run_dir
 
@@ -85,3 +85,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(documents, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "sentence", "sentence_score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary cover every document."""
+    return token_alignment.align_tokenizers(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"),
+                                            tokenizer_file("piece_bpe_32k.model"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language and language spans of every document; labels of a fifth of the ids are held out."""
+    documents = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language_spans.identify(documents, language_spans.train(documents, ~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
