@@ -4,7 +4,7 @@ Token A and token B of a text are linked where their bytes overlap.  Places wher
 tokenizers end a token cut the text into groups.  How often two ids are linked in the whole
 corpus tells which id of one vocabulary stands for an id of the other.
 
-Texts are aligned in blocks of a few megabytes as Arrow columns.  The lists of ids are
+Texts are aligned in blocks of two megabytes as Arrow columns.  The lists of ids are
 flattened beside the number of their document, running sums of token sizes give the byte at
 which each token ends, and a full join of both tokenizers on these ends has a row for each
 link.  Every block counts its own id pairs; Spark adds the counts up and sends each block the
@@ -32,7 +32,7 @@ from feedlens.llm.tables import stored
 from feedlens.llm.words import steps
 
 #: Text bytes of a block; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
