@@ -37,9 +37,9 @@ BLOCK_BYTES = 2 << 20
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NUMBERS = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
-_BLOCK = pa.schema([("block", pa.int64()), ("links", pa.binary())]
-                   + [(k, pa.list_(pa.int64())) for k in (*_NUMBERS, "pairs", "counts")]
-                   + [(k, pa.list_(pa.string())) for k in ("groups_sha256", "groups")])
+_ROW = pa.schema([(k, pa.int64()) for k in ("block", *_NUMBERS)]
+                 + [("groups_sha256", pa.string()), ("groups", pa.string()), ("links", pa.binary())]
+                 + [(k, pa.list_(pa.int64())) for k in ("pairs", "counts")])
 
 
 @cache
@@ -131,23 +131,26 @@ def _blocks(batches: Iterator[pa.RecordBatch], a_file: str, b_file: str, with_gr
                                    b_ids.take(links["b"]).cast(pa.int64())).combine_chunks().dictionary_encode()
             counts = pa.table({"pair": pairs.indices}).group_by("pair", use_threads=False).aggregate(
                 [([], "count_all")]).sort_by("pair")
-            row = {"doc_id": part.column("doc_id"), "n_a": pc.list_value_length(a), "n_b": pc.list_value_length(b),
-                   "n_groups": n_groups, "n_links": np.bincount(doc, minlength=len(texts)),
+            n_links = np.bincount(doc, minlength=len(texts))
+            places = pairs.indices.to_numpy().astype(np.int32)
+            out = {"block": [number] * len(texts), "doc_id": part.column("doc_id"), "n_a": pc.list_value_length(a),
+                   "n_b": pc.list_value_length(b), "n_groups": n_groups, "n_links": n_links,
                    "groups_sha256": [x and sha256(x.encode()).hexdigest() for x in groups.to_pylist()],
-                   "groups": groups if with_groups else None,
-                   "pairs": pairs.dictionary, "counts": counts["count_all"]}
+                   "groups": groups if with_groups else [None] * len(texts),
+                   "links": [x.tobytes() for x in np.split(places, np.cumsum(n_links)[:-1])]}
             yield pa.RecordBatch.from_pydict(
-                {"block": [number], "links": [pairs.indices.to_numpy().astype(np.int32).tobytes()]}
-                | {k: [None if x is None else x.to_pylist() if hasattr(x, "to_pylist") else list(x)]
-                   for k, x in row.items()}, _BLOCK)
+                {k: out[k] if k in out else [None] * len(texts) for k in _ROW.names}, _ROW)
+            own = {"block": number, "pairs": pairs.dictionary.to_pylist(), "counts": counts["count_all"].to_pylist()}
+            yield pa.RecordBatch.from_pylist([own], _ROW)
             number += 1
 
 
 def aligned_blocks(documents: DataFrame, a_file: str, b_file: str, with_groups: bool = False) -> DataFrame:
-    """Blocks of aligned texts, written once: a row holds lists over its documents, the id
-    pairs linked in them with their counts, and for each link the place of its pair."""
+    """Aligned texts, written once: a row for each document, and one for each block with the
+    id pairs linked in it and their counts.  ``links`` has the place of the pair of each link
+    in that list, as 32-bit numbers."""
     return stored(documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        lambda batches: _blocks(batches, a_file, b_file, with_groups), from_arrow_schema(_BLOCK)),
+        lambda batches: _blocks(batches, a_file, b_file, with_groups), from_arrow_schema(_ROW)),
         "token-alignment")
 
 
@@ -163,17 +166,15 @@ def id_links(blocks: DataFrame) -> DataFrame:
         "pair", "n_links", (F.col("n_links") == F.col("most")).alias("best"))
 
 
-def _add_links(blocks: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Rows of one block's documents with the corpus-wide counts of their links."""
-    block, = blocks.to_pylist()
+def _add_links(documents: pa.Table, pairs: pa.Table) -> pa.Table:
+    """Add the corpus-wide counts of their links to the documents of one block."""
     order = np.argsort(pairs["place"].to_numpy())
-    links = np.frombuffer(block["links"], np.int32)
-    bounds = np.append(0, np.cumsum(block["n_links"]))
-    sums = [np.diff(np.append(0, np.cumsum(pairs[name].to_numpy()[order].astype(np.int64)[links]))[bounds])
-            for name in ("best", "n_links")] if len(links) else [np.zeros(len(bounds) - 1, np.int64)] * 2
-    out = {k: pa.array(block[k], pa.int64()) for k in _NUMBERS} | {"n_best": sums[0], "count_sum": sums[1]}
-    out |= {k: pa.array(block[k], pa.string()) for k in ("groups_sha256", "groups") if block[k] is not None}
-    return pa.table(out)
+    links = np.frombuffer(b"".join(documents["links"].to_pylist()), np.int32)
+    bounds = np.append(0, np.cumsum(documents["n_links"].to_numpy()))
+    for name, column in (("n_best", "best"), ("count_sum", "n_links")):
+        counts = pairs[column].to_numpy()[order].astype(np.int64)[links]
+        documents = documents.append_column(name, pa.array(np.diff(np.append(0, np.cumsum(counts))[bounds])))
+    return documents.select([*_NUMBERS, "n_best", "count_sum", "groups_sha256", *documents.column_names[7:-3]])
 
 
 def align_tokenizers(documents: DataFrame, a_file: str, b_file: str, with_groups: bool = False) -> DataFrame:
@@ -188,9 +189,11 @@ def align_tokenizers(documents: DataFrame, a_file: str, b_file: str, with_groups
     empty texts, and those a tokenizer does not give back byte for byte, have no tokens: zeros
     and ''.  Repeated and NULL ids stay rows of their own.
     """
-    blocks = aligned_blocks(documents, a_file, b_file, with_groups)
+    aligned = aligned_blocks(documents, a_file, b_file, with_groups)
+    blocks, texts = aligned.filter("pairs IS NOT NULL"), aligned.filter("pairs IS NULL")
     asked = blocks.select(F.col("block").alias("home"), F.posexplode("pairs").alias("place", "pair"))
     known = asked.join(id_links(blocks), "pair").select("home", "place", "n_links", "best")
-    return blocks.drop("pairs", "counts").groupBy("block").cogroup(known.groupBy("home")).applyInArrow(
+    shown = texts.select("block", *_NUMBERS, "groups_sha256", *["groups"] * with_groups, "links")
+    return shown.groupBy("block").cogroup(known.groupBy("home")).applyInArrow(
         _add_links, ", ".join(f"{k} bigint" for k in (*_NUMBERS, "n_best", "count_sum"))
         + ", groups_sha256 string" + ", groups string" * with_groups)
