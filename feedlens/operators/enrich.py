@@ -1,10 +1,9 @@
 """Enrichment of parsed event-log messages: language, then English-only sentiment.
 
 Adds ``detected_lang``, ``sentiment_score`` and ``sentiment`` to every message.  The
-language model works on one row at a time.  The words of the texts are
-looked up in the lexicon, each message's hits are summed within its task, and the sums
-join back to the messages in one shuffle; they count where the language is English.  Nothing is kept in memory between jobs, so
-every run sees the messages that the log holds at that time.
+language model and the lexicon both work on one row at a time, so a message is enriched in
+the task that reads it.  Nothing is kept in memory between jobs, so every run sees the
+messages that the log holds at that time.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.labels import sentiment_label
 from feedlens.functions.text import assemble_text
 from feedlens.operators.language import LanguageModel, identify
-from feedlens.operators.sentiment import lexicon_sums, score_from_sums
+from feedlens.operators.sentiment import score_from_sums, with_lexicon_sums
 from feedlens.schemas import MESSAGE_KEY
 
 STORE_COLUMNS = ("topic", "partition", "offset", "title", "source", "source_country",
@@ -41,9 +40,7 @@ def enrich(parsed: DataFrame, model: LanguageModel, lexicon: DataFrame,
     NULL otherwise; ``sentiment`` follows the inclusive 0.05 thresholds, neutral for NULL.
     """
     key = list(key)
-    tagged = tag_language(parsed, model, key)
-    texts = parsed.select(*key, assemble_text(F.col("title"), F.col("text")).alias(TEXT))
-    out = tagged.join(lexicon_sums(texts, lexicon, key, text_col=TEXT), key, "left")
+    out = with_lexicon_sums(tag_language(parsed, model, key), lexicon, key, text_col=TEXT)
     score = F.when(F.col("detected_lang") == F.lit("en"), score_from_sums(F.col("_s")))
     return out.withColumn("sentiment_score", score).withColumn(
         "sentiment", sentiment_label(F.col("sentiment_score"))).select(*STORE_COLUMNS)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.json import decode_utf8, parse_payload, parse_strict
+from feedlens.functions.json import (decode_utf8, exact_text, parse_exact, parse_payload, parse_strict,
+                                     string_fields)
 from feedlens.functions.text import assemble_text, is_blank
 from feedlens.functions.time import parse_feed_time
 from feedlens.schemas import EVENT_FIELDS, MESSAGE_KEY
@@ -33,7 +34,7 @@ def parse_events(decoded: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> Da
     """Flatten each payload into the event fields, keeping the key and ``event_time``."""
     return (decoded.select(*KEY, parse_payload(F.col("json_str"), fields).alias("e"),
                            "event_time")
-            .select(*KEY, *[F.col(f"e.{f}").alias(f) for f in fields], "event_time"))
+            .select(*KEY, *[exact_text(F.col(f"e.{f}")).alias(f) for f in fields], "event_time"))
 
 
 def parsed_messages(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
@@ -167,3 +168,30 @@ def validate_messages(messages: DataFrame, keep_envelope: bool = False) -> DataF
                     F.lit("no_id")))
     extra = [c for c in envelope] if keep_envelope else []
     return typed.select(*KEY, *extra, "event_time", "json_str", reason.alias("reason"))
+
+
+#: JSON type by the first word of the type that Spark gives a parsed value.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+
+
+def schema_drift(messages: DataFrame) -> DataFrame:
+    """Which fields each producer sends, in which JSON type, how often and since when.
+
+    One row per provider, top-level key and type of its value, declared fields or not, over
+    the payloads that are one JSON object.  Each payload is parsed once; tasks count their own
+    groups before these meet.
+    """
+    objects = decode_envelope(messages).select(
+        "json_str", "event_time", F.try_variant_get(parse_strict(F.col("json_str")), "$", "map<string, variant>").alias("o"))
+    provider = F.try_element_at("o", F.lit("provider"))
+    # Only a provider that is no string needs its text from the payload.
+    exact = exact_text(parse_exact(F.col("json_str"), string_fields(["provider"]))["provider"])
+    name = F.when(_json_kind(provider) == "STRING", F.try_variant_get(provider, "$", "string")).when(
+        provider.isNotNull(), exact)
+    fields = objects.select(name.alias("provider"), "event_time", F.explode("o").alias("field", "value"))
+    kind = F.regexp_extract(_json_kind(F.col("value")), "^([A-Z]+)", 1)
+    types = F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])
+    return fields.groupBy("provider", "field", F.coalesce(F.try_element_at(types, kind), F.lit("number")).alias("json_type")
+                          ).agg(F.count(F.lit(1)).alias("messages"), F.min("event_time").alias("first_time"),
+                                F.max("event_time").alias("last_time")).withColumn(
+        "declared", F.col("field").isin(*EVENT_FIELDS))

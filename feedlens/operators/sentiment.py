@@ -13,12 +13,9 @@ Lexicon score (the stored compound score):
 - the sum ``s`` over the text is normalised as ``s / sqrt(s^2 + 15)`` and rounded to
   four places; no match, blank text and NULL give 0.0.
 
-Work plan per text: tokenise with one regex pass, explode tokens with their three
-predecessors taken from the same array (no window, no shuffle), join the valence
-entries (an inner broadcast join keeps only hits), look the predecessors up in the
-booster and negation entries (broadcast), and sum per text in integer micro-units so
-that the result does not depend on summation order.  Only per-text partial sums are
-shuffled.
+A small lexicon becomes part of the query: every row looks its own words up, with no join
+and no shuffle.  For a larger one the words are exploded, joined with the lexicon and summed
+per text.  Sums are integer micro-units, so they do not depend on the order of the words.
 
 The full published method (Hutto and Gilbert, ICWSM 2014) adds capitalisation,
 exclamation and contrastive "but" rules to the same walk; :func:`vader_scores` applies
@@ -27,7 +24,9 @@ them with the constants of that paper.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Iterable, Sequence
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +53,8 @@ BUT_AFTER = 1.5
 
 TOKEN_PATTERN = r"[\p{L}\p{N}'-]+"
 SCALE = 1_000_000
+#: Entries up to which a lexicon is looked up inside each row; a larger one is joined.
+LITERAL_ENTRIES = 10_000
 
 
 def tokens(text: Column) -> Column:
@@ -110,19 +111,67 @@ def lexicon_sums(texts: DataFrame, lexicon: DataFrame, key: Sequence[str],
     return adjusted.groupBy(*key).agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_h"))
 
 
+def literal_entries(lexicon: DataFrame, most: int = LITERAL_ENTRIES) -> dict[str, dict[str, float]] | None:
+    """The lexicon as ``{kind: {token: valence}}``, or None if it has over ``most`` entries."""
+    rows = lexicon.select("kind", "token", "valence").limit(most + 1).collect()
+    if len(rows) > most:
+        return None
+    kinds = {"valence": {}, "booster": {}, "negation": {}}
+    for kind, token, valence in rows:
+        if kind in kinds and token is not None:
+            kinds[kind][token] = 0.0 if valence is None else float(valence)
+    return kinds
+
+
+def one_of(token: Column, tokens_: Iterable[str]) -> Column:
+    """True where ``token`` is one of ``tokens_``; a NULL token is none."""
+    return F.coalesce(token.isin(list(tokens_)), F.lit(False))
+
+
+def valence_of(token: Column, entries: dict[str, float]) -> Column:
+    """Valence of ``token`` in a small lexicon held in the query itself, NULL if absent."""
+    if not entries:
+        return F.lit(None).cast("double")
+    table = F.map_from_arrays(F.array(*map(F.lit, entries)), F.array(*map(F.lit, entries.values())))
+    # The set test spares most words the search through the map.
+    return F.when(one_of(token, entries), F.try_element_at(table, token))
+
+
+def with_lexicon_sums(texts: DataFrame, lexicon: DataFrame, key: Sequence[str], text_col: str = "text",
+                      most_literal: int = LITERAL_ENTRIES) -> DataFrame:
+    """Add ``_s`` and ``_h`` of :func:`lexicon_sums` to every row (0 without a hit).
+
+    A small lexicon becomes part of the query, so each row is scored where it is: no
+    explode, no join and no shuffle.  A larger one is joined.
+    """
+    entries = literal_entries(lexicon, most_literal)
+    if entries is None:
+        sums = lexicon_sums(texts, lexicon, key, text_col)
+        return texts.join(sums, list(key), "left").fillna(0, ["_s", "_h"])
+
+    def adjusted(word: Column, i: Column) -> Column:
+        before = [F.get(F.col("_t"), i - F.lit(k)) for k in (1, 2, 3)]
+        v = valence_of(word, entries["valence"])
+        v = v + F.coalesce(valence_of(before[0], entries["booster"]), F.lit(0.0)) * F.signum(v)
+        negated = functools.reduce(or_, [one_of(x, entries["negation"]) for x in before])
+        return F.round(F.when(negated, v * F.lit(NEGATION_SCALAR)).otherwise(v) * F.lit(SCALE)).cast("long")
+
+    found = F.transform("_t", lambda word, i: F.when(one_of(word, entries["valence"]), adjusted(word, i)))
+    staged = texts.withColumn("_t", tokens(F.col(text_col))).withColumn("_v", F.filter(found, lambda v: v.isNotNull()))
+    return staged.withColumn("_s", F.aggregate("_v", F.lit(0).cast("long"), lambda a, b: a + b)).withColumn(
+        "_h", F.size("_v").cast("long")).drop("_t", "_v")
+
+
 def score_from_sums(sums: Column) -> Column:
     """The rounded compound score from a micro-unit sum (NULL sum means no hit: 0.0)."""
     return compound(F.coalesce(sums, F.lit(0)) / F.lit(float(SCALE)))
 
 
 def lexicon_scores(texts: DataFrame, lexicon: DataFrame, key: Sequence[str],
-                   text_col: str = "text", max_lexicon_rows: int = 1_000_000) -> DataFrame:
+                   text_col: str = "text") -> DataFrame:
     """``key, score, hits`` for every row of ``texts``."""
-    key = list(key)
-    sums = lexicon_sums(texts, lexicon, key, text_col, max_lexicon_rows)
-    joined = texts.select(*key).join(sums, key, "left")
-    return joined.select(*key, score_from_sums(F.col("_s")).alias("score"),
-                         F.coalesce(F.col("_h"), F.lit(0)).cast("int").alias("hits"))
+    scored = with_lexicon_sums(texts.select(*key, text_col), lexicon, key, text_col)
+    return scored.select(*key, score_from_sums(F.col("_s")).alias("score"), F.col("_h").cast("int").alias("hits"))
 
 
 def compound(s: Column, alpha: float = ALPHA) -> Column:

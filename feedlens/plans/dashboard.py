@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.operators import reports
+from feedlens.operators import reports, trends
 from feedlens.sources.tables import read_table
 
 
@@ -242,3 +242,39 @@ SELECT DISTINCT sentiment_score,
             ELSE 'neutral' END AS label
 FROM articles_enriched
 """
+
+
+def trending_topics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 headline words of each day that far more outlets use than in the week before."""
+    return trends.trending_topics_daily(_enriched(spark, data_dir))
+
+
+def coverage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a country's news volume or sentiment leaves the range of the week before."""
+    return trends.coverage_alerts(_enriched(spark, data_dir))
+
+
+# Every country and calendar day, and sums over the seven days before; volumes are exact
+# whole numbers, sentiment is compared as floating point, apart from rounding error.
+COVERAGE_ALERTS_SQL = """
+WITH rows_once AS (SELECT DISTINCT * FROM articles_enriched),
+bounds AS (SELECT min(event_time)::DATE AS lo, max(event_time)::DATE AS hi FROM articles_enriched),
+days AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 DAY))::DATE AS day FROM bounds),
+grid AS (SELECT day, source_country FROM days, (SELECT DISTINCT source_country FROM rows_once)),
+daily AS (
+  SELECT g.day, g.source_country, count(r.event_time) AS volume,
+         avg(r.sentiment_score) FILTER (NOT isnan(r.sentiment_score)) AS sentiment
+  FROM grid g LEFT JOIN rows_once r
+    ON r.event_time::DATE = g.day AND r.source_country IS NOT DISTINCT FROM g.source_country
+  GROUP BY ALL
+), measures AS (
+  SELECT day, source_country, 'volume' AS measure, volume::DOUBLE AS value FROM daily
+  UNION ALL SELECT day, source_country, 'sentiment', sentiment FROM daily
+), compared AS (
+  SELECT *, avg(value) OVER week AS baseline, stddev_samp(value) OVER week AS spread, count(value) OVER week AS n
+  FROM measures
+  WINDOW week AS (PARTITION BY source_country, measure ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT day, source_country, measure, value, baseline, spread FROM compared, bounds
+WHERE day >= lo + 7 AND n = 7 AND value IS NOT NULL AND abs(value - baseline) > 3 * spread + 1e-12
+"""

@@ -65,6 +65,26 @@ def event_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_PARSE_SQL = PARSED_MESSAGES_CTE + "SELECT * FROM parsed"
 
 
+def event_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload fields that each producer sends, with their JSON types and since when."""
+    return events.schema_drift(_messages(spark, data_dir))
+
+
+EVENT_SCHEMA_DRIFT_SQL = PARSED_MESSAGES_CTE + """
+, fields AS (
+  SELECT j->>'provider' AS provider, event_time, j, unnest(json_keys(j)) AS field FROM objects WHERE j IS NOT NULL
+)
+SELECT provider, field,
+       CASE json_type(j, '$."' || field || '"')
+         WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+         WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(*) AS messages, min(event_time) AS first_time, max(event_time) AS last_time,
+       field IN ('article_id', 'tweet_id', 'theme', 'source_country', 'keyword', 'title', 'text', 'url',
+                 'created_at', 'published_at', 'lang', 'source', 'provider') AS declared
+FROM fields GROUP BY ALL
+"""
+
+
 def text_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title and text of every message joined by one space."""
     return events.text_assembly(_parsed(spark, data_dir, ("title", "text")))

@@ -51,8 +51,6 @@ MESSAGE_KEY = ("topic", "partition", "offset")
 EVENT_FIELDS = ("article_id", "tweet_id", "theme", "source_country", "keyword", "title",
                 "text", "url", "created_at", "published_at", "lang", "source", "provider")
 
-EVENT_PAYLOAD = T.StructType([T.StructField(n, T.StringType()) for n in EVENT_FIELDS])
-
 #: The stored enriched-article table behind the dashboard.
 ARTICLES_ENRICHED = T.StructType([
     T.StructField("title", T.StringType()),

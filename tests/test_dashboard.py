@@ -30,6 +30,7 @@ CASES = [
     (dashboard.syndicated_titles, dashboard.SYNDICATED_TITLES_SQL),
     (dashboard.syndication_first_source, dashboard.SYNDICATION_FIRST_SOURCE_SQL),
     (dashboard.sentiment_label, dashboard.SENTIMENT_LABEL_SQL),
+    (dashboard.coverage_alerts, dashboard.COVERAGE_ALERTS_SQL),
 ]
 
 

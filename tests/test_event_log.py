@@ -17,6 +17,7 @@ CASES = [
     (event_log.envelope_decode, event_log.ENVELOPE_DECODE_SQL),
     (event_log.event_parse, event_log.EVENT_PARSE_SQL),
     (event_log.text_assembly, event_log.TEXT_ASSEMBLY_SQL),
+    (event_log.event_schema_drift, event_log.EVENT_SCHEMA_DRIFT_SQL),
     (event_log.published_time_parse, event_log.PUBLISHED_TIME_PARSE_SQL),
     (event_log.publish_to_ingest_lag, event_log.PUBLISH_TO_INGEST_LAG_SQL),
     (event_log.duplicate_delivery_report, event_log.DUPLICATE_DELIVERY_REPORT_SQL),

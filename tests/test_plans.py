@@ -1,4 +1,4 @@
-"""Plan checks: enrichment stays in the JVM and broadcasts its models; results do not
+"""Plan checks: enrichment stays in the JVM and needs no shuffle; results do not
 depend on how the input is partitioned."""
 
 from __future__ import annotations
@@ -19,15 +19,14 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
-def test_enrichment_has_no_python_and_broadcasts_models(spark):
+def test_enrichment_is_one_pass_without_python(spark):
     parsed = events.parsed_messages(spark.read.parquet(sf_dir("sf0.01") +
                                                        "/article_messages.parquet"))
     model = models.fitted_model(spark, sf_dir("sf0.01"))
     lexicon = spark.read.parquet(sf_dir("sf0.01") + "/sentiment_lexicon.parquet")
     plan = _plan(enrich.enrich(parsed, model, lexicon))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "BroadcastHashJoin" in plan
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "Join" not in plan and "Exchange" not in plan
 
 
 def test_scans_read_only_needed_columns(spark):
