@@ -57,3 +57,14 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     """Create ``path`` (and parents) so a file stream can watch it before data lands."""
     fs, hpath, _ = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return fs.exists(hpath)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has written itself."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

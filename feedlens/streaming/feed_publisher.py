@@ -29,12 +29,7 @@ from feedlens.schemas import DEFAULT_TOPIC_TERMS, EVENT_TOPIC, FEED_POLL
 from feedlens.sources.event_log import publish_kafka, stream_path
 from feedlens.sources.sizing import broadcast_if_small
 from feedlens.sources.store import write_batch
-from feedlens.sources.versions import _fs_and_path
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _fs_and_path(spark, path)
-    return fs.exists(hpath)
+from feedlens.sources.versions import exists
 
 
 #: Offsets of batch N start at N * OFFSET_STRIDE, so each log partition's offsets grow
@@ -71,7 +66,7 @@ def publish_writer(root: str, terms: Sequence[str] = DEFAULT_TOPIC_TERMS,
         spark = polls.sparkSession
         fresh = ingest.feed_events(polls, terms, span_seconds, n)
         seen_path = f"{root}/seen"
-        if _exists(spark, seen_path):
+        if exists(spark, seen_path):
             urls = broadcast_if_small(fresh.select(F.col("url").alias("_u")).distinct())
             earlier = (spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id)
                        .join(urls, F.col("url") == F.col("_u"), "left_semi"))
