@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import parts_for, stored
-from feedlens.llm.tokens import WORD_PIECES, encoder
-from feedlens.llm.words import steps
+from feedlens.llm.tokens import WORD_PIECES, encoded
 
 CAPACITY = 4096
 #: Pieces of one length in a bucket, which is the unit that ranks them.
@@ -143,24 +142,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def _piece_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, capacity: int,
                 with_ids: bool) -> Iterator[pa.RecordBatch]:
-    encode = encoder(tokenizer, WORD_PIECES, end).encode
-    for batch in batches:
-        for part in steps(batch):
-            rows, number, start, length, check, kept = [], [], [], [], [], []
-            for row, ids in enumerate(encode(part.column("text"))):
-                for low in range(0, len(ids), 4 * capacity):
-                    piece = ids[low:low + 4 * capacity]
-                    rows.append(row)
-                    number.append(low // (4 * capacity))
-                    start.append(low // 4)
-                    length.append(len(piece) // 4)
-                    check.append(crc32(piece))
-                    kept.append(piece)
-            columns = {"doc_id": part.column("doc_id").take(pa.array(rows, pa.int64())),
-                       "piece": pa.array(number, pa.int32()), "start": pa.array(start, pa.int64()),
-                       "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(check, pa.int64())}
-            yield pa.RecordBatch.from_pydict(
-                columns | ({"ids": pa.array(kept, pa.binary())} if with_ids else {}))
+    for part, texts in encoded(batches, tokenizer, WORD_PIECES, end):
+        rows, number, start, length, check, kept = [], [], [], [], [], []
+        for row, ids in enumerate(texts):
+            for low in range(0, len(ids), 4 * capacity):
+                piece = ids[low:low + 4 * capacity]
+                rows.append(row)
+                number.append(low // (4 * capacity))
+                start.append(low // 4)
+                length.append(len(piece) // 4)
+                check.append(crc32(piece))
+                kept.append(piece)
+        columns = {"doc_id": part.column("doc_id").take(pa.array(rows, pa.int64())),
+                   "piece": pa.array(number, pa.int32()), "start": pa.array(start, pa.int64()),
+                   "length": pa.array(length, pa.int64()), "ids_crc32": pa.array(check, pa.int64())}
+        yield pa.RecordBatch.from_pydict(
+            columns | ({"ids": pa.array(kept, pa.binary())} if with_ids else {}))
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, end: int = 1, capacity: int = CAPACITY,

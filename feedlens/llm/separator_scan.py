@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import stored
-from feedlens.llm.tokens import SPACED_PIECES, encoder
-from feedlens.llm.words import steps
+from feedlens.llm.tokens import SPACED_PIECES, encoded
 
 #: Ids of a block of a flat file.
 BLOCK_IDS = 1 << 20
@@ -71,7 +70,6 @@ def count_tokens(blocks: DataFrame, end: int, width: int = 2) -> DataFrame:
 def _flat_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, width: int
                ) -> Iterator[pa.RecordBatch]:
     """Cut the stream of a task into blocks of equal size, wherever documents end."""
-    encoded = encoder(tokenizer, SPACED_PIECES, end).encode
     file, number, waiting, docs = TaskContext.get().partitionId(), 0, bytearray(), []
 
     def block(payload: bytearray, ended: list[int]) -> pa.RecordBatch:
@@ -80,17 +78,16 @@ def _flat_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, widt
              pa.array([ended], pa.list_(pa.int64()))], ["file", "block", "ids", "doc_ids"])
 
     size = BLOCK_IDS * width
-    for batch in batches:
-        for part in steps(batch):
-            for doc, ids in zip(part.column("doc_id").to_pylist(), encoded(part.column("text"))):
-                if width == 2:
-                    ids = np.frombuffer(ids, np.uint32).astype(np.uint16).tobytes()
-                waiting += ids
-                while len(waiting) > size:
-                    yield block(waiting[:size], docs)
-                    del waiting[:size]
-                    number, docs = number + 1, []
-                docs.append(doc)
+    for part, texts in encoded(batches, tokenizer, SPACED_PIECES, end):
+        for doc, ids in zip(part.column("doc_id").to_pylist(), texts):
+            if width == 2:
+                ids = np.frombuffer(ids, np.uint32).astype(np.uint16).tobytes()
+            waiting += ids
+            while len(waiting) > size:
+                yield block(waiting[:size], docs)
+                del waiting[:size]
+                number, docs = number + 1, []
+            docs.append(doc)
     if waiting:
         yield block(waiting, docs)
 

@@ -23,8 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.tokens import SPACED_PIECES, encoder
-from feedlens.llm.words import steps
+from feedlens.llm.tokens import SPACED_PIECES, encoded
 
 #: Width in bits and number of ids for each selector, widest last.
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20])
@@ -47,11 +46,13 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), escaped, large
     # The narrowest selector that serves each position: its first ids, or those up to the
     # end, all fit its width.  Widths are tried from the widest on and better ones win.
-    choice = np.full(size, len(WIDTHS) - 1)
+    need = np.searchsorted(np.int64(1) << WIDTHS, values.astype(np.int64), side="right").astype(np.uint8)
+    choice = np.full(size, len(WIDTHS) - 1, np.uint8)
     for k in range(len(WIDTHS) - 2, -1, -1):
-        too_wide = np.concatenate(([0], np.cumsum(values >> np.uint64(WIDTHS[k]) != 0)))
-        ends = np.minimum(np.arange(size) + PLACES[k], size)
-        choice[too_wide[ends] == too_wide[:-1]] = k
+        too_wide = np.zeros(size + PLACES[k], np.int32)
+        np.cumsum(need[:-1] > k, out=too_wide[1:size], dtype=np.int32)
+        too_wide[size:] = too_wide[size - 1] + (need[-1] > k)
+        choice[too_wide[PLACES[k]:] == too_wide[:size]] = k
     step, starts, at = PLACES[choice].tolist(), [], 0
     while at < size:
         starts.append(at)
@@ -97,16 +98,14 @@ def _block(file: int, number: int, start: int, docs: list[tuple[int, bytes]]) ->
 
 def _write_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, schema: pa.Schema
                 ) -> Iterator[pa.RecordBatch]:
-    encoded = encoder(tokenizer, SPACED_PIECES, end).encode
     file, number, start, waiting, size = TaskContext.get().partitionId(), 0, 0, [], 0
-    for batch in batches:
-        for part in steps(batch):
-            for doc, ids in zip(part.column("doc_id").to_pylist(), encoded(part.column("text"))):
-                waiting.append((doc, ids))
-                size += len(ids) // 4
-                if size >= BLOCK_IDS:
-                    yield pa.RecordBatch.from_pydict(_block(file, number, start, waiting), schema)
-                    number, start, waiting, size = number + 1, start + size, [], 0
+    for part, texts in encoded(batches, tokenizer, SPACED_PIECES, end):
+        for doc, ids in zip(part.column("doc_id").to_pylist(), texts):
+            waiting.append((doc, ids))
+            size += len(ids) // 4
+            if size >= BLOCK_IDS:
+                yield pa.RecordBatch.from_pydict(_block(file, number, start, waiting), schema)
+                number, start, waiting, size = number + 1, start + size, [], 0
     if waiting:
         yield pa.RecordBatch.from_pydict(_block(file, number, start, waiting), schema)
 

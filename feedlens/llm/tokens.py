@@ -11,14 +11,20 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from feedlens.llm.words import steps
+
 #: Runs of text between which the tokenizer never joins anything, so that each is encoded
 #: once and looked up afterwards.  ``WORD_PIECES`` suits tokenizers that drop white space,
 #: ``SPACED_PIECES`` byte-level ones that keep the space before a word.
 WORD_PIECES = r"[^ \n]+"
 SPACED_PIECES = r" ?\S+|\s+(?!\S)|\s+"
 
+#: Signs that no tokenizer joins to a letter before them, so that a word needs to be encoded
+#: only once, whichever of them follow it.
+SIGNS = ",.;:!?"
+
 #: Pieces that a worker remembers, and those that are encoded as one text.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 JOINED = 1_000
 
 
@@ -42,7 +48,7 @@ class Encoder:
             [len(self.tokenizer.id_to_token(k) or "") for k in range(self.tokenizer.get_vocab_size())])
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for x in self.tokenizer.encode_batch(texts, add_special_tokens=False):
+        for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", x.ids).tobytes()
 
     def _encode_joined(self, pieces: list[str]) -> Iterator[bytes]:
@@ -67,7 +73,14 @@ class Encoder:
             # Python counts these four separators as white space, the tokenizers do not.
             odd = re.search("[\x1c-\x1f]", text)
             cut.append([text] if odd else self.pieces.findall(text))
-        new = list({piece for pieces in cut for piece in pieces}.difference(self.known))
+        new = {piece for pieces in cut for piece in pieces}.difference(self.known)
+        signed = {}
+        for piece in new:
+            if piece[-1:] in SIGNS:
+                word = piece.rstrip(SIGNS)
+                if word[-1:].isalpha():
+                    signed[piece] = word, piece[len(word):]
+        new = list(new.difference(signed).union(*signed.values()).difference(self.known))
         if self.sizes is not False:
             spaced = [piece for piece in new if piece[0] == " " and len(piece) > 1 and not piece.isspace()
                       and " " not in piece[1:]]
@@ -75,6 +88,7 @@ class Encoder:
             new = [piece for piece in new if piece not in self.known]
         self.known.update(zip(new, self._encode(new)))
         known = self.known.__getitem__
+        self.known.update((piece, known(word) + known(signs)) for piece, (word, signs) in signed.items())
         return [b"".join(map(known, pieces)) + self.end for pieces in cut]
 
 
@@ -82,3 +96,15 @@ class Encoder:
 def encoder(path: str, pieces: str, end: int) -> Encoder:
     """One encoder for each worker process."""
     return Encoder(path, pieces, end)
+
+
+def encoded(batches: Iterator[pa.RecordBatch], path: str, pieces: str, end: int
+            ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Slices of the batches, each with the ids of its column ``text``."""
+    one = encoder(path, pieces, end)
+    try:
+        for batch in batches:
+            for part in steps(batch):
+                yield part, one.encode(part.column("text"))
+    finally:
+        one.known.clear()  # the worker lives on and may need its memory for other steps
