@@ -51,6 +51,14 @@ QUESTION_LARGE = 0.96
 BUT_BEFORE = 0.5
 BUT_AFTER = 1.5
 
+#: What "never so" and "never this" multiply by.
+NEVER_SO = 1.25
+#: Valence of phrases that count instead of the lexicon words in them, as published.
+PHRASES = {"the shit": 3.0, "the bomb": 3.0, "bad ass": 1.5, "yeah right": -2.0, "kiss of death": -1.5,
+           "to die for": 3.0, "beating heart": 3.1, "broken heart": -2.9}
+#: ASCII punctuation at either end of a word.
+_AROUND = r"^\p{Punct}+|\p{Punct}+$"
+
 TOKEN_PATTERN = r"[\p{L}\p{N}'-]+"
 SCALE = 1_000_000
 #: Entries up to which a lexicon is looked up inside each row; a larger one is joined.
@@ -190,62 +198,80 @@ def english_only(scored: DataFrame, lang_col: str, score_col: str = "score",
             .withColumn(out_label, sentiment_label(F.col(out_score))))
 
 
-def vader_scores(texts: DataFrame, lexicon: DataFrame, key: Sequence[str],
-                 text_col: str = "text", max_lexicon_rows: int = 1_000_000) -> DataFrame:
-    """``key, score, hits`` by the valence-aware rule set.
+def words_and_emoticons(text: Column) -> Column:
+    """Words between white space without punctuation around them; what would keep two
+    characters or fewer, such as ``:)``, stays whole."""
+    return F.transform(F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != ""), lambda w: F.when(
+        F.length(F.regexp_replace(w, _AROUND, "")) > 2, F.regexp_replace(w, _AROUND, "")).otherwise(w))
+
+
+def _shouted(word: Column) -> Column:
+    return (word == F.upper(word)) & (word != F.lower(word))
+
+
+def vader_scores(texts: DataFrame, lexicon: DataFrame, key: Sequence[str], text_col: str = "text",
+                 phrases: dict[str, float] | None = None) -> DataFrame:
+    """``key, score, hits`` by the published valence-aware rules, in one pass over the texts.
 
-    On top of the lexicon walk: a valence word written in capitals inside text that is
-    not all capitals gains ``CAPS_INCREMENT``; boosters up to three words back apply
-    with decaying weight; words before the first "but" weigh half and words after it
-    one and a half; exclamation and question marks add emphasis to a non-zero sum.
+    Words and emoticons of the lexicon count with their valence, or with that of the longest
+    of ``phrases`` around them.  Capitals in mixed text add weight; up to three words before,
+    boosters add theirs with distance and negations turn the sign, except that "never so" and
+    "never this" strengthen and "without doubt" changes nothing.  "least" turns the sign
+    unless it follows "at" or "very".  What comes before "but" counts half, what comes behind
+    one and a half times.  Exclamation and question marks add emphasis to the sum.
+
+    The lexicon becomes part of the query, so it may have ``LITERAL_ENTRIES`` entries at most.
     """
-    key = list(key)
-    valence, boosters, negations = _lexicon_parts(lexicon, max_lexicon_rows)
-    raw_words = F.regexp_extract_all(F.coalesce(F.col(text_col), F.lit("")),
-                                     F.lit(f"({TOKEN_PATTERN})"), 1)
-    staged = texts.select(
-        *key, tokens(F.col(text_col)).alias("_t"), raw_words.alias("_raw"),
-        F.size(F.filter(raw_words, lambda w: (w == F.upper(w)) & (w != F.lower(w))))
-        .alias("_caps_words"),
-        F.size(F.filter(raw_words, lambda w: w.rlike(r"\p{L}"))).alias("_words"),
-        (F.length(F.col(text_col)) - F.length(F.regexp_replace(F.col(text_col), "!", "")))
-        .alias("_bang"),
-        (F.length(F.col(text_col)) - F.length(F.regexp_replace(F.col(text_col), r"\?", "")))
-        .alias("_ask"))
-    staged = staged.withColumn("_but", F.array_position(F.col("_t"), "but") - F.lit(1))
-    exploded = staged.select(*key, "_t", "_raw", "_caps_words", "_words", "_but",
-                             F.posexplode("_t").alias("_i", "_tok"))
-    hits = (exploded.join(valence, "_tok")
-            .select(*key, "_i", "_val", "_but", "_caps_words", "_words",
-                    F.get(F.col("_raw"), F.col("_i")).alias("_word"),
-                    *[_before(k).alias(f"_p{k}") for k in (1, 2, 3)]))
-    v = F.col("_val")
-    shout = ((F.col("_word") == F.upper(F.col("_word")))
-             & (F.col("_word") != F.lower(F.col("_word")))
-             & (F.col("_caps_words") < F.col("_words")))
-    v = v + F.when(shout, F.lit(CAPS_INCREMENT) * F.signum(F.col("_val"))).otherwise(F.lit(0.0))
-    with_boost = hits
-    for k, decay in zip((1, 2, 3), BOOSTER_DECAY):
-        with_boost = with_boost.join(
-            boosters.select(F.col("_btok").alias(f"_b{k}"), F.col("_boost").alias(f"_bv{k}")),
-            F.col(f"_p{k}") == F.col(f"_b{k}"), "left")
-        v = v + F.coalesce(F.col(f"_bv{k}"), F.lit(0.0)) * F.lit(decay) * F.signum(F.col("_val"))
-    negated = _negated(negations, with_boost, key)
-    v = F.when(F.col("_neg"), v * F.lit(NEGATION_SCALAR)).otherwise(v)
-    but_weight = (F.when(F.col("_but") < 0, F.lit(1.0))
-                  .when(F.col("_i") < F.col("_but"), F.lit(BUT_BEFORE))
-                  .when(F.col("_i") > F.col("_but"), F.lit(BUT_AFTER))
-                  .otherwise(F.lit(1.0)))
-    adjusted = negated.select(*key, F.round(v * but_weight * F.lit(SCALE)).cast("long")
-                              .alias("_v"))
-    sums = adjusted.groupBy(*key).agg(F.sum("_v").alias("_s"), F.count(F.lit(1)).alias("_h"))
-    joined = staged.select(*key, "_bang", "_ask").join(sums, key, "left")
-    s = F.coalesce(F.col("_s"), F.lit(0)) / F.lit(float(SCALE))
-    bang = F.least(F.col("_bang"), F.lit(EXCLAMATION_MAX)) * F.lit(EXCLAMATION_INCREMENT)
-    ask = (F.when(F.col("_ask") <= 1, F.lit(0.0))
-           .when(F.col("_ask") <= QUESTION_MAX_SMALL, F.col("_ask") * F.lit(QUESTION_INCREMENT))
-           .otherwise(F.lit(QUESTION_LARGE)))
-    emphasis = F.coalesce(bang + ask, F.lit(0.0))
-    s = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
-    return joined.select(*key, compound(s).alias("score"),
-                         F.coalesce(F.col("_h"), F.lit(0)).cast("int").alias("hits"))
+    entries = literal_entries(lexicon)
+    if entries is None:
+        raise ValueError(f"the lexicon has over {LITERAL_ENTRIES} entries")
+    known, phrases = entries["valence"], PHRASES if phrases is None else phrases
+    staged = texts.select(*key, F.col(text_col).alias("_text"), words_and_emoticons(F.col(text_col)).alias("_w"))
+    staged = staged.withColumn("_l", F.transform("_w", F.lower)).withColumn(
+        "_caps", F.size(F.filter("_w", _shouted)))
+    staged = staged.withColumn("_mixed", (F.col("_caps") > 0) & (F.col("_caps") < F.size("_w"))).withColumn(
+        "_but", F.array_position("_l", "but") - 1)
+
+    def is_negation(word: Column) -> Column:
+        return one_of(word, entries["negation"]) | F.coalesce(word.contains("n't"), F.lit(False))
+
+    def value(word: Column, i: Column) -> Column:
+        def at(k: int) -> Column:
+            return F.get(F.col("_l"), i + F.lit(k))
+
+        def caps(k: int) -> Column:
+            return F.when(F.col("_mixed") & _shouted(F.get(F.col("_w"), i + F.lit(k))), CAPS_INCREMENT).otherwise(0.0)
+
+        spans = [(low, low + size) for size in (3, 2) for low in range(1 - size, 1)]
+        around = [valence_of(F.concat_ws(" ", *[at(k) for k in range(low, high)]), phrases) for low, high in spans]
+        v = F.coalesce(*around, valence_of(word, known))
+        v = v + caps(0) * F.signum(v)
+        for k, decay in zip((1, 2, 3), BOOSTER_DECAY):
+            booster = valence_of(at(-k), entries["booster"])
+            v = v + F.coalesce((booster + caps(-k) * F.signum(booster)) * decay, F.lit(0.0)) * F.signum(v)
+            between = [at(-j) for j in range(1, k)]
+            follows = [functools.reduce(or_, [one_of(x, some) for x in between], F.lit(False))
+                       for some in (("so", "this"), ("doubt",))]
+            turned = (F.when(one_of(at(-k), ["never"]) & follows[0], NEVER_SO)
+                      .when(one_of(at(-k), ["without"]) & follows[1], 1.0)
+                      .when(is_negation(at(-k)), NEGATION_SCALAR).otherwise(1.0))
+            v = v * F.when(one_of(at(-k), known), 1.0).otherwise(turned)
+        least = one_of(at(-1), ["least"]) & ~one_of(at(-2), ["at", "very"])
+        v = v * F.when(least, NEGATION_SCALAR).otherwise(1.0)
+        side = F.when((F.col("_but") < 0) | (i == F.col("_but")), 1.0).when(i < F.col("_but"), BUT_BEFORE).otherwise(BUT_AFTER)
+        return F.round(v * side * F.lit(SCALE)).cast("long")
+
+    found = F.transform("_l", lambda word, i: F.when(
+        one_of(word, known) & ~one_of(word, entries["booster"]), value(word, i)))
+    summed = staged.withColumn("_v", F.filter(found, lambda v: v.isNotNull())).withColumn(
+        "_s", F.aggregate("_v", F.lit(0).cast("long"), lambda x, y: x + y) / F.lit(float(SCALE)))
+
+    def marks(sign: str) -> Column:
+        text = F.coalesce(F.col("_text"), F.lit(""))
+        return F.length(text) - F.length(F.replace(text, F.lit(sign), F.lit("")))
+
+    ask = (F.when(marks("?") <= 1, 0.0).when(marks("?") <= QUESTION_MAX_SMALL, marks("?") * QUESTION_INCREMENT)
+           .otherwise(QUESTION_LARGE))
+    emphasis = F.least(marks("!"), F.lit(EXCLAMATION_MAX)) * EXCLAMATION_INCREMENT + ask
+    return summed.select(*key, compound(F.col("_s") + emphasis * F.signum("_s")).alias("score"),
+                         F.size("_v").alias("hits"))

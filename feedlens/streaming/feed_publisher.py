@@ -60,8 +60,11 @@ def as_envelopes(encoded: DataFrame, batch_id: int, topic: str = EVENT_TOPIC,
 def publish_writer(root: str, terms: Sequence[str] = DEFAULT_TOPIC_TERMS,
                    span_seconds: int = ingest.DAY_SECONDS, n: int = 200,
                    kafka_servers: str | None = None, topic: str = EVENT_TOPIC,
-                   partitions: int = 4):
-    """The ``foreachBatch`` body of the publisher."""
+                   partitions: int = 4, kafka_options: dict[str, str] | None = None):
+    """The ``foreachBatch`` body of the publisher.
+
+    ``kafka_options`` go to the connector as they are, e.g. the security settings.
+    """
     def write(polls: DataFrame, batch_id: int) -> None:
         spark = polls.sparkSession
         fresh = ingest.feed_events(polls, terms, span_seconds, n)
@@ -80,13 +83,13 @@ def publish_writer(root: str, terms: Sequence[str] = DEFAULT_TOPIC_TERMS,
             F.col("batch_id") == batch_id)
         write_batch(published.select(F.col("article_id").alias("url")), seen_path, batch_id)
         if kafka_servers:
-            publish_kafka(published, kafka_servers, topic)
+            publish_kafka(published, kafka_servers, topic, kafka_options)
     return write
 
 
 def run(spark: SparkSession, polls_path: str, root: str, available_now: bool = False,
         max_files_per_trigger: int | None = None, kafka_servers: str | None = None,
-        terms: Sequence[str] = DEFAULT_TOPIC_TERMS):
+        terms: Sequence[str] = DEFAULT_TOPIC_TERMS, kafka_options: dict[str, str] | None = None):
     """Start the publisher over a landing folder of ``feed_polls`` Parquet files.
 
     ``root`` holds the checkpoint, the seen-url set and the outbox; keep them together.
@@ -96,8 +99,8 @@ def run(spark: SparkSession, polls_path: str, root: str, available_now: bool = F
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     polls = reader.parquet(stream_path(polls_path))
-    writer = (polls.writeStream.foreachBatch(publish_writer(root, terms,
-                                                            kafka_servers=kafka_servers))
+    writer = (polls.writeStream.foreachBatch(publish_writer(root, terms, kafka_servers=kafka_servers,
+                                                            kafka_options=kafka_options))
               .option("checkpointLocation", f"{root}/checkpoint"))
     if available_now:
         query = writer.trigger(availableNow=True).start()
