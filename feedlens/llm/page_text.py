@@ -47,6 +47,21 @@ MARKS = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs c
             "notice notices popup promo promoted related share sharing sidebar social sponsor "
             "sponsored subscribe widget".split())
 
+#: Elements that only matter to the frame where a name marks them, and those inside them.
+MARKED = set("p ul ol dl".split())
+
+
+def marked(name: str, names: str) -> bool:
+    """Whether the id, class and role of an element mark it as not part of the article.
+
+    The whole page and its main part are never marked, whatever their classes say of what
+    surrounds them, and an article only by a whole name such as ``comment``.
+    """
+    if name in ("body", "main"):
+        return False
+    return not MARKS.isdisjoint(names.split() if name == "article" else re.split(r"[^a-z]+", names))
+
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<[!?][^>]*>"
     rf"|<({RAW.replace(' ', '|')})\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -101,7 +116,9 @@ def subtrees(html: str) -> list[tuple[str, str, int]]:
         if name in INLINE:
             continue
         end_block()
-        if name not in FRAME:
+        if frame[-1][0] == "p" and not closing:
+            frame.pop()  # a paragraph ends where another block begins
+        if name not in FRAME and name not in MARKED:
             continue
         if closing:
             depth = next((k for k in range(len(frame) - 1, 0, -1) if frame[k][0] == name), 0)
@@ -109,10 +126,11 @@ def subtrees(html: str) -> list[tuple[str, str, int]]:
                 del frame[depth:]
         elif not rest.endswith("/"):
             names = " ".join(next(filter(None, x), "") for x in _NAMES.findall(rest)).lower()
-            marks = set(re.split(r"[^a-z]+", names))
+            shown = frame[-1][2] and name not in OUTSIDE and not marked(name, names)
+            if shown and name in MARKED:
+                continue
             label = re.sub(r"\d+", "", f"{name}.{names}" if names else name)
-            frame.append((name, f"{frame[-1][1]}>{label}",
-                          frame[-1][2] and name not in OUTSIDE and not marks & MARKS))
+            frame.append((name, f"{frame[-1][1]}>{label}", shown))
     if at < len(html):
         text.append(html[at:])
     end_block()

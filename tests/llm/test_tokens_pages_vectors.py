@@ -151,6 +151,18 @@ def test_page_text_keeps_what_differs_inside_the_article(spark, around):
         assert row.text == f"Title {k}\nHeight\n{k} m\n{story}\nSummary {k}"
 
 
+def test_names_of_page_parts():
+    # The pages are made up.
+    def text(html):
+        return "\n".join(x for _, x, _ in page_text.subtrees(html))
+
+    for around in ('body class="single with-sidebar"', 'main class="has-header"', 'article class="topic-social-security"'):
+        assert text(f"<{around}><p>Kept</{around.split()[0]}>") == "Kept"
+    assert text('<article>A<ol class="comment-list"><li>no<ul><li>no</ul>no</ol>B<ul><li>C</ul>D</article>') == "A\nB\nC\nD"
+    assert text('<article><p>A<p class="advert">no<p>B<p class="ad">no</p>C</article><p>D') == "A\nB\nC\nD"
+    assert text('<article class="comment">no</article><article>A</article>') == "A"
+
+
 def test_nearest_matches_a_full_search(spark, monkeypatch):
     monkeypatch.setattr(nearest, "UNIT_ROWS", 40)
     monkeypatch.setattr(nearest, "PIVOTS", 8)
