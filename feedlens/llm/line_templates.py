@@ -6,12 +6,12 @@ token positions that take ever new values are generalised too, which gives the l
 template ("posted by <*> on <*>").  Templates that recur across many documents are
 boilerplate, and all their lines are dropped.
 
-Copies of a document repeat its lines without making them boilerplate.  Recurrence is
-therefore counted in families of documents, not in documents: a family shares the long
-word of least hash, which copies and near copies have in common.  Where that word stands
-in the counted line itself, the next word outside it takes its place, or else the line
-would make a family of all documents that hold it.  Removing copies is left to the
-near-duplicate join, so that no text is lost here.
+Copies of a document repeat its lines without making them boilerplate.  Texts are
+therefore weighed before their lines are counted: a text whose words occur together in
+n texts counts for 1/n, so a group of copies or near copies counts for about one text,
+however large it is.  A text counts as a copy only if about two thirds of it recur, so a
+footer lowers the weight of no text that has a third of its own.  Removing copies is left
+to the near-duplicate join, so that no text is lost here.
 
 Everything runs as DataFrame expressions and aggregations.
 """
@@ -21,83 +21,102 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.tables import stored
+from feedlens.llm.tables import join_by_frequency, stored
 from feedlens.sources.sizing import broadcast_if_small
 
 #: Leading tokens that the tree looks at.
 DEPTH = 3
-#: Families in which a template has to recur; each variable field asks for as many again.
-LEAST_FAMILIES = 5
+#: Texts in which a template has to recur; each variable word asks for as many again.
+LEAST_TEXTS = 5
 #: Share of the tokens that a template has to keep constant.
-LEAST_CONSTANT = 0.7
-#: Length from which a word counts for the family of its document.
-LONG_WORD = 9
-#: Long words, those of least hash, that a document keeps to name its family.
-MARKS = 3
+LEAST_CONSTANT = 0.5
+#: Share of the tokens that may be variable words.  Tokens with digits don't count here:
+#: dates, times and page numbers vary in most boilerplate.
+MOST_VARIABLE = 0.3
+#: Length from which a word names the text it stands in.
+LONG_WORD = 7
+#: Pairs of such words, those of least hash, that a text is compared by.
+MARKS = 24
+#: Weight of a text without copies.  Whole numbers give the same sums in any order.
+UNIT = 1_000_000_000
 
 _TOKENS = r"split(lower(trim(BOTH ' \t\r' FROM line)), '[ \\t\\r]+')"
 _MASKED = "transform({tokens}, t -> if(t rlike '[0-9]', '<*>', t))"
-#: Enough families, and not just a large group of near copies with its few strays.
-_RECURS = "families >= {least} AND 3 * (families - 1) > largest"
 
 
-def _families(rows: DataFrame, key: list[str], least: str) -> DataFrame:
-    """Keys of ``rows`` whose lines recur in enough families of documents."""
-    return (rows.groupBy(*key, "family").agg(F.count("*").alias("n"))
-            .groupBy(*key).agg(F.count("*").alias("families"), F.max("n").alias("largest"))
-            .filter(_RECURS.format(least=least)).select(*key))
+def copy_weights(texts: DataFrame) -> DataFrame:
+    """``(print, weight)`` of the texts that have near copies; all others weigh ``UNIT``.
 
-
-def recurring_lines(texts: DataFrame, least_families: int = LEAST_FAMILIES) -> DataFrame:
+    Each text keeps a few pairs of neighbouring long words.  The number of texts that
+    share a pair is looked up for all of them, and the value a third of the way up tells
+    how many copies the text has.  Texts with few long words are compared by all words.
+    """
+    words = texts.select("print", F.expr("split(replace(text, '\n', ' '), ' ')").alias("words"))
+    named = words.withColumn("long", F.expr(f"filter(words, w -> length(w) >= {LONG_WORD})")).select(
+        "print", F.expr("if(10 * size(long) >= size(words), long, filter(words, w -> w != ''))").alias("names"))
+    pairs = named.select("print", F.expr(
+        "slice(sort_array(array_distinct(transform(names, (w, i) -> xxhash64(w, get(names, i + 1))))), "
+        f"1, {MARKS})").alias("marks"))
+    marks = stored(pairs.select("print", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
+                   .distinct(), "text-marks")
+    shared = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1"), "shared-marks")
+    found = join_by_frequency(marks, shared, ["mark"], "n").groupBy("print", "size").agg(
+        F.sort_array(F.collect_list("n")).alias("found"))
+    # Pairs that no other text has come first.
+    copies = found.select("print", F.expr("get(found, size div 3 - (size - size(found)))").alias("copies"))
+    return copies.filter("copies > 1").select("print", F.expr(f"({UNIT} + copies - 1) div copies").alias("weight"))
+
+
+def recurring_lines(texts: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """``(id, print, line_no)`` of every line whose template recurs.
 
     ``texts`` has ``id``, ``print`` (a hash of the text) and ``text``.
     """
-    # The words are hashed in a step of its own: beside the explode they would be hashed,
-    # and the text copied, for every line.
-    hashed = texts.select("id", "print", "text", F.expr(
-        "transform(filter(split(replace(text, '\n', ' '), ' '), "
-        f"w -> length(w) >= {LONG_WORD}), w -> struct(xxhash64(w) AS hash, w AS word))").alias("long"))
-    marked = hashed.withColumn("mark0", F.array_min("long"))
-    for k in range(1, MARKS):
-        marked = marked.withColumn(f"mark{k}", F.expr(f"array_min(filter(long, w -> w.hash > mark{k - 1}.hash))"))
-    marks = F.array(*(f"mark{k}" for k in range(MARKS)))
-    outside = "get(filter(marks, w -> NOT contains(line, w.word)), 0).hash"
-    lines = marked.select("id", "print", marks.alias("marks"),
-                          F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
-        r"line rlike '[^ \\t\\r]'").select("id", "print", "line_no", "line", F.expr(
-            f"coalesce({outside}, marks[0].hash, print)").alias("family"))
+    weights = broadcast_if_small(stored(copy_weights(texts), "copy-weights"))
+
+    def weighed(rows: DataFrame) -> DataFrame:
+        return rows.join(weights, "print", "left").withColumn("weight", F.coalesce("weight", F.lit(UNIT)))
+
+    lines = texts.select("id", "print", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
+        r"line rlike '[^ \\t\\r]'")
     # The leaf needs the leading tokens only; the others are looked at in likely lines.
     leading = _MASKED.format(tokens=f"slice(tokens, 1, {DEPTH})")
     parsed = lines.withColumn("tokens", F.expr(_TOKENS)).withColumn(
         "leaf", F.expr(f"xxhash64(size(tokens), {leading})")).drop("tokens")
-    leaves = _families(parsed.select("family", "leaf"), ["leaf"], str(least_families))
+    leaves = weighed(parsed.select("print", "leaf").distinct()).groupBy("leaf").agg(
+        F.sum("weight").alias("texts")).filter(F.col("texts") >= least_texts * UNIT).select("leaf")
     likely = stored(parsed.join(broadcast_if_small(stored(leaves, "leaves")), "leaf")
                     .withColumn("tokens", F.expr(_MASKED.format(tokens=_TOKENS)))
                     .withColumn("line", F.xxhash64("tokens")), "likely-lines")
 
     # Positions of a leaf where a token recurs are constant, the others variable fields.
-    distinct = likely.groupBy("leaf", "line", "family").agg(F.first("tokens").alias("tokens")) \
-        .groupBy("leaf", "line").agg(F.count("*").alias("families"), F.first("tokens").alias("tokens"))
-    tokens = stored(distinct.select("leaf", "line", "families",
-                                    F.posexplode("tokens").alias("place", "token")), "line-tokens")
-    constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("families").alias("n")).filter(
-        (F.col("n") >= least_families) & (F.col("token") != "<*>")).drop("n")
+    held = likely.groupBy("leaf", "line", "print").agg(F.count("*").alias("n"), F.first("tokens").alias("tokens"))
+    distinct = weighed(held).groupBy("leaf", "line").agg(
+        F.sum("weight").alias("texts"), F.sum("n").alias("n"), F.first("tokens").alias("tokens"))
+    tokens = stored(distinct.select("leaf", "line", "texts", "n", F.posexplode("tokens").alias("place", "token")),
+                    "line-tokens")
+    constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("texts")).filter(
+        (F.col("texts") >= least_texts * UNIT) & (F.col("token") != "<*>")).drop("texts")
     templates = stored(
         tokens.join(constant.withColumn("kept", F.lit(1)), ["leaf", "place", "token"], "left")
-        .groupBy("leaf", "line").agg(
+        .groupBy("leaf", "line", "n").agg(
             F.count("*").alias("size"), F.count("kept").alias("constant"),
             F.sum(F.when(F.col("kept").isNull() & (F.col("token") != "<*>"), 1).otherwise(0)).alias("fields"),
             F.sum(F.when(F.col("kept") == 1, F.xxhash64("place", "token")).otherwise(F.xxhash64("place"))
                   .cast("decimal(38,0)")).alias("template"))
-        .filter(F.col("constant") >= LEAST_CONSTANT * F.col("size")), "templates")
-    placed = likely.select("id", "print", "line_no", "family", "leaf", "line").join(
-        templates.select("leaf", "line", "template", "fields"), ["leaf", "line"])
-    recurring = _families(placed, ["leaf", "template", "fields"], f"{least_families} * (1 + fields)")
-    return placed.join(recurring, ["leaf", "template", "fields"]).select("id", "print", "line_no")
-
-
-def drop_recurring_lines(documents: DataFrame, least_families: int = LEAST_FAMILIES) -> DataFrame:
+        .filter((F.col("constant") >= LEAST_CONSTANT * F.col("size"))
+                & (F.col("fields") <= MOST_VARIABLE * F.col("size"))), "templates")
+    key = ["leaf", "template", "fields"]
+    spots = likely.select("id", "print", "line_no", "leaf", "line")
+    carriers = join_by_frequency(spots.select("print", "leaf", "line"), templates.select("line", "n", *key),
+                                 ["leaf", "line"], "n").select("print", *key).distinct()
+    recurring = weighed(carriers).groupBy(*key).agg(F.sum("weight").alias("texts")).filter(
+        F.col("texts") >= least_texts * UNIT * (1 + F.col("fields"))).select(*key)
+    cut = stored(templates.join(recurring, key).select("leaf", "line", "n"), "recurring-lines")
+    return join_by_frequency(spots, cut, ["leaf", "line"], "n").select("id", "print", "line_no")
+
+
+def drop_recurring_lines(documents: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFrame:
     """``documents`` with all its columns and rows, recurring lines cut from ``text``,
     and ``dropped_lines``, the number of lines cut.
 
@@ -108,7 +127,7 @@ def drop_recurring_lines(documents: DataFrame, least_families: int = LEAST_FAMIL
                             F.xxhash64("text").alias("print"))
     texts = documents.filter("text IS NOT NULL").select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("print"), "text")
-    cut = recurring_lines(texts, least_families).groupBy("id", "print").agg(
+    cut = recurring_lines(texts, least_texts).groupBy("id", "print").agg(
         F.collect_set("line_no").alias("cut"))
     cut = cut.withColumnsRenamed({"id": "cut_id", "print": "cut_print"})
     joined = rows.join(cut, F.col("id").eqNullSafe(F.col("cut_id")) & (F.col("print") == F.col("cut_print")), "left")
