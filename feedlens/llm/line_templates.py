@@ -55,7 +55,7 @@ def copy_weights(texts: DataFrame) -> DataFrame:
     named = words.withColumn("long", F.expr(f"filter(words, w -> length(w) >= {LONG_WORD})")).select(
         "print", F.expr("if(10 * size(long) >= size(words), long, filter(words, w -> w != ''))").alias("names"))
     pairs = named.select("print", F.expr(
-        "slice(sort_array(array_distinct(transform(names, (w, i) -> xxhash64(w, get(names, i + 1))))), "
+        "slice(sort_array(array_distinct(zip_with(names, slice(names, 2, size(names)), (a, b) -> xxhash64(a, b)))), "
         f"1, {MARKS})").alias("marks"))
     marks = stored(pairs.select("print", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
                    .distinct(), "text-marks")
