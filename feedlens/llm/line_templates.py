@@ -35,13 +35,16 @@ LEAST_CONSTANT = 0.5
 MOST_VARIABLE = 0.3
 #: Length from which a word names the text it stands in.
 LONG_WORD = 7
+#: Characters for each of them, up to which the others needn't be looked at.
+CHARS_PER_LONG_WORD = 60
 #: Pairs of such words, those of least hash, that a text is compared by.
 MARKS = 24
 #: Weight of a text without copies.  Whole numbers give the same sums in any order.
 UNIT = 1_000_000_000
 
-_TOKENS = r"split(lower(trim(BOTH ' \t\r' FROM line)), '[ \\t\\r]+')"
-_MASKED = "transform({tokens}, t -> if(t rlike '[0-9]', '<*>', t))"
+#: Every stretch of white space inside a line becomes one space before lines are parsed.
+_SPACED = r"regexp_replace(text, '[ \\t\\r]{2,}|[\\t\\r]', ' ')"
+_MASKED = "transform({tokens}, t -> if(t rlike '[0-9]', '<*>', lower(t)))"
 
 
 def copy_weights(texts: DataFrame) -> DataFrame:
@@ -51,9 +54,11 @@ def copy_weights(texts: DataFrame) -> DataFrame:
     share a pair is looked up for all of them, and the value a third of the way up tells
     how many copies the text has.  Texts with few long words are compared by all words.
     """
-    words = texts.select("print", F.expr("split(replace(text, '\n', ' '), ' ')").alias("words"))
-    named = words.withColumn("long", F.expr(f"filter(words, w -> length(w) >= {LONG_WORD})")).select(
-        "print", F.expr("if(10 * size(long) >= size(words), long, filter(words, w -> w != ''))").alias("names"))
+    long = texts.select("print", "text", F.expr(
+        f"regexp_extract_all(text, '[^ \\\\n]{{{LONG_WORD},}}', 0)").alias("long"))
+    named = long.select("print", F.expr(
+        f"if({CHARS_PER_LONG_WORD} * size(long) >= length(text), long, "
+        "filter(split(replace(text, '\n', ' '), ' '), w -> w != ''))").alias("names"))
     pairs = named.select("print", F.expr(
         "slice(sort_array(array_distinct(zip_with(names, slice(names, 2, size(names)), (a, b) -> xxhash64(a, b)))), "
         f"1, {MARKS})").alias("marks"))
@@ -77,33 +82,45 @@ def recurring_lines(texts: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFra
     def weighed(rows: DataFrame) -> DataFrame:
         return rows.join(weights, "print", "left").withColumn("weight", F.coalesce("weight", F.lit(UNIT)))
 
-    lines = texts.select("id", "print", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).filter(
-        r"line rlike '[^ \\t\\r]'")
+    lines = texts.select("id", "print", F.posexplode(F.expr(f"split({_SPACED}, '\\n')")).alias("line_no", "line"))
+    lines = lines.withColumn("line", F.trim("line")).filter("line != ''")
     # The leaf needs the leading tokens only; the others are looked at in likely lines.
-    leading = _MASKED.format(tokens=f"slice(tokens, 1, {DEPTH})")
-    parsed = lines.withColumn("tokens", F.expr(_TOKENS)).withColumn(
-        "leaf", F.expr(f"xxhash64(size(tokens), {leading})")).drop("tokens")
+    leading = _MASKED.format(tokens=f"split(substring_index(line, ' ', {DEPTH}), ' ')")
+    parsed = lines.withColumn(
+        "leaf", F.expr(f"xxhash64(length(line) - length(replace(line, ' ', '')), {leading})"))
     leaves = weighed(parsed.select("print", "leaf").distinct()).groupBy("leaf").agg(
         F.sum("weight").alias("texts")).filter(F.col("texts") >= least_texts * UNIT).select("leaf")
     likely = stored(parsed.join(broadcast_if_small(stored(leaves, "leaves")), "leaf")
-                    .withColumn("tokens", F.expr(_MASKED.format(tokens=_TOKENS)))
+                    .withColumn("tokens", F.expr(_MASKED.format(tokens="split(line, ' ')")))
                     .withColumn("line", F.xxhash64("tokens")), "likely-lines")
 
     # Positions of a leaf where a token recurs are constant, the others variable fields.
     held = likely.groupBy("leaf", "line", "print").agg(F.count("*").alias("n"), F.first("tokens").alias("tokens"))
-    distinct = weighed(held).groupBy("leaf", "line").agg(
-        F.sum("weight").alias("texts"), F.sum("n").alias("n"), F.first("tokens").alias("tokens"))
-    tokens = stored(distinct.select("leaf", "line", "texts", "n", F.posexplode("tokens").alias("place", "token")),
-                    "line-tokens")
-    constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("texts").alias("texts")).filter(
-        (F.col("texts") >= least_texts * UNIT) & (F.col("token") != "<*>")).drop("texts")
+    distinct = stored(weighed(held).groupBy("leaf", "line").agg(
+        F.sum("weight").alias("texts"), F.sum("n").alias("n"), F.first("tokens").alias("tokens")), "distinct-lines")
+    votes = stored(
+        distinct.select("leaf", "texts", F.posexplode("tokens").alias("place", "token"))
+        .groupBy("leaf", "place", "token").agg(F.sum("texts").alias("texts"), F.count("*").alias("lines"))
+        .withColumn("constant", (F.col("texts") >= least_texts * UNIT) & (F.col("token") != "<*>")), "line-tokens")
+    # Most tokens are the usual one of their place, so only the others are looked up.
+    usual = stored(
+        votes.groupBy("leaf", "place").agg(
+            F.max(F.when(F.col("constant"), F.struct("texts", "token"))).alias("top"), F.sum("lines").alias("lines"))
+        .groupBy("leaf").agg(F.sort_array(F.collect_list(F.struct("place", "top.token"))).alias("usual"),
+                             F.max("lines").alias("lines")), "usual-tokens")
+    others = join_by_frequency(distinct.drop("texts"), usual, ["leaf"], "lines").select(
+        "leaf", "line", "n", F.size("tokens").alias("size"), F.explode_outer(F.expr(
+            "filter(zip_with(tokens, usual, (t, u) -> struct(u.place, t AS token, t <=> u.token AS usual)), "
+            "x -> NOT x.usual)")).alias("other")).select("*", "other.place", "other.token")
+    constant = votes.filter("constant").select("leaf", "place", "token", F.lit(1).alias("kept"))
     templates = stored(
-        tokens.join(constant.withColumn("kept", F.lit(1)), ["leaf", "place", "token"], "left")
+        others.join(constant, ["leaf", "place", "token"], "left")
         .groupBy("leaf", "line", "n").agg(
-            F.count("*").alias("size"), F.count("kept").alias("constant"),
-            F.sum(F.when(F.col("kept").isNull() & (F.col("token") != "<*>"), 1).otherwise(0)).alias("fields"),
-            F.sum(F.when(F.col("kept") == 1, F.xxhash64("place", "token")).otherwise(F.xxhash64("place"))
-                  .cast("decimal(38,0)")).alias("template"))
+            F.first("size").alias("size"),
+            (F.first("size") - F.count("place") + F.count("kept")).alias("constant"),
+            F.count(F.when(F.col("kept").isNull() & (F.col("token") != "<*>"), 1)).alias("fields"),
+            F.sum(F.when(F.col("place").isNull(), 0).when(F.col("kept") == 1, F.xxhash64("place", "token"))
+                  .otherwise(F.xxhash64("place")).cast("decimal(38,0)")).alias("template"))
         .filter((F.col("constant") >= LEAST_CONSTANT * F.col("size"))
                 & (F.col("fields") <= MOST_VARIABLE * F.col("size"))), "templates")
     key = ["leaf", "template", "fields"]
