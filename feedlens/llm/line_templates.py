@@ -62,8 +62,9 @@ def copy_weights(texts: DataFrame) -> DataFrame:
     pairs = named.select("print", F.expr(
         "slice(sort_array(array_distinct(zip_with(names, slice(names, 2, size(names)), (a, b) -> xxhash64(a, b)))), "
         f"1, {MARKS})").alias("marks"))
-    marks = stored(pairs.select("print", F.size("marks").alias("size"), F.explode("marks").alias("mark"))
-                   .distinct(), "text-marks")
+    # The outer forms of explode keep Spark from computing the whole array again in a filter.
+    marks = stored(pairs.select("print", F.size("marks").alias("size"), F.explode_outer("marks").alias("mark"))
+                   .filter("mark IS NOT NULL").distinct(), "text-marks")
     shared = stored(marks.groupBy("mark").agg(F.count("*").alias("n")).filter("n > 1"), "shared-marks")
     found = join_by_frequency(marks, shared, ["mark"], "n").groupBy("print", "size").agg(
         F.sort_array(F.collect_list("n")).alias("found"))
@@ -82,7 +83,8 @@ def recurring_lines(texts: DataFrame, least_texts: int = LEAST_TEXTS) -> DataFra
     def weighed(rows: DataFrame) -> DataFrame:
         return rows.join(weights, "print", "left").withColumn("weight", F.coalesce("weight", F.lit(UNIT)))
 
-    lines = texts.select("id", "print", F.posexplode(F.expr(f"split({_SPACED}, '\\n')")).alias("line_no", "line"))
+    lines = texts.select("id", "print", F.posexplode_outer(
+        F.expr(f"split({_SPACED}, '\\n')")).alias("line_no", "line"))
     lines = lines.withColumn("line", F.trim("line")).filter("line != ''")
     # The leaf needs the leading tokens only; the others are looked at in likely lines.
     leading = _MASKED.format(tokens=f"split(substring_index(line, ' ', {DEPTH}), ' ')")
