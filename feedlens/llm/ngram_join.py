@@ -56,7 +56,7 @@ def _shingles(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     words = hash_words(column)
     bounds = np.searchsorted(words.rows, np.arange(words.n_rows + 1))
     joined = np.zeros(len(words.hashes), np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(joined))):
         joined = joined * np.uint64(0x9E3779B97F4A7C15)
         joined[:len(joined) - k] += words.hashes[k:]
     joined = mix(joined)

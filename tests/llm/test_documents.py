@@ -90,6 +90,14 @@ def test_near_duplicates_of_nothing_and_of_repeated_rows(spark):
     assert sorted(str(row.doc_id) for row in ngram_join.one_of_each_class(twice).collect()) == ["0", "None"]
 
 
+@pytest.mark.parametrize("words", ["one two", "one two three"])
+def test_near_duplicates_of_a_few_words_in_all(spark, words):
+    docs = made(spark, [words, words.upper()]).coalesce(1)
+    for some, links in ((docs.limit(1), 0), (docs, 1)):
+        got = ngram_join.near_duplicates(some).select("class_id", "n_links").collect()
+        assert [tuple(row) for row in got] == [(0, links)] * (links + 1)
+
+
 def test_recurring_lines_are_cut_and_copies_stay(spark):
     own = prose(2, 40)
     texts = [f"{text}\nPosted by user{k} on 3 May in our forum\nAll rights reserved by us" if k < 20 else text
