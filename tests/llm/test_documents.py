@@ -98,6 +98,11 @@ def test_near_duplicates_of_a_few_words_in_all(spark, words):
         assert [tuple(row) for row in got] == [(0, links)] * (links + 1)
 
 
+def test_one_of_each_class_of_a_few_words_in_all(spark):
+    docs = made(spark, ["one two", "One Two", None]).coalesce(1)
+    assert sorted(row.doc_id for row in ngram_join.one_of_each_class(docs).collect()) == [0, 2]
+
+
 def test_recurring_lines_are_cut_and_copies_stay(spark):
     own = prose(2, 40)
     texts = [f"{text}\nPosted by user{k} on 3 May in our forum\nAll rights reserved by us" if k < 20 else text
