@@ -209,6 +209,15 @@ def _shouted(word: Column) -> Column:
     return (word == F.upper(word)) & (word != F.lower(word))
 
 
+def _strengthened(valence: Column, more: Column) -> Column:
+    """``valence`` moved away from 0 by ``more``.
+
+    The valence is computed once, however many rules went into it, because the lambda
+    takes it as a value; naming it twice would double its work with every rule.
+    """
+    return F.get(F.transform(F.array(valence), lambda v: v + more * F.signum(v)), F.lit(0))
+
+
 def vader_scores(texts: DataFrame, lexicon: DataFrame, key: Sequence[str], text_col: str = "text",
                  phrases: dict[str, float] | None = None) -> DataFrame:
     """``key, score, hits`` by the published valence-aware rules, in one pass over the texts.
@@ -244,11 +253,10 @@ def vader_scores(texts: DataFrame, lexicon: DataFrame, key: Sequence[str], text_
 
         spans = [(low, low + size) for size in (3, 2) for low in range(1 - size, 1)]
         around = [valence_of(F.concat_ws(" ", *[at(k) for k in range(low, high)]), phrases) for low, high in spans]
-        v = F.coalesce(*around, valence_of(word, known))
-        v = v + caps(0) * F.signum(v)
+        v = _strengthened(F.coalesce(*around, valence_of(word, known)), caps(0))
         for k, decay in zip((1, 2, 3), BOOSTER_DECAY):
             booster = valence_of(at(-k), entries["booster"])
-            v = v + F.coalesce((booster + caps(-k) * F.signum(booster)) * decay, F.lit(0.0)) * F.signum(v)
+            v = _strengthened(v, F.coalesce((booster + caps(-k) * F.signum(booster)) * decay, F.lit(0.0)))
             between = [at(-j) for j in range(1, k)]
             follows = [functools.reduce(or_, [one_of(x, some) for x in between], F.lit(False))
                        for some in (("so", "this"), ("doubt",))]

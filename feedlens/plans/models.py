@@ -160,8 +160,15 @@ FROM scores
 
 
 def vader_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valence-aware compound score of every message detected as English."""
-    english = _tagged(spark, data_dir).where(F.col("detected_lang") == F.lit("en"))
+    """Valence-aware compound score of every message detected as English.
+
+    The detected languages are stored before the filter reads them.  Spark moves a filter
+    below the steps that made its column and repeats them there once for each mention, so
+    every text would be parsed and cut into grams many times over.
+    """
+    path = new_run_dir(spark, "detected_languages")
+    _tagged(spark, data_dir).select(*KEY, enrich.TEXT, "detected_lang").write.parquet(path)
+    english = spark.read.parquet(path).where(F.col("detected_lang") == F.lit("en"))
     lexicon = read_table(spark, data_dir, "sentiment_lexicon")
     scored = sentiment.vader_scores(english, lexicon, KEY, text_col=enrich.TEXT)
     return scored.select(*KEY, F.col("score").alias("sentiment_score"), "hits",

@@ -42,6 +42,12 @@ def test_message_reports_do_not_parse_payloads_again_in_filters(spark):
         assert filters and not any("json" in line.lower() for line in filters)
 
 
+def test_sentiment_does_not_detect_languages_again_in_its_filter(spark):
+    filters = [line for line in _plan(models.vader_sentiment(spark, sf_dir("sf0.01"))).splitlines()
+               if line.startswith("Condition")]
+    assert filters and not any("regexp" in line or "UDF" in line for line in filters)
+
+
 def test_reports_do_not_depend_on_partitioning(spark):
     enriched = spark.read.parquet(sf_dir("odd") + "/articles_enriched.parquet")
     shuffled = enriched.repartition(13, "title")
