@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import parts_for, stored
-from feedlens.llm.tokens import WORD_PIECES, encoded
+from feedlens.llm.tokens import DROPPED, encoded
 
 CAPACITY = 4096
 #: Pieces of one length in a bucket, which is the unit that ranks them.
@@ -142,7 +142,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def _piece_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, capacity: int,
                 with_ids: bool) -> Iterator[pa.RecordBatch]:
-    for part, texts in encoded(batches, tokenizer, WORD_PIECES, end):
+    for part, texts in encoded(batches, tokenizer, DROPPED, end):
         rows, number, start, length, check, kept = [], [], [], [], [], []
         for row, ids in enumerate(texts):
             for low in range(0, len(ids), 4 * capacity):

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import stored
-from feedlens.llm.tokens import SPACED_PIECES, encoded
+from feedlens.llm.tokens import KEPT, encoded
 
 #: Ids of a block of a flat file.
 BLOCK_IDS = 1 << 20
@@ -78,7 +78,7 @@ def _flat_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, widt
              pa.array([ended], pa.list_(pa.int64()))], ["file", "block", "ids", "doc_ids"])
 
     size = BLOCK_IDS * width
-    for part, texts in encoded(batches, tokenizer, SPACED_PIECES, end):
+    for part, texts in encoded(batches, tokenizer, KEPT, end):
         for doc, ids in zip(part.column("doc_id").to_pylist(), texts):
             if width == 2:
                 ids = np.frombuffer(ids, np.uint32).astype(np.uint16).tobytes()

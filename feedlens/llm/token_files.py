@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.tokens import SPACED_PIECES, encoded
+from feedlens.llm.tokens import KEPT, encoded
 
 #: Width in bits and number of ids for each selector, widest last.
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20])
@@ -99,7 +99,7 @@ def _block(file: int, number: int, start: int, docs: list[tuple[int, bytes]]) ->
 def _write_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, schema: pa.Schema
                 ) -> Iterator[pa.RecordBatch]:
     file, number, start, waiting, size = TaskContext.get().partitionId(), 0, 0, [], 0
-    for part, texts in encoded(batches, tokenizer, SPACED_PIECES, end):
+    for part, texts in encoded(batches, tokenizer, KEPT, end):
         for doc, ids in zip(part.column("doc_id").to_pylist(), texts):
             waiting.append((doc, ids))
             size += len(ids) // 4

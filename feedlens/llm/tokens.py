@@ -10,14 +10,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from feedlens.llm.words import steps
+from feedlens.llm.words import WHITE, spans, steps, text_bytes
 
-#: Runs of text between which the tokenizer never joins anything, so that each is encoded
-#: once and looked up afterwards.  ``WORD_PIECES`` suits tokenizers that drop white space,
-#: ``SPACED_PIECES`` byte-level ones that keep the space before a word.
-WORD_PIECES = r"[^ \n]+"
-SPACED_PIECES = r" ?\S+|\s+(?!\S)|\s+"
+#: How a tokenizer treats the space before a word: some drop white space, byte-level ones
+#: keep it.
+DROPPED, KEPT = "dropped", "kept"
+
+#: White space beyond ASCII, which belongs to the spaces next to it.
+WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+#: Stands between pieces that are encoded as one text.
+MARK = "\x01"
+SPACED_WORD = re.compile(rf" [^\s{MARK}]+").fullmatch
 
 #: Signs that no tokenizer joins to a letter before them, so that a word needs to be encoded
 #: only once, whichever of them follow it.
@@ -28,24 +33,51 @@ REMEMBERED = 500_000
 JOINED = 1_000
 
 
+def cut(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of every text between which no tokenizer joins anything, and the row of each.
+
+    A piece is a word with the space before it, or other white space.  Together the pieces
+    are the text, so that each different one is encoded once and looked up afterwards.
+    """
+    raw, bounds = text_bytes(text)
+    starts, ends, rows = spans(raw, bounds, WHITE)
+    edges = np.zeros(len(raw) + 1, dtype=bool)
+    if len(starts):
+        # Next to wide white space the end of a stretch is not known, so it isn't cut there.
+        wide = pc.match_substring_regex(text, WIDE_SPACE).to_numpy(zero_copy_only=False)[rows]
+        first, last = wide & (raw[starts] > 127), wide & (raw[ends - 1] > 127)
+        same = rows[1:] == rows[:-1]
+        unsure = (last[:-1] | first[1:]) & same
+        before = ~np.concatenate((first[:1], np.where(same, unsure, first[1:])))
+        after = ~np.concatenate((np.where(same, unsure, last[:-1]), last[-1:]))
+        edges[ends[after]] = True
+        starts = starts[before & (starts > bounds[rows])]
+        edges[starts - 1] = True
+        edges[starts[raw[starts - 1] != 32]] = True
+    edges[bounds] = True
+    at = np.flatnonzero(edges)
+    pieces = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(raw))
+    return pieces, np.searchsorted(at, bounds)
+
+
 class Encoder:
     """Encodes texts as little-endian unsigned 32-bit ids followed by an end id.
 
     Special tokens are not added, and their names in a text are ordinary text.
     """
 
-    def __init__(self, path: str, pieces: str, end: int):
+    def __init__(self, path: str, spaces: str, end: int):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.pieces = re.compile(pieces)
         self.end = np.uint32(end).tobytes()
         self.known: dict[str, bytes] = {}
         # Byte-level tokens have one character for each byte they stand for.
-        self.sizes = pieces == SPACED_PIECES and np.array(
+        self.sizes = spaces == KEPT and np.array(
             [len(self.tokenizer.id_to_token(k) or "") for k in range(self.tokenizer.get_vocab_size())])
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -53,55 +85,71 @@ class Encoder:
 
     def _encode_joined(self, pieces: list[str]) -> Iterator[bytes]:
         """Encode pieces that begin with their only space.  A tokenizer never joins them, so
-        many go in as one text, and the sizes of the tokens tell where each piece ends."""
+        many go in as one text.  The sizes of the tokens tell where each piece ends, or a
+        mark between the pieces where tokens do not keep the size of the text."""
         for low in range(0, len(pieces), JOINED):
             some = pieces[low:low + JOINED]
-            ids, = self._encode(["".join(some)])
-            ends = np.cumsum(self.sizes[np.frombuffer(ids, np.uint32)])
-            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(x.encode()) for x in some])) + 1)
-            start = 0
-            for end in cuts.tolist():
+            if self.sizes is not False:
+                ids, = self._encode(["".join(some)])
+                ends = np.cumsum(self.sizes[np.frombuffer(ids, np.uint32)])
+                ends = np.searchsorted(ends, np.cumsum([len(x.encode()) for x in some])) + 1
+                starts = np.concatenate(([0], ends[:-1]))
+            else:
+                ids, = self._encode([f" {MARK}".join(some) + f" {MARK}"])
+                ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.mark[0])
+                starts = np.concatenate(([0], ends[:-1] + 1))
+            for start, end in zip((4 * starts).tolist(), (4 * ends).tolist()):
                 yield ids[start:end]
-                start = end
 
-    def encode(self, column: pa.Array) -> list[bytes]:
-        """Ids of every text of a column without NULLs, each with its end id."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = []
-        for text in column.to_pylist():
-            # Python counts these four separators as white space, the tokenizers do not.
-            odd = re.search("[\x1c-\x1f]", text)
-            cut.append([text] if odd else self.pieces.findall(text))
-        new = {piece for pieces in cut for piece in pieces}.difference(self.known)
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode the pieces that are not known yet."""
+        new = set(pieces).difference(self.known)
         signed = {}
         for piece in new:
             if piece[-1:] in SIGNS:
                 word = piece.rstrip(SIGNS)
-                if word[-1:].isalpha():
+                if word[-1:].lower().isalpha():  # small letters may end with an accent of their own
                     signed[piece] = word, piece[len(word):]
         new = list(new.difference(signed).union(*signed.values()).difference(self.known))
-        if self.sizes is not False:
-            spaced = [piece for piece in new if piece[0] == " " and len(piece) > 1 and not piece.isspace()
-                      and " " not in piece[1:]]
-            self.known.update(zip(spaced, self._encode_joined(spaced)))
+        if self.sizes is not False or len(self.mark) == 1:
+            spaced = list(filter(SPACED_WORD, new))
+            self.known.update(zip(spaced, self._encode_joined(spaced), strict=True))
             new = [piece for piece in new if piece not in self.known]
         self.known.update(zip(new, self._encode(new)))
         known = self.known.__getitem__
         self.known.update((piece, known(word) + known(signs)) for piece, (word, signs) in signed.items())
-        return [b"".join(map(known, pieces)) + self.end for pieces in cut]
+
+    def encode(self, column: pa.Array) -> list[bytes]:
+        """Ids of every text of a large-string column without NULLs, each with its end id."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        pieces, bounds = cut(column)
+        coded = pieces.dictionary_encode()
+        different = coded.dictionary.to_pylist()
+        self._learn(different)
+        found = [self.known[piece] for piece in different] + [self.end]
+        sizes = np.array([len(x) // 4 for x in found])
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        # The end id is one more piece behind every text.
+        order = np.insert(coded.indices.to_numpy(), bounds[1:], len(different))
+        counts = sizes[order]
+        ends = np.cumsum(counts)
+        moved = (np.cumsum(sizes) - sizes)[order] - (ends - counts)
+        data = ids[np.repeat(moved, counts) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+        stops = (4 * ends[bounds[1:] + np.arange(len(column))]).tolist()
+        return [data[low:high] for low, high in zip([0, *stops], stops)]
 
 
 @functools.cache
-def encoder(path: str, pieces: str, end: int) -> Encoder:
+def encoder(path: str, spaces: str, end: int) -> Encoder:
     """One encoder for each worker process."""
-    return Encoder(path, pieces, end)
+    return Encoder(path, spaces, end)
 
 
-def encoded(batches: Iterator[pa.RecordBatch], path: str, pieces: str, end: int
+def encoded(batches: Iterator[pa.RecordBatch], path: str, spaces: str, end: int
             ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches, each with the ids of its column ``text``."""
-    one = encoder(path, pieces, end)
+    one = encoder(path, spaces, end)
     try:
         for batch in batches:
             for part in steps(batch):

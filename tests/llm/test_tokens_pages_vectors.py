@@ -7,10 +7,12 @@ import random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feedlens.llm import nearest, packing, page_text, separator_scan, token_files
 from feedlens.llm.tables import stored
+from feedlens.llm.tokens import DROPPED, KEPT, Encoder
 from feedlens.session import new_run_dir
 
 TEXTS = ["Some words, and more.", None, "", "  two  spaces\n\nand\ttabs ", "don't <|endoftext|> É 日本 \x1c odd",
@@ -48,6 +50,21 @@ def test_words_hold_any_ids():
             assert (token_files.decode(words, size, escaped, large) == ids).all()
 
 
+@pytest.mark.parametrize("name, spaces", [("word_bpe_49k.json", DROPPED), ("byte_bpe_50k.json", KEPT)])
+def test_ids_do_not_depend_on_how_texts_are_cut(name, spaces):
+    from tokenizers import Tokenizer
+
+    parts = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\x01", "Word", "it's", "\u0130", "e\u0301", "\u0301", "42",
+             ".", ",", "!?", "\u4e2d\u6587", "<|endoftext|>"]
+    rng = random.Random(3)  # made-up texts of awkward neighbours
+    texts = ["\u0130.", *("".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(4000))]
+    plain = Tokenizer.from_file(tokenizer(name))
+    plain.encode_special_tokens = True
+    got = Encoder(tokenizer(name), spaces, 7).encode(pa.array(texts, pa.large_string()))
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in got] == [
+        [*x.ids, 7] for x in plain.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_files_round_trip(spark, documents):
     path = new_run_dir(spark, "token-files")
     token_files.write(documents, path, tokenizer("byte_bpe_50k.json"), 2)
