@@ -20,9 +20,9 @@ DROPPED, KEPT = "dropped", "kept"
 
 #: White space beyond ASCII, which belongs to the spaces next to it.
 WIDE_SPACE = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-#: Stands between pieces that are encoded as one text.
-MARK = "\x01"
-SPACED_WORD = re.compile(rf" [^\s{MARK}]+").fullmatch
+#: Pieces that begin with their only space, and those that have only letters behind it.
+SPACED_WORD = re.compile(r" \S+").fullmatch
+SPACED_LETTERS = re.compile(r" [^\W\d_]+").fullmatch
 
 #: Signs that no tokenizer joins to a letter before them, so that a word needs to be encoded
 #: only once, whichever of them follow it.
@@ -74,10 +74,10 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         self.end = np.uint32(end).tobytes()
         self.known: dict[str, bytes] = {}
+        tokens = [self.tokenizer.id_to_token(k) or "" for k in range(self.tokenizer.get_vocab_size())]
         # Byte-level tokens have one character for each byte they stand for.
-        self.sizes = spaces == KEPT and np.array(
-            [len(self.tokenizer.id_to_token(k) or "") for k in range(self.tokenizer.get_vocab_size())])
-        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.sizes = np.array([len(x) for x in tokens]) if spaces == KEPT else None
+        self.last = np.array([x.endswith("</w>") for x in tokens])
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -85,21 +85,23 @@ class Encoder:
 
     def _encode_joined(self, pieces: list[str]) -> Iterator[bytes]:
         """Encode pieces that begin with their only space.  A tokenizer never joins them, so
-        many go in as one text.  The sizes of the tokens tell where each piece ends, or a
-        mark between the pieces where tokens do not keep the size of the text."""
+        many go in as one text.  The sizes of the tokens tell where each piece ends, or, for
+        pieces of letters, the tokens that end a word."""
         for low in range(0, len(pieces), JOINED):
             some = pieces[low:low + JOINED]
-            if self.sizes is not False:
-                ids, = self._encode(["".join(some)])
+            ids, = self._encode(["".join(some)])
+            if self.sizes is not None:
                 ends = np.cumsum(self.sizes[np.frombuffer(ids, np.uint32)])
                 ends = np.searchsorted(ends, np.cumsum([len(x.encode()) for x in some])) + 1
-                starts = np.concatenate(([0], ends[:-1]))
             else:
-                ids, = self._encode([f" {MARK}".join(some) + f" {MARK}"])
-                ends = np.flatnonzero(np.frombuffer(ids, np.uint32) == self.mark[0])
-                starts = np.concatenate(([0], ends[:-1] + 1))
-            for start, end in zip((4 * starts).tolist(), (4 * ends).tolist()):
+                ends = np.flatnonzero(self.last[np.frombuffer(ids, np.uint32)]) + 1
+                if len(ends) != len(some):  # a letter became a letter and a sign, which is a word more
+                    yield from self._encode(some)
+                    continue
+            start = 0
+            for end in (4 * ends).tolist():
                 yield ids[start:end]
+                start = end
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode the pieces that are not known yet."""
@@ -111,10 +113,9 @@ class Encoder:
                 if word[-1:].lower().isalpha():  # small letters may end with an accent of their own
                     signed[piece] = word, piece[len(word):]
         new = list(new.difference(signed).union(*signed.values()).difference(self.known))
-        if self.sizes is not False or len(self.mark) == 1:
-            spaced = list(filter(SPACED_WORD, new))
-            self.known.update(zip(spaced, self._encode_joined(spaced), strict=True))
-            new = [piece for piece in new if piece not in self.known]
+        joined = list(filter(SPACED_LETTERS if self.sizes is None else SPACED_WORD, new))
+        self.known.update(zip(joined, self._encode_joined(joined), strict=True))
+        new = [piece for piece in new if piece not in self.known]
         self.known.update(zip(new, self._encode(new)))
         known = self.known.__getitem__
         self.known.update((piece, known(word) + known(signs)) for piece, (word, signs) in signed.items())
