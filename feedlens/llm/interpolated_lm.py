@@ -6,14 +6,14 @@ depend on how frequent the predecessor is, and are learned by expectation-maximi
 on held-out counts: each training token is held out in turn, so its own occurrence does
 not count for its estimates (the "deleted" of the name).
 
-Predecessors rarer than one token in 50,000 share one context.  That keeps the table of
-contexts small enough to send to every task, however large the corpus is.  Counts of
-words and of word pairs have no such bound and never leave the executors:
-
-* Tokens are dealt by their word to buckets, where the counts of the word and of its
-  pairs come together.  Texts travel as packed arrays, not as a row for each token.
-* Pairs of two very frequent words could be most of a corpus.  They are counted inside
-  the tasks, and the small table of their counts is sent out instead of the tokens.
+Every word and every word pair has a count of its own, however rare.  No task holds all
+of them:
+
+* Texts are cut into steps of a few megabytes.  A step knows its different words and
+  pairs, and asks for the counts of each once, however often it occurs.
+* The questions are dealt by key to buckets, which add up what all steps hold of a key
+  and answer every step.  A very frequent word costs a bucket one entry for each step.
+* Texts and answers of a step come together again, and its tokens are scored there.
 """
 
 from __future__ import annotations
@@ -30,11 +30,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.tables import parts_for, stored
 from feedlens.llm.words import hash_words, mix, steps
 
-#: A word is a context of its own from this share of the tokens, and very frequent, so
-#: that its pairs with others like it are counted apart, from that one.
-CONTEXT_SHARE = 1 / 50_000
-FREQUENT_SHARE = 1 / 1_000
-#: Tokens of a bucket, and bytes of text in one step of a task.
+#: Tokens whose keys make up a bucket, and bytes of text in one step.
 BUCKET_TOKENS = 2_000_000
 STEP = 8 << 20
 #: Held-out estimates are gathered by their logarithm to base 2 in steps of an eighth.
@@ -43,230 +39,188 @@ ROUNDS = 60
 
 #: The token behind every text, which is also the context of its first word.
 END = np.uint64(0x9E3779B97F4A7C15)
-_LOW = np.uint64(0xFFFF)
 
 
-class Counts(NamedTuple):
-    """What every task knows of the training tokens.
-
-    ``words`` holds the hashes of the frequent words in ascending order, ``counts`` their
-    counts, ``number`` the place of each among the very frequent ones or -1, and
-    ``pairs[a, b]`` how often the very frequent ``b`` follows ``a``.
-    """
+class Totals(NamedTuple):
+    """Training tokens, and how many different ones there are."""
 
     tokens: int
     distinct: int
-    words: np.ndarray
-    counts: np.ndarray
-    number: np.ndarray
-    pairs: np.ndarray
 
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """Place of each hash in ``words``, or -1."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
 
-    def after(self, context: np.ndarray) -> np.ndarray:
-        """Training tokens in each context; 0 stands for all rare predecessors."""
-        return np.concatenate(([self.tokens - self.counts.sum()], self.counts))[context]
+def _pack(values: np.ndarray) -> bytes:
+    """Compress integers.  Their first bytes come first, then all second ones and so on, as
+    the upper bytes are mostly 0."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
 
 
-def _tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and rows of the tokens of a step, each text with its end.
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    size, width = int.from_bytes(packed[:8], "little"), np.dtype(kind).itemsize
+    planes = pa.Codec("zstd").decompress(packed[8:], size * width, asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, size).T).view(kind).reshape(size)
 
-    The last 16 bits of a hash are 0, as they make room for the context.
-    """
-    words = hash_words(part.column("text"))
-    sizes = np.bincount(words.rows, minlength=words.n_rows) + 1
-    rows = np.repeat(np.arange(words.n_rows), sizes)
-    hashes = np.full(len(rows), END & ~_LOW)
-    last = np.zeros(len(rows), dtype=bool)
-    last[np.cumsum(sizes) - 1] = True
-    hashes[~last] = words.hashes & ~_LOW
-    return hashes, rows
 
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Compress ascending keys by their distances."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
 
-def _contexts(places: np.ndarray, rows: np.ndarray, end: int) -> np.ndarray:
-    """Context of each token: the place of the token before it plus 1, 0 if it is rare."""
-    before = np.concatenate(([end], places[:-1]))
-    before[np.flatnonzero(np.diff(rows, prepend=-1))] = end
-    return before + 1
 
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in steps(batch, size=STEP):
-            words, counts = np.unique(_tokens(part)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
+class Step(NamedTuple):
+    """The texts of a step: ids, tokens and training flag of each, the different words in
+    ascending order, and the place of every token among them."""
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], known: Counts) -> Iterator[pa.RecordBatch]:
-    size = int(known.number.max(initial=-1)) + 1
-    number = np.append(known.number, -1)
-    total = np.zeros(size * size, np.int64)
-    end = int(known.find(np.array([END & ~_LOW]))[0])
-    for batch in batches:
-        for part in steps(batch, size=STEP):
-            hashes, rows = _tokens(part)
-            places = known.find(hashes)
-            a, b = number[_contexts(places, rows, end) - 1], number[places]
-            both = (a >= 0) & (b >= 0)
-            total += np.bincount(a[both] * size + b[both], minlength=size * size)
-    some = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["pair", "n"])
-
-
-def count(training: DataFrame) -> Counts:
-    """Count the training tokens; only what has a bounded size comes to the driver."""
-    words = stored(training.select("text").mapInArrow(_count_words, "word bigint, n bigint")
-                   .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    heads = words.filter(F.col("n") >= max(tokens * CONTEXT_SHARE, 1)).toPandas()
-    hashes = heads["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    counts = heads["n"].to_numpy(np.int64)[order]
-    frequent = counts >= tokens * FREQUENT_SHARE
-    number = np.where(frequent, np.cumsum(frequent) - 1, -1)
-    known = Counts(tokens, distinct, hashes[order], counts, number, np.zeros((0, 0), np.int64))
-    shared = training.sparkSession.sparkContext.broadcast(known)
-    found = training.select("text").mapInArrow(
-        lambda batches: _count_pairs(batches, shared.value), "pair bigint, n bigint"
-    ).groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(int(frequent.sum()) ** 2, np.int64)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"]
-    return known._replace(pairs=pairs.reshape(int(frequent.sum()), -1) if len(pairs) else known.pairs)
-
-
-def _deal(hashes: np.ndarray, context: np.ndarray, places: np.ndarray, rows: np.ndarray,
-          buckets: int) -> Iterator[tuple[int, bytes]]:
-    """Pack tokens by bucket.  A frequent word is spread over the buckets by its context."""
-    salt = np.where(places >= 0, context, 0).astype(np.uint64)
-    bucket = (mix(hashes + salt) % np.uint64(buckets)).astype(np.int64)
-    keys = hashes | context.astype(np.uint64)
-    order = np.lexsort((keys, bucket))
-    bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    keys, rows = keys[order], rows[order].astype(np.uint16)
-    for number, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
-        words = keys[low:high] & ~_LOW
-        first = np.flatnonzero(np.diff(words, prepend=~words[:1]))
-        yield number, b"".join(x.tobytes() for x in (
-            np.array([high - low, len(first)], np.int64), words[first],
-            np.diff(first, append=high - low).astype(np.uint32),
-            (keys[low:high] & _LOW).astype(np.uint16), rows[low:high]))
-
-
-def _unpack(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (word and context) and rows of one packed block."""
-    size, distinct = np.frombuffer(payload, np.int64, 2)
-    words = np.frombuffer(payload, np.uint64, distinct, 16)
-    runs = np.frombuffer(payload, np.uint32, distinct, 16 + 8 * distinct)
-    rest = np.frombuffer(payload, np.uint16, 2 * size, 16 + 12 * distinct)
-    return np.repeat(words, runs) | rest[:size], rest[size:]
-
-
-def _block_rows(batches: Iterator[pa.RecordBatch], known: Counts, buckets: int,
-                weights: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Blocks of the tokens that need counts from elsewhere.
-
-    With ``weights`` the rest is scored here; the sums, with the ids and sizes of the
-    texts, travel in ``head`` on one of the blocks.
-    """
-    end = int(known.find(np.array([END & ~_LOW]))[0])
-    number = np.append(known.number, -1)
+    ids: np.ndarray
+    sizes: np.ndarray
+    trains: np.ndarray
+    words: np.ndarray
+    tokens: np.ndarray
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Key, context and word of each different pair, ordered by key, and the pair of
+        every token.  The token before a text is the end of another one."""
+        both = np.roll(self.tokens, 1).astype(np.int64) * len(self.words) + self.tokens
+        different, pair = np.unique(both, return_inverse=True)
+        context, word = np.divmod(different, len(self.words))
+        keys = mix(self.words[context] * END + self.words[word])
+        order = np.argsort(keys)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return keys[order], context[order], word[order], place[pair]
+
+
+_STEP = ("step bigint, n_tokens bigint, n_training bigint, ids binary, sizes binary, trains binary, words binary, "
+         "tokens binary")
+
+
+def _read_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each step."""
     for batch in batches:
         for part in steps(batch, size=STEP):
-            hashes, rows = _tokens(part)
-            places = known.find(hashes)
-            context = _contexts(places, rows, end)
-            a, b = number[context - 1], number[places]
-            here = (a >= 0) & (b >= 0)
+            found = hash_words(part.column("text"))
+            sizes = np.bincount(found.rows, minlength=found.n_rows) + 1
+            hashes = np.full(int(sizes.sum()), END)
+            inside = np.ones(len(hashes), dtype=bool)
+            inside[np.cumsum(sizes) - 1] = False
+            hashes[inside] = found.hashes
+            words, tokens = np.unique(hashes, return_inverse=True)
             ids = part.column("doc_id").to_numpy()
-            step = int(np.bitwise_xor.reduce(mix(ids.view(np.uint64))).view(np.int64))
-            head = None
-            if weights is not None:
-                sums = _sums(known, weights, context[here], known.counts[places[here]],
-                             known.pairs[a[here], b[here]], rows[here], len(ids))
-                sizes = np.bincount(rows, minlength=len(ids))
-                trains = part.column("training").to_numpy(zero_copy_only=False)
-                head = b"".join(x.tobytes() for x in (ids, sizes.astype(np.int64), *sums))
-                flags = np.packbits(trains).tobytes()
-            else:
-                flags = None
-            away = ~here
-            blocks = list(_deal(hashes[away], context[away], places[away], rows[away], buckets))
-            carrier = step % buckets
+            trains = part.column("training").to_numpy(zero_copy_only=False).astype(np.uint8)
+            yield pa.RecordBatch.from_pydict({
+                "step": [int(np.bitwise_xor.reduce(mix(ids.view(np.uint64))).view(np.int64))],
+                "n_tokens": [len(tokens)], "n_training": [int(sizes[trains > 0].sum())],
+                "ids": [_pack(ids)], "sizes": [_pack(sizes)], "trains": [_pack(trains)],
+                "words": [_pack_keys(words)], "tokens": [_pack(tokens.astype(np.uint32))]})
+
+
+def _load(row: dict[str, bytes]) -> Step:
+    return Step(_unpack(row["ids"], np.int64), _unpack(row["sizes"], np.int64), _unpack(row["trains"], np.uint8),
+                _unpack_keys(row["words"]), _unpack(row["tokens"], np.uint32))
+
+
+_QUESTION = "bucket int, step bigint, words binary, n_words binary, pairs binary, n_pairs binary"
+
+
+def _questions(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Words and pairs of every step, with their training tokens in it, cut by bucket."""
+    edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
+    for batch in batches:
+        for k in range(batch.num_rows):
+            row, = batch.slice(k, 1).to_pylist()
+            step = _load(row)
+            keys, _, _, pair = step.pairs()
+            trains = np.repeat(step.trains, step.sizes)
+            parts = []
+            for names, place in ((step.words, step.tokens), (keys, pair)):
+                counts = np.bincount(place, trains, len(names)).astype(np.uint32)
+                at = [0, *np.searchsorted(names, edges), len(names)]
+                parts.append([(names[low:high], counts[low:high]) for low, high in zip(at[:-1], at[1:])])
+            full = [n for n in range(buckets) if len(parts[0][n][0]) or len(parts[1][n][0])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in blocks], pa.int32()), pa.array([step] * len(blocks), pa.int64()),
-                 pa.array([x for _, x in blocks], pa.binary()), pa.array([flags] * len(blocks), pa.binary()),
-                 pa.array([head if k == carrier else None for k, _ in blocks], pa.binary())],
-                ["bucket", "step", "payload", "training", "head"])
+                [pa.array(full, pa.int32()), pa.array([row["step"]] * len(full), pa.int64())]
+                + [pa.array([pack(part[n][which]) for n in full], pa.binary())
+                   for part in parts for which, pack in enumerate((_pack_keys, _pack))],
+                ["bucket", "step", "words", "n_words", "pairs", "n_pairs"])
 
 
-_BLOCK = "bucket int, step bigint, payload binary, training binary, head binary"
+def _add_up(keys: pd.Series, counts: pd.Series) -> tuple[list[bytes], int]:
+    """Count of each key over all steps, packed by step, and how many keys occur in training."""
+    keys = [_unpack_keys(x) for x in keys]
+    different, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(place, np.concatenate([_unpack(x, np.uint32) for x in counts]), len(different))
+    ends = np.cumsum([len(x) for x in keys])
+    answers = np.split(total.astype(np.int64)[place], ends[:-1])
+    return [_pack(x) for x in answers], int((total > 0).sum())
 
 
-def _count_keys(keys: np.ndarray, counted: np.ndarray, known: Counts
-                ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For sorted keys: context, count of the word and count of the pair in training, and
-    whether a key is the first of its pair."""
-    words = keys & ~_LOW
-    new_pair = np.diff(keys, prepend=~keys[:1]) != 0
-    new_word = np.diff(words, prepend=~words[:1]) != 0
-    pair, word = np.cumsum(new_pair) - 1, np.cumsum(new_word) - 1
-    of_pair = np.bincount(pair, counted)[pair].astype(np.int64) if len(keys) else np.zeros(0, np.int64)
-    of_word = np.bincount(word, counted).astype(np.int64) if len(keys) else np.zeros(0, np.int64)
-    places = known.find(words[new_word])
-    of_word = np.where(places >= 0, np.append(known.counts, 0)[places], of_word)[word]
-    return (keys & _LOW).astype(np.int64), of_word, of_pair, new_pair
+def _answers(frame: pd.DataFrame) -> pd.DataFrame:
+    words, distinct = _add_up(frame["words"], frame["n_words"])
+    pairs, _ = _add_up(frame["pairs"], frame["n_pairs"])
+    # The number of different words travels on one of the rows.
+    return pd.DataFrame({"step": frame["step"], "bucket": frame["bucket"], "of_words": words, "of_pairs": pairs,
+                         "distinct": [distinct] + [0] * (len(frame) - 1)})
 
 
-def _level(known: Counts, context: np.ndarray) -> np.ndarray:
-    """Frequency bucket of each context: the logarithm of its tokens to base 2."""
-    return np.log2(np.maximum(known.after(context), 1)).astype(np.int64)
+class Counted(NamedTuple):
+    """A step with the training counts of its words, and for each different pair those of its
+    context, its word and itself; ``pair`` is the pair of every token."""
 
+    step: Step
+    words: np.ndarray
+    context: np.ndarray
+    word: np.ndarray
+    both: np.ndarray
+    pair: np.ndarray
 
-def _held_out(known: Counts, context: np.ndarray, word: np.ndarray, pair: np.ndarray) -> pd.DataFrame:
-    """Held-out estimates of word pairs, gathered by frequency bucket and logarithm.
 
-    Each of the ``pair`` tokens is scored with its own occurrence taken out; -1 stands
-    for an estimate of 0.
+def _with_counts(frame: pd.DataFrame) -> Counted:
+    """Put the texts of a step and the answers of all buckets together."""
+    asked = frame["tokens"].notna()
+    step = _load(frame[asked].iloc[0])
+    answers = frame[~asked].sort_values("bucket")
+    words, both = (np.concatenate([_unpack(x, np.int64) for x in answers[name]]) for name in ("of_words", "of_pairs"))
+    _, context, word, pair = step.pairs()
+    return Counted(step, words, words[context], words[word], both, pair)
+
+
+def _level(context: np.ndarray) -> np.ndarray:
+    """Frequency bucket of contexts: the logarithm of their tokens to base 2."""
+    return np.log2(np.maximum(context, 1)).astype(np.int64)
+
+
+def _held_out(frame: pd.DataFrame, totals: Totals) -> pd.DataFrame:
+    """Held-out estimates of the training tokens of a step, gathered by frequency bucket and
+    logarithm.
+
+    Each token is scored with its own occurrence taken out; -1 stands for an estimate of 0.
     """
-    some = pair > 0
-    context, word, pair = context[some], word[some], pair[some]
+    step, _, context, word, both, pair = _with_counts(frame)
+    n = np.bincount(pair, np.repeat(step.trains, step.sizes), len(both)).astype(np.int64)
+    some = n > 0
+    context, word, both = context[some], word[some], both[some]
 
     def scaled(part: np.ndarray, whole: np.ndarray | int) -> np.ndarray:
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.where(part > 0, np.rint(-np.log2(part / whole) * FINE), -1).astype(np.int64)
 
-    frame = pd.DataFrame({"level": _level(known, context), "pair": scaled(pair - 1, known.after(context) - 1),
-                          "word": scaled(word - 1, known.tokens - 1), "n": pair})
-    return frame.groupby(["level", "pair", "word"], as_index=False)["n"].sum()
-
-
-def _held_out_bucket(frame: pd.DataFrame, known: Counts) -> pd.DataFrame:
-    keys = np.sort(np.concatenate([_unpack(x)[0] for x in frame["payload"]]))
-    context, word, pair, first = _count_keys(keys, np.ones(len(keys)), known)
-    return _held_out(known, context[first], word[first], pair[first])
+    found = pd.DataFrame({"level": _level(context), "pair": scaled(both - 1, context - 1),
+                          "word": scaled(word - 1, totals.tokens - 1), "n": n[some]})
+    return found.groupby(["level", "pair", "word"], as_index=False)["n"].sum()
 
 
-def learn_weights(training: DataFrame, known: Counts) -> np.ndarray:
+def learn_weights(counted: DataFrame, totals: Totals) -> np.ndarray:
     """Mixture weights by expectation-maximisation: a row for each frequency bucket of
     the context, for the pair, the word and any word."""
-    spark = training.sparkSession
-    shared = spark.sparkContext.broadcast(known)
-    buckets = parts_for(known.tokens, BUCKET_TOKENS, spark)
-    gathered = training.select("doc_id", "text").mapInArrow(
-        lambda batches: _block_rows(batches, shared.value, buckets, None), _BLOCK
-    ).select("bucket", "payload").groupBy("bucket").applyInPandas(
-        lambda frame: _held_out_bucket(frame, shared.value), "level bigint, pair bigint, word bigint, n bigint"
+    gathered = counted.groupBy("step").applyInPandas(
+        lambda frame: _held_out(frame, totals), "level bigint, pair bigint, word bigint, n bigint"
     ).groupBy("level", "pair", "word").agg(F.sum("n").alias("n")).toPandas()
-    frequent = np.flatnonzero(known.number >= 0)
-    a, b = np.nonzero(known.pairs)
-    gathered = pd.concat([gathered, _held_out(known, frequent[a] + 1, known.counts[frequent[b]], known.pairs[a, b])])
     weights = np.full((64, 3), 1 / 3)
-    any_word = 1 / (known.distinct + 1)
+    weights[0] = 0, 1 / 2, 1 / 2  # nothing is known of what follows a word seen once at most
+    any_word = 1 / (totals.distinct + 1)
     for level, part in gathered.groupby("level"):
         estimates = np.stack([np.where(part[x] >= 0, 2.0 ** (-part[x] / FINE), 0) for x in ("pair", "word")]
                              + [np.full(len(part), any_word)], 1)
@@ -279,53 +233,17 @@ def learn_weights(training: DataFrame, known: Counts) -> np.ndarray:
     return np.maximum(weights, 1e-9) / np.maximum(weights, 1e-9).sum(1, keepdims=True)
 
 
-def _sums(known: Counts, weights: np.ndarray, context: np.ndarray, word: np.ndarray, pair: np.ndarray,
-          rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Known tokens, base score and model score of each row, all as float64."""
-    mixed = weights[_level(known, context)]
-    p = (mixed[:, 0] * pair / np.maximum(known.after(context), 1) + mixed[:, 1] * word / max(known.tokens, 1)
-         + mixed[:, 2] / (known.distinct + 1))
-    base = np.log10((word + 1) / (known.tokens + known.distinct + 1))
-    return (np.bincount(rows, word > 0, size), np.bincount(rows, base, size), np.bincount(rows, np.log10(p), size))
-
-
-def _score_bucket(frame: pd.DataFrame, known: Counts, weights: np.ndarray) -> pd.DataFrame:
-    """Sums of the bucket's tokens for each text of each step, packed by step."""
-    keys, rows, counted, starts = [], [], [], [0]
-    for payload, training in zip(frame["payload"], frame["training"]):
-        key, row = _unpack(payload)
-        keys.append(key)
-        rows.append(row.astype(np.int64) + starts[-1])
-        counted.append(np.unpackbits(np.frombuffer(training, np.uint8))[row])
-        starts.append(starts[-1] + 8 * len(training))
-    keys, rows, counted = np.concatenate(keys), np.concatenate(rows), np.concatenate(counted)
-    order = np.argsort(keys)
-    rows = rows[order]
-    context, word, pair, _ = _count_keys(keys[order], counted[order], known)
-    seen, base, score = _sums(known, weights, context, word, pair, rows, starts[-1])
-    there = np.bincount(rows, minlength=starts[-1]) > 0
-    sums = []
-    for low, high in zip(starts[:-1], starts[1:]):
-        some = np.flatnonzero(there[low:high])
-        sums.append(b"".join(x.tobytes() for x in (
-            base[low + some].astype(np.float32), score[low + some].astype(np.float32),
-            seen[low + some].astype(np.uint32), some.astype(np.uint16))))
-    return pd.DataFrame({"step": frame["step"], "head": frame["head"], "sums": sums})
-
-
-def _score_step(frame: pd.DataFrame) -> pd.DataFrame:
-    """Add up what the buckets say about the texts of one step."""
-    head = next(x for x in frame["head"] if x is not None)
-    ids, sizes = np.frombuffer(head, np.int64).reshape(5, -1)[:2]
-    known, base, score = np.frombuffer(head, np.float64).reshape(5, -1)[2:].copy()
-    for packed in frame["sums"]:
-        n = len(packed) // 14
-        rows = np.frombuffer(packed, np.uint16, n, 12 * n)
-        base[rows] += np.frombuffer(packed, np.float32, n)
-        score[rows] += np.frombuffer(packed, np.float32, n, 4 * n)
-        known[rows] += np.frombuffer(packed, np.uint32, n, 8 * n)
-    return pd.DataFrame({"doc_id": ids, "n_tokens": sizes, "n_known": known.astype(np.int64),
-                         "base_score": base, "score": score})
+def _score_step(frame: pd.DataFrame, totals: Totals, weights: np.ndarray) -> pd.DataFrame:
+    step, words, context, word, both, pair = _with_counts(frame)
+    mixed = weights[_level(context)]
+    p = (mixed[:, 0] * both / np.maximum(context, 1) + mixed[:, 1] * word / max(totals.tokens, 1)
+         + mixed[:, 2] / (totals.distinct + 1))
+    base = np.log10((words + 1) / (totals.tokens + totals.distinct + 1))
+    rows = np.repeat(np.arange(len(step.ids)), step.sizes)
+    return pd.DataFrame({
+        "doc_id": step.ids, "n_tokens": step.sizes,
+        "n_known": np.bincount(rows, (words > 0)[step.tokens]).astype(np.int64),
+        "base_score": np.bincount(rows, base[step.tokens]), "score": np.bincount(rows, np.log10(p)[pair])})
 
 
 def score(documents: DataFrame, training: Column) -> DataFrame:
@@ -342,16 +260,17 @@ def score(documents: DataFrame, training: Column) -> DataFrame:
         "doc_id IS NOT NULL")
     if texts.groupBy("doc_id").count().filter("count > 1").limit(1).count():
         texts = stored(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "single-texts")
-    chosen = texts.filter(training)
-    known = count(chosen)
-    weights = learn_weights(chosen, known)
-    shared = spark.sparkContext.broadcast((known, weights))
-    buckets = parts_for(known.tokens, BUCKET_TOKENS, spark)
-    blocks = texts.withColumn("training", training).mapInArrow(
-        lambda batches: _block_rows(batches, shared.value[0], buckets, shared.value[1]), _BLOCK)
-    sums = blocks.groupBy("bucket").applyInPandas(
-        lambda frame: _score_bucket(frame, *shared.value), "step bigint, head binary, sums binary")
-    return sums.groupBy("step").applyInPandas(
-        _score_step, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double").select(
+    read = stored(texts.withColumn("training", training).mapInArrow(_read_texts, _STEP), "text-steps")
+    size, tokens = read.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("n_tokens", "n_training"))).first()
+    buckets = parts_for(size, BUCKET_TOKENS, spark)
+    answers = stored(read.mapInArrow(lambda batches: _questions(batches, buckets), _QUESTION).groupBy(
+        "bucket").applyInPandas(_answers, "step bigint, bucket int, of_words binary, of_pairs binary, distinct bigint"),
+        "token-counts")
+    totals = Totals(tokens, answers.agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0])
+    counted = read.drop("n_tokens", "n_training").unionByName(answers.drop("distinct"), allowMissingColumns=True)
+    weights = learn_weights(counted, totals)
+    return counted.groupBy("step").applyInPandas(
+        lambda frame: _score_step(frame, totals, weights),
+        "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double").select(
         "doc_id", training.alias("trained_on"), "n_tokens", "n_known",
-        F.lit(known.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+        F.lit(totals.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -271,3 +271,17 @@ def test_likelihoods_match_counts_and_beat_single_words(spark):
             sum(math.log10((counts[word] + 1) / (total + len(counts) + 1)) for word in words), rel=1e-6)
     held_out = [row for row in rows if not row.trained_on and row.doc_id < 120]
     assert sum(row.score for row in held_out) > 0.7 * sum(row.base_score for row in held_out)
+
+
+def test_likelihoods_know_what_follows_rare_words(spark):
+    rng = random.Random(13)
+    texts = [" ".join(f"w{rng.randrange(400)}" for _ in range(1_000)) for _ in range(400)]
+    for k in range(0, 400, 8):  # each of these pairs stands in three of 400,000 places
+        for copy in range(1, 4):
+            texts[k + copy] += f" rare{k} next{k}"
+    kept = " ".join(f"rare{k} next{k}" for k in range(0, 400, 8))
+    mixed = " ".join(f"rare{k} next{(k + 8) % 400}" for k in range(0, 400, 8))
+    docs = made(spark, [*texts, kept, mixed])
+    rows = {row.doc_id: row for row in interpolated_lm.score(docs, F.col("doc_id") < 400).collect()}
+    assert rows[400].base_score == pytest.approx(rows[401].base_score)
+    assert rows[400].score > rows[401].score + 50 * 3
