@@ -8,8 +8,9 @@ panels current.
 
 One query enriches the messages and stores them under ``<root>/store``.  A second one follows
 the store and adds each micro-batch to the totals under ``<root>/panels``, from which
-``read_panels`` makes all six panels.  With ``--jdbc`` a third one appends the articles to a
-database table.  All restart from their checkpoints.  The service ends when any of them ends.
+``read_panels`` makes all six panels.  Three more keep the counts per sentiment, language and
+hour under ``<root>/live``.  With ``--jdbc`` another one appends the articles to a database
+table.  All restart from their checkpoints.  The service ends when any of them ends.
 """
 
 from __future__ import annotations
@@ -55,6 +56,11 @@ def start(spark: SparkSession, log: DataFrame, tables: str, root: str, available
         started[0].awaitTermination()
     started.append(jobs.start_panels(jobs.read_store_stream(spark, store), panel_totals(root),
                                      f"{root}/checkpoints/panels", console, available_now, "panels"))
+    rows = jobs.read_store_stream(spark, store)
+    results = {"sentiment": jobs.label_counts(rows, "sentiment"), "language": jobs.label_counts(rows, "detected_lang"),
+               "hour": jobs.hourly_window_counts(rows, "event_time")}
+    started += [jobs.start_complete(result, f"{root}/live/{name}", f"{root}/checkpoints/{name}",
+                                    available_now=available_now, name=name) for name, result in results.items()]
     if jdbc_url:
         started.append(jobs.start_database_copy(jobs.read_store_stream(spark, store), jdbc_url, jdbc_table,
                                                 f"{root}/checkpoints/database", jdbc_props, available_now, "database"))
