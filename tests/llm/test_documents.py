@@ -103,6 +103,11 @@ def test_one_of_each_class_of_a_few_words_in_all(spark):
     assert sorted(row.doc_id for row in ngram_join.one_of_each_class(docs).collect()) == [0, 2]
 
 
+def test_one_of_each_class_of_single_words_among_longer_texts(spark):
+    docs = made(spark, [*prose(11, 30), "Thistle.", "thistle.\n\n", "Other.", prose(11, 1)[0]])
+    assert sorted(row.doc_id for row in ngram_join.one_of_each_class(docs).collect()) == [*range(31), 32]
+
+
 def test_recurring_lines_are_cut_and_copies_stay(spark):
     own = prose(2, 40)
     texts = [f"{text}\nPosted by user{k} on 3 May in our forum\nAll rights reserved by us" if k < 20 else text
