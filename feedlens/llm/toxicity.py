@@ -85,24 +85,33 @@ def _length_odds(rows: np.ndarray) -> np.ndarray:
     return np.log(np.bincount(rows))[rows] if len(rows) else np.zeros(0)
 
 
-def fit(found: Sentences, toxic: np.ndarray) -> Model:
+def fit(parts: list[Sentences], toxic: np.ndarray) -> Model:
     """Train on sentences of documents with labels 0 or 1 (``toxic[row]``).
 
-    Features that occur in toxic and in other documents alike stay at weight 0.
+    Each part holds whole documents, whose rows are numbered on from part to part.  Only the
+    features that count are looked at for all parts together, as they are few.  Features that
+    occur in toxic and in other documents alike stay at weight 0.
     """
     n = len(toxic)
-    pairs = np.unique(found.features.astype(np.int64) * n + found.rows[found.owner])
-    within = np.bincount(pairs // max(n, 1), minlength=FEATURES)
-    in_toxic = np.bincount(pairs // max(n, 1), toxic[pairs % max(n, 1)], FEATURES)
+    within, in_toxic = np.zeros(FEATURES, np.int64), np.zeros(FEATURES)
+    for part in parts:
+        pairs = np.unique(part.features.astype(np.int64) * n + part.rows[part.owner])
+        within += np.bincount(pairs // max(n, 1), minlength=FEATURES)
+        in_toxic += np.bincount(pairs // max(n, 1), toxic[pairs % max(n, 1)], FEATURES)
     share = toxic.mean() if n else 0.0
     kept = (np.abs(in_toxic - share * within)
             >= LEAST_DEVIATION * np.sqrt(share * (1 - share) * within + 1))
     number = np.cumsum(kept) - 1
-    there = kept[found.features]
-    feature, owner = number[found.features[there]], found.owner[there]
-    order = np.argsort(owner, kind="stable")
-    feature, owner = feature[order], owner[order]
-    size, rows = int(kept.sum()), found.rows
+    features, owners, before = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
+    for part in parts:
+        there = np.flatnonzero(kept[part.features])
+        there = there[np.argsort(part.owner[there], kind="stable")]
+        features.append(number[part.features[there]])
+        owners.append(part.owner[there].astype(np.int64) + before)
+        before += len(part.rows)
+    feature, owner = np.concatenate(features), np.concatenate(owners)
+    rows = np.concatenate([np.zeros(0, np.int64), *(part.rows for part in parts)])
+    size = int(kept.sum())
     length = _length_odds(rows)
     # The last weight is the bias.
     weights = np.zeros(size + 1)
@@ -125,21 +134,17 @@ def fit(found: Sentences, toxic: np.ndarray) -> Model:
 
 def _fit_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Train on the one bounded partition, shortest texts first, and return the model."""
-    parts, labels, sentences_before, rows_before, chars = [], [], 0, 0, 0
+    parts, labels, rows_before, chars = [], [], 0, 0
     for batch in batches:
         sizes = batch.column("chars").to_numpy()
         within = (sizes <= LONG_CHARS) | (chars + np.cumsum(sizes) <= SAMPLE_CHARS)
         chars += int(sizes.sum())
         for part in steps(batch.filter(pa.array(within))):
             found = sentences(part.column("text"))
-            parts.append(found._replace(owner=found.owner + sentences_before,
-                                        rows=found.rows + rows_before))
+            parts.append(found._replace(owner=found.owner.astype(np.int32), rows=found.rows + rows_before))
             labels.append(part.column("toxic").to_numpy(zero_copy_only=False))
-            sentences_before += len(found.rows)
             rows_before += part.num_rows
-    joined = Sentences(*(np.concatenate(x) for x in zip(*parts))) if parts else sentences(
-        pa.array([], pa.large_string()))
-    model = fit(joined, np.concatenate(labels) if labels else np.zeros(0))
+    model = fit(parts, np.concatenate(labels) if labels else np.zeros(0))
     yield pa.RecordBatch.from_pydict({"weights": [model.weights.tobytes()], "bias": [model.bias]})
 
 

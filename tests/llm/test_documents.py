@@ -6,8 +6,11 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -252,6 +255,21 @@ def test_toxicity_does_not_come_from_length(spark):
     assert toxicity.keep_below(made(spark, ["grobble", "w1 w2"]), learned, 0.5).select("doc_id").collect() == [(1,)]
 
 
+def test_toxicity_trains_in_a_few_bytes_for_each_character():
+    # The offensive word is made up.
+    rng = random.Random(13)
+    texts = [" ".join(f"word{rng.randrange(50_000)}" for _ in range(3_000)) + ". grobble" * (k % 4 == 0)
+             for k in range(500)]
+    batch = pa.RecordBatch.from_pydict(
+        {"text": texts, "chars": list(map(len, texts)), "toxic": [int(k % 4 == 0) for k in range(500)]})
+    tracemalloc.start()
+    model, = toxicity._fit_rows(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.frombuffer(model["weights"][0].as_py(), np.float32).any()
+    assert peak < 12 * sum(map(len, texts))
+
+
 def test_likelihoods_match_counts_and_beat_single_words(spark):
     rng, texts = random.Random(6), []
     for _ in range(120):
