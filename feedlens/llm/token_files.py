@@ -53,11 +53,18 @@ def encode(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         np.cumsum(need[:-1] > k, out=too_wide[1:size], dtype=np.int32)
         too_wide[size:] = too_wide[size - 1] + (need[-1] > k)
         choice[too_wide[PLACES[k]:] == too_wide[:size]] = k
-    step, starts, at = PLACES[choice].tolist(), [], 0
+    # Where each word leads to is followed eight words at a time, then filled in between.
+    after = [np.minimum(np.arange(size + 1) + np.append(PLACES[choice], 0), size)]
+    for _ in range(3):
+        after.append(after[-1][after[-1]])
+    eighth, starts, at = after.pop().tolist(), [], 0
     while at < size:
         starts.append(at)
-        at += step[at]
+        at = eighth[at]
     starts = np.array(starts)
+    for jump in reversed(after):
+        starts = np.stack([starts, jump[starts]], 1).ravel()
+    starts = starts[starts < size]
     selector = choice[starts]
     words = selector.astype(np.uint64) << np.uint64(60)
     padded = np.concatenate((values, np.zeros(60, np.uint64)))

@@ -65,6 +65,13 @@ def test_ids_do_not_depend_on_how_texts_are_cut(name, spaces):
         [*x.ids, 7] for x in plain.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_words_are_encoded_once_whatever_signs_follow():
+    one = Encoder(tokenizer("byte_bpe_50k.json"), KEPT, 7)
+    for text in ("so word, word! word?! word", "word; word. 42, word..."):
+        one.encode(pa.array([text], pa.large_string()))
+    assert sorted(one.pieces.to_pylist()) == sorted(["so", " word", "word", " 42,", ",", "!", "?!", ";", ".", "..."])
+
+
 def test_token_files_round_trip(spark, documents):
     path = new_run_dir(spark, "token-files")
     token_files.write(documents, path, tokenizer("byte_bpe_50k.json"), 2)
